@@ -15,6 +15,10 @@ from weaklabel.functions.text import ALNUM_RUN_RE, LEXICON_TOKEN_RE, regex_token
 from weaklabel.operators.joins import bounded_broadcast
 
 NAME_BOUNDARY = r"[\p{L}\p{N}]"
+# Sentiment means are rounded to this many decimals, so that scores do not depend
+# on the order in which partial sums were added (thresholds and bin edges then
+# see the same value on every run and cluster size).
+SCORE_DIGITS = 12
 
 
 def sentiment_of(df: DataFrame, keys: list[str], text: str, lexicon: DataFrame) -> DataFrame:
@@ -29,7 +33,8 @@ def sentiment_of(df: DataFrame, keys: list[str], text: str, lexicon: DataFrame)
     )
     hits = toks.join(bounded_broadcast(lex), "_tok")
     return hits.groupBy(*keys).agg(
-        F.avg("polarity").alias("polarity"), F.avg("subjectivity").alias("subjectivity")
+        F.round(F.avg("polarity"), SCORE_DIGITS).alias("polarity"),
+        F.round(F.avg("subjectivity"), SCORE_DIGITS).alias("subjectivity"),
     )
 
 
@@ -103,3 +108,37 @@ def token_spans(df: DataFrame, keys: list[str], text: str, pattern: str) -> Data
     ).withColumn("start", (F.col("end") - F.length("token")).cast("int")).select(
         *keys, "idx", "start", "end", "token"
     )
+
+
+def mention_spans(df: DataFrame, keys: list[str], text: str, names: DataFrame) -> DataFrame:
+    """``keys, start, end, name``: occurrences of listed names, case-sensitive and not
+    inside a longer word.  Overlapping occurrences keep the longer, then the earlier.
+
+    Candidate names come from an equi-join on the name's first letter/digit run;
+    the occurrences of each candidate are found by one regex scan, and their
+    offsets from the lengths of the gaps between them (every occurrence has the
+    name's length).  Overlaps are resolved per row by a greedy pass over the
+    spans sorted by length descending, then start.
+    """
+    cands = name_candidates(df, keys, text, names).distinct()
+    pat = mention_pattern(F.col("name"))
+    occ = cands.join(df.select(*keys, text), keys).select(
+        *keys, "name", F.length("name").alias("_len"), F.split(F.col(text), pat, -1).alias("_gaps"))
+    k = F.size("_gaps") - 1
+    starts = F.transform(
+        F.sequence(F.lit(0), F.greatest(k - 1, F.lit(0))),
+        lambda i: F.aggregate(F.slice(F.col("_gaps"), 1, i + 1), F.lit(0), lambda a, g: a + F.length(g))
+        + i * F.col("_len"))
+    spans = occ.where(k >= 1).select(
+        *keys, F.explode(F.transform(starts, lambda s: F.struct(
+            (-F.col("_len")).alias("neg_len"), s.alias("start"), F.col("name").alias("name")))).alias("_s"))
+    per = spans.groupBy(*keys).agg(F.array_sort(F.collect_list("_s")).alias("_c"))
+    empty = F.array().cast("array<struct<neg_len:int,start:int,name:string>>")
+    kept = F.aggregate(
+        F.col("_c"), empty,
+        lambda acc, s: F.when(
+            F.exists(acc, lambda a: (a["start"] < s["start"] - s["neg_len"]) & (s["start"] < a["start"] - a["neg_len"])),
+            acc).otherwise(F.concat(acc, F.array(s))))
+    return per.select(*keys, F.explode(kept).alias("_k")).select(
+        *keys, F.col("_k.start").cast("int").alias("start"),
+        (F.col("_k.start") - F.col("_k.neg_len")).cast("int").alias("end"), F.col("_k.name").alias("name"))

@@ -47,9 +47,10 @@ def spam_lf_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return analysis.lf_summary(comment_votes(spark, data_dir), SPAM_RULE_NAMES, gold="label")
 
 
-def majority_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All comments with ``n_spam, n_ham, weak_label`` (-1 on ties) and majority ``probs``."""
-    v = with_majority_counts(comment_votes(spark, data_dir))
+def majority_labels(spark: SparkSession, data_dir: str, keep_helpers: bool = False) -> DataFrame:
+    """All comments with ``n_spam, n_ham, weak_label`` (-1 on ties) and majority ``probs``;
+    ``keep_helpers`` keeps the rules' helper columns (such as ``polarity``)."""
+    v = with_majority_counts(comment_votes(spark, data_dir, keep_helpers=keep_helpers))
     return v.withColumn(
         "weak_label",
         F.when(F.col("n_spam") > F.col("n_ham"), 1).when(F.col("n_ham") > F.col("n_spam"), 0).otherwise(-1),

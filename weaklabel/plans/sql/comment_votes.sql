@@ -1,7 +1,7 @@
 -- include: clean_comments
 -- Lexicon sentiment per clean comment: mean non-NULL value over lower-cased tokens.
 , comment_sentiment AS (
-  SELECT t.comment_id, avg(l.polarity) AS polarity, avg(l.subjectivity) AS subjectivity
+  SELECT t.comment_id, round(avg(l.polarity), 12) AS polarity, round(avg(l.subjectivity), 12) AS subjectivity
   FROM (SELECT comment_id, unnest(regexp_extract_all(lower(text), '[\p{L}\p{N}_'']+')) AS tok
         FROM clean_comments WHERE text IS NOT NULL) t
   JOIN lexicon l ON l.word = t.tok

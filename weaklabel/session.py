@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -29,13 +30,19 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
     Jobs write intermediate and output tables below it so that lineage can be
-    cut and outputs survive executor loss.  The setting must be present; a
-    cluster names a shared file system there.
+    cut and outputs survive executor loss.  On a cluster the setting must be
+    present and name a shared file system.  Only a local-mode session, where
+    driver and executors share one machine, gets a fresh folder of its own
+    when the setting is missing.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
         root = jdir.get() if jdir.isDefined() else None
+    if not root and spark.sparkContext.master.startswith("local"):
+        root = tempfile.mkdtemp(prefix="weaklabel-checkpoints-")
+        spark.sparkContext.setCheckpointDir(root)
+        root = spark.sparkContext._jsc.sc().getCheckpointDir().get()
     if not root:
         raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder there")
     return root
