@@ -29,15 +29,25 @@ ABSTAIN, HAM, SPAM = -1, 0, 1
 
 @dataclass(frozen=True)
 class LabelingRule:
-    """A named vote rule: ``vote`` where ``condition()`` holds, else -1."""
+    """A named vote rule: ``vote`` where ``condition()`` holds, else -1.
+
+    A rule that can cast more than one vote gives ``votes``: (condition, vote)
+    pairs tried in order; the first that holds decides."""
 
     name: str
-    condition: Callable[[], Column]
+    condition: Callable[[], Column] | None
     vote: int
     needs: tuple[str, ...] = ()
+    votes: tuple[tuple[Callable[[], Column], int], ...] = ()
+
+    def cases(self) -> list[tuple[Callable[[], Column], int]]:
+        return list(self.votes) if self.votes else [(self.condition, self.vote)]
 
     def column(self) -> Column:
-        return F.when(self.condition(), F.lit(self.vote)).otherwise(F.lit(ABSTAIN))
+        out = F.lit(ABSTAIN)
+        for cond, vote in reversed(self.cases()):
+            out = F.when(cond(), F.lit(vote)).otherwise(out)
+        return out
 
 
 @dataclass
@@ -118,6 +128,24 @@ QUICKSTART_RULES: list[LabelingRule] = [
     LabelingRule("textblob_polarity", polarity_above(0.3), HAM, ("sentiment",)),
 ]
 
+# Star phrases of reviews: a low phrase votes 0 before any high phrase is looked at.
+LOW_STAR_PHRASES = ["one star", "1 star", "two star", "2 star", "3 star", "three star", "3.5 star", "2.5 star",
+                    "1 out of 5", "2 out of 5", "3 out of 5"]
+HIGH_STAR_PHRASES = ["5 stars", "five stars", "four stars", "4 stars", "4.5 stars"]
+# Reviews whose candidate shares its author with more than this many history books.
+SHARED_AUTHOR_MIN = 15
+
+# The five book review rules, in vote order; ``n_same`` comes from the history overlap.
+REVIEW_RULES: list[LabelingRule] = [
+    LabelingRule("stars", None, SPAM, ("lower",),
+                 votes=((contains_any(LOW_STAR_PHRASES), HAM), (contains_any(HIGH_STAR_PHRASES), SPAM))),
+    LabelingRule("shared_author", lambda: F.col("n_same") > SHARED_AUTHOR_MIN, 1),
+    LabelingRule("polarity_positive", polarity_above(0.3), 1, ("sentiment",)),
+    LabelingRule("subjectivity_positive", subjectivity_above(0.75), 1, ("sentiment",)),
+    LabelingRule("polarity_negative", polarity_below(0.0), 0, ("sentiment",)),
+]
+REVIEW_RULE_NAMES = [r.name for r in REVIEW_RULES]
+
 PREPROCESSOR_ORDER = ["lower", "n_words", "sentiment", "person"]
 
 
@@ -138,8 +166,9 @@ def check_rules(rules: Sequence[LabelingRule], cardinality: int = 2) -> None:
     if len(set(names)) != len(names):
         raise ValueError(f"duplicate rule names: {names}")
     for r in rules:
-        if not -1 <= r.vote < cardinality:
-            raise ValueError(f"rule {r.name} votes {r.vote}, outside -1..{cardinality - 1}")
+        for _, vote in r.cases():
+            if not -1 <= vote < cardinality:
+                raise ValueError(f"rule {r.name} votes {vote}, outside -1..{cardinality - 1}")
 
 
 def annotate(df: DataFrame, needs: set[str], keys: list[str], text: str, res: Resources) -> DataFrame:
