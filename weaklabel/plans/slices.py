@@ -39,9 +39,11 @@ def slice_rows(spark: SparkSession, data_dir: str, slice: str = "short_link") ->
 
 
 def slice_scores(labeled: DataFrame, gold: str = "gold", pred: str = "pred",
-                 names: list[str] = SLICE_NAMES) -> DataFrame:
-    """``slice, n, accuracy, f1``: one row per slice plus ``overall``, from one
-    aggregate pass (counts per slice are columns, so no row is shuffled)."""
+                 names: list[str] = SLICE_NAMES, by: list[str] | None = None) -> DataFrame:
+    """``[by...], slice, n, accuracy, f1``: one row per slice plus ``overall`` (per
+    ``by`` group), from one aggregate pass (counts per slice are columns, so only
+    partial counts are shuffled)."""
+    by = by or []
     g, p = F.col(gold), F.col(pred)
     scopes = [("overall", F.lit(True))] + [(n, F.col(n)) for n in names]
     aggs = []
@@ -50,7 +52,7 @@ def slice_scores(labeled: DataFrame, gold: str = "gold", pred: str = "pred",
                  F.count_if(inside & (g == 1) & (p == 1)).alias(f"tp{i}"),
                  F.count_if(inside & (g != 1) & (p == 1)).alias(f"fp{i}"),
                  F.count_if(inside & (g == 1) & (p != 1)).alias(f"fn{i}")]
-    a = labeled.agg(*aggs)
+    a = labeled.groupBy(*by).agg(*aggs)
     rows = []
     for i, (name, _) in enumerate(scopes):
         tp, fp, fn = F.col(f"tp{i}"), F.col(f"fp{i}"), F.col(f"fn{i}")
@@ -59,7 +61,7 @@ def slice_scores(labeled: DataFrame, gold: str = "gold", pred: str = "pred",
         rows.append(F.struct(F.lit(name).alias("slice"), F.col(f"n{i}").cast("bigint").alias("n"),
                              F.try_divide(F.col(f"ok{i}"), F.col(f"n{i}")).cast("double").alias("accuracy"),
                              f1_of(prec, rec).alias("f1")))
-    return a.select(F.inline(F.array(*rows)))
+    return a.select(*by, F.inline(F.array(*rows)))
 
 
 def slice_scores_majority(spark: SparkSession, data_dir: str) -> DataFrame:
