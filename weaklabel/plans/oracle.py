@@ -14,12 +14,24 @@ SQL_DIR = os.path.join(os.path.dirname(__file__), "sql")
 _INCLUDE = re.compile(r"^-- include: (\w+)\s*$", re.M)
 
 
+STREAMING_DIR = os.path.join(os.path.dirname(os.path.dirname(__file__)), "streaming")
+
+
+def _sql_file(n: str) -> str:
+    for folder in (SQL_DIR, STREAMING_DIR):
+        path = os.path.join(folder, f"{n}.sql")
+        if os.path.exists(path):
+            return path
+    raise FileNotFoundError(f"no reference SQL named {n}")
+
+
 def load_sql(name: str) -> str:
-    """The reference SQL of ``name`` with its includes expanded (each at most once)."""
+    """The reference SQL of ``name`` with its includes expanded (each at most once).
+    Queries live beside their code: in ``plans/sql`` or in ``streaming``."""
     seen: set[str] = set()
 
     def expand(n: str) -> str:
-        with open(os.path.join(SQL_DIR, f"{n}.sql"), encoding="utf-8") as f:
+        with open(_sql_file(n), encoding="utf-8") as f:
             text = f.read()
 
         def sub(m: re.Match) -> str:
