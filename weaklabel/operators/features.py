@@ -22,7 +22,8 @@ SEQUENCE_LENGTH = 40
 
 
 def bigrams(tokens: Column) -> Column:
-    """Adjacent token pairs joined by one space."""
+    """Adjacent token pairs joined by one space.  ``tokens`` should be a column
+    reference: the lambda reads it once per element."""
     n = F.size(tokens)
     pairs = F.transform(F.sequence(F.lit(1), F.greatest(n - 1, F.lit(1))),
                         lambda i: F.concat(tokens[i - 1], F.lit(" "), tokens[i]))
@@ -31,9 +32,10 @@ def bigrams(tokens: Column) -> Column:
 
 def term_counts(df: DataFrame, key: str, text: str, ngram_max: int = 2) -> DataFrame:
     """``key, term, tf``: counts of unigrams (and bigrams when ``ngram_max`` is 2)."""
-    toks = feature_tokens(F.col(text))
+    tokenized = df.where(F.col(text).isNotNull()).select(key, feature_tokens(F.col(text)).alias("_toks"))
+    toks = F.col("_toks")
     terms = F.concat(toks, bigrams(toks)) if ngram_max >= 2 else toks
-    exploded = df.where(F.col(text).isNotNull()).select(key, F.explode(terms).alias("term"))
+    exploded = tokenized.select(key, F.explode(terms).alias("term"))
     return exploded.groupBy(key, "term").agg(F.count(F.lit(1)).cast("int").alias("tf"))
 
 
