@@ -32,10 +32,42 @@ def assign_splits(df: DataFrame, key: str, label: str = "label", hide_train_gold
     return out
 
 
+# Up to this many rows a top-n runs as Spark's take-ordered (each task keeps n rows);
+# beyond it, as a range-partitioned sort with per-partition offsets.
+TAKE_ORDERED_MAX = 100_000
+
+
+def top_n(df: DataFrame, order: list[Column], n: int) -> DataFrame:
+    """The first ``n`` rows of ``df`` by ``order`` (which must be a total order).
+
+    Small ``n`` uses take-ordered.  Large ``n`` never holds n rows in one task:
+    rows are range-partitioned and sorted, tagged with
+    ``monotonically_increasing_id`` and checkpointed; per-partition counts (one
+    row per partition) give each partition's first rank, and a filter keeps
+    ranks below n.
+    """
+    if n <= TAKE_ORDERED_MAX:
+        return df.orderBy(*order).limit(n)
+    from weaklabel.session import checkpoint_root
+
+    checkpoint_root(df.sparkSession)
+    tagged = df.repartitionByRange(*order).sortWithinPartitions(*order) \
+        .withColumn("_mid", F.monotonically_increasing_id()).checkpoint()
+    part = F.shiftright(F.col("_mid"), 33)
+    counts = tagged.groupBy(part.alias("_p")).agg(F.count(F.lit(1)).alias("_n")).collect()
+    offsets, run = [], 0
+    for row in sorted(counts, key=lambda r: r["_p"]):
+        offsets.append((int(row["_p"]), run))
+        run += int(row["_n"])
+    off = df.sparkSession.createDataFrame(offsets or [(0, 0)], "_p bigint, _off bigint")
+    rank = F.col("_off") + F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1))
+    return tagged.withColumn("_p", part).join(F.broadcast(off), "_p").where(rank < n).drop("_p", "_off", "_mid")
+
+
 def sample_n(df: DataFrame, key: str, n: int, seed: int = 0) -> DataFrame:
     """Exactly ``min(n, count)`` rows drawn without replacement; each row is equally
     likely and the same seed gives the same rows.  Runs as a distributed top-n."""
-    return df.orderBy(h("sample", seed, F.col(key)), F.col(key)).limit(n)
+    return top_n(df, [h("sample", seed, F.col(key)), F.col(key)], n)
 
 
 def holdout_groups(keys: DataFrame, key: str, n: int = 1000, seed: int = 123,
@@ -43,11 +75,12 @@ def holdout_groups(keys: DataFrame, key: str, n: int = 1000, seed: int = 123,
     """``key, split``: exactly ``min(n, count)`` distinct keys go to ``held`` at random.
 
     The chosen keys are the ``n`` smallest keyed hashes (ties by key), found by a
-    distributed top-n; at most ``n`` keys are then broadcast back.
+    distributed top-n; at most ``n`` keys are then broadcast back (joined by a
+    shuffle instead when ``n`` is too large to broadcast).
     """
     distinct = keys.select(key).distinct()
-    chosen = (distinct.orderBy(h("holdout", seed, F.col(key)), F.col(key)).limit(n)
-              .withColumn("_held", F.lit(True)))
-    return distinct.join(F.broadcast(chosen), key, "left").select(
+    chosen = top_n(distinct, [h("holdout", seed, F.col(key)), F.col(key)], n).withColumn("_held", F.lit(True))
+    side = F.broadcast(chosen) if n <= TAKE_ORDERED_MAX else chosen
+    return distinct.join(side, key, "left").select(
         key, F.when(F.col("_held"), F.lit(held)).otherwise(F.lit(rest)).alias("split")
     )
