@@ -19,8 +19,13 @@ def raw_comments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_comments(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """``(clean, quarantine)``: one row per comment_id whose rows agree, and the ids that conflict."""
-    return agreeing_rows(raw_comments(spark, data_dir), "comment_id")
+    """``(clean, quarantine)``: one row per comment_id whose rows agree, and the ids that conflict.
+
+    The id is never NULL; saying so explicitly gives every use of the clean table
+    the same plan, so the de-duplication shuffle is computed once and reused by
+    the annotation branches that join back to it."""
+    raw = raw_comments(spark, data_dir).where(F.col("comment_id").isNotNull())
+    return agreeing_rows(raw, "comment_id")
 
 
 def comment_resources(spark: SparkSession, data_dir: str) -> Resources:

@@ -43,9 +43,23 @@ def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
 
+_RELATIONS: dict[tuple[int, str], DataFrame] = {}
+
+
+def _relation(spark: SparkSession, path: str) -> DataFrame:
+    """One relation per session and path.  Every read of a table then shares one
+    file index, so identical sub-plans over it (such as the de-duplication that
+    several annotation branches join back to) are recognised as equal and their
+    shuffle is computed once and reused."""
+    key = (id(spark), path)
+    if key not in _RELATIONS:
+        _RELATIONS[key] = spark.read.parquet(path)
+    return _RELATIONS[key]
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one input table with its declared columns and types."""
-    df = spark.read.parquet(table_path(data_dir, name))
+    df = _relation(spark, table_path(data_dir, name))
     cols = SCHEMAS.get(name)
     if cols is None:
         return df
