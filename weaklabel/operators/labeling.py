@@ -125,7 +125,7 @@ QUICKSTART_RULES: list[LabelingRule] = [
     keyword_rule("keyword_my", ["my"], SPAM),
     LabelingRule("regex_check_out", check_out_cond, SPAM),
     LabelingRule("short_comment", short_cond(5), HAM, ("n_words",)),
-    LabelingRule("textblob_polarity", polarity_above(0.3), HAM, ("sentiment",)),
+    LabelingRule("lexicon_polarity", polarity_above(0.3), HAM, ("sentiment",)),
 ]
 
 # Star phrases of reviews: a low phrase votes 0 before any high phrase is looked at.
