@@ -161,6 +161,12 @@ def mean_field_plan(keys: DataFrame, key: str, tfs: Sequence[str] = SPAM_TFS, p:
     return grid.select(key, F.col("copy_idx").cast("int"), F.col("step").cast("int"), choice.alias("tf"))
 
 
+def random_plan(keys: DataFrame, key: str, tfs: Sequence[str] = SPAM_TFS, n_copies: int = 2,
+                n_steps: int = 2, seed: int = 0) -> DataFrame:
+    """``key, copy_idx, step, tf``: transformations drawn uniformly with replacement."""
+    return mean_field_plan(keys, key, tfs, [1.0 / len(tfs)] * len(tfs), n_copies, n_steps, seed)
+
+
 def apply_one_plan(keys: DataFrame, key: str, tf: str, n_copies: int = 2) -> DataFrame:
     """``key, copy_idx, step, tf``: each copy applies the single transformation once."""
     copies = keys.select(key).distinct().select(key, F.explode(F.sequence(F.lit(1), F.lit(n_copies))).alias("c"))

@@ -84,3 +84,37 @@ def holdout_groups(keys: DataFrame, key: str, n: int = 1000, seed: int = 123,
     return distinct.join(side, key, "left").select(
         key, F.when(F.col("_held"), F.lit(held)).otherwise(F.lit(rest)).alias("split")
     )
+
+
+def split_fraction(df: DataFrame, key: str, test_share: float = 0.1, seed: int = 0) -> DataFrame:
+    """Adds ``split``: exactly ceil(test_share * count) rows, chosen at random by keyed
+    hash, are ``test``; the rest ``train``."""
+    import math
+
+    n = df.select(key).distinct().count()
+    k = math.ceil(test_share * n)
+    chosen = top_n(df.select(key).distinct(), [h("fraction", seed, F.col(key)), F.col(key)], k) \
+        .withColumn("_t", F.lit(True))
+    side = F.broadcast(chosen) if k <= TAKE_ORDERED_MAX else chosen
+    return df.join(side, key, "left").withColumn(
+        "split", F.when(F.col("_t"), F.lit("test")).otherwise(F.lit("train"))).drop("_t")
+
+
+def split_by_range(df: DataFrame, key: str, test: tuple[int, int], train: tuple[int, int]) -> DataFrame:
+    """Adds ``row_no`` (1-based, in ``key`` order) and ``split`` for rows whose position
+    falls in the inclusive ``test`` or ``train`` range; other rows are dropped.
+    Only rows up to the larger range end are ranked (a distributed top-n)."""
+    last = max(test[1], train[1])
+    ranked = top_n(df, [F.col(key)], last)
+    from weaklabel.operators.features import dense_index
+
+    pos = dense_index(ranked.select(key), key, "_r")
+    numbered = ranked.join(pos, key).withColumn("row_no", (F.col("_r") + 1).cast("bigint")).drop("_r")
+    split = (F.when(F.col("row_no").between(*test), F.lit("test"))
+             .when(F.col("row_no").between(*train), F.lit("train")))
+    return numbered.withColumn("split", split).where(F.col("split").isNotNull())
+
+
+def drop_abstained(df: DataFrame, pred: str = "pred") -> DataFrame:
+    """Rows whose hard prediction is not an abstention (-1), ties included in those."""
+    return df.where(F.col(pred) >= 0)
