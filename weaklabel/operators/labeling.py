@@ -18,8 +18,10 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.functions import pandas_udf
 
 from weaklabel.functions.text import CHECK_OUT_RE, word_count
 from weaklabel.operators.lexicon import add_person_flag, add_sentiment
@@ -148,17 +150,43 @@ REVIEW_RULE_NAMES = [r.name for r in REVIEW_RULES]
 
 PREPROCESSOR_ORDER = ["lower", "n_words", "sentiment", "person"]
 
+# A preprocessor adds helper columns: (df, keys, resources) -> df, reading ``_text``.
+Preprocessor = Callable[[DataFrame, list[str], Resources], DataFrame]
+
+PREPROCESSORS: dict[str, Preprocessor] = {
+    "lower": lambda df, keys, res: df.withColumn("_t", F.lower(F.col("_text"))),
+    "n_words": lambda df, keys, res: df.withColumn("_n_words", word_count(F.col("_text"))),
+    "sentiment": lambda df, keys, res: add_sentiment(df, keys, "_text", res.lexicon),
+    "person": lambda df, keys, res: add_person_flag(df, keys, "_text", res.names,
+                                                    only_where=F.col("_n_words") < 20),
+}
+
+
+def register_preprocessor(name: str, fn: Preprocessor, after: Sequence[str] = ()) -> None:
+    """Make ``name`` available to rules' ``needs``; it runs once per application, after
+    the built-in preprocessors (and after ``after``), however many rules need it."""
+    PREPROCESSORS[name] = fn
+    if name not in PREPROCESSOR_ORDER:
+        PREPROCESSOR_ORDER.append(name)
+
 
 def _run_preprocessor(name: str, df: DataFrame, keys: list[str], res: Resources) -> DataFrame:
-    if name == "lower":
-        return df.withColumn("_t", F.lower(F.col("_text")))
-    if name == "n_words":
-        return df.withColumn("_n_words", word_count(F.col("_text")))
-    if name == "sentiment":
-        return add_sentiment(df, keys, "_text", res.lexicon)
-    if name == "person":
-        return add_person_flag(df, keys, "_text", res.names, only_where=F.col("_n_words") < 20)
-    raise ValueError(f"unknown preprocessor {name}")
+    if name not in PREPROCESSORS:
+        raise ValueError(f"unknown preprocessor {name}")
+    return PREPROCESSORS[name](df, keys, res)
+
+
+def python_rule(name: str, fn: Callable[[str], bool], vote: int, column: str = "_text") -> LabelingRule:
+    """A rule from a plain Python predicate on one column.
+
+    The predicate runs in Arrow batches (a vectorised pandas UDF), which is the
+    slow path: prefer a Column condition when the rule can be written as one."""
+
+    @pandas_udf("boolean")
+    def holds(values: pd.Series) -> pd.Series:
+        return values.map(lambda v: None if v is None else bool(fn(v)))
+
+    return LabelingRule(name, lambda: holds(F.col(column)), vote)
 
 
 def check_rules(rules: Sequence[LabelingRule], cardinality: int = 2) -> None:

@@ -52,9 +52,11 @@ COMMENT_SLICES: dict[str, Callable[[Column, Column], Column]] = {
 SLICE_NAMES = list(COMMENT_SLICES)
 
 
-def slice_column(name: str, text: str = "text", polarity: str = "_polarity") -> Column:
-    """Membership of one named slice; false for NULL text."""
-    cond = COMMENT_SLICES[name](F.col(text), F.col(polarity))
+def slice_column(name: str, text: str = "text", polarity: str = "_polarity",
+                 slices: dict[str, Callable[[Column, Column], Column]] | None = None) -> Column:
+    """Membership of one named slice (from ``slices``, default the comment slices);
+    false for NULL text."""
+    cond = (slices or COMMENT_SLICES)[name](F.col(text), F.col(polarity))
     return F.when(F.col(text).isNull(), F.lit(False)).otherwise(F.coalesce(cond, F.lit(False)))
 
 
@@ -63,11 +65,15 @@ def needs_polarity(names: Sequence[str]) -> bool:
 
 
 def apply_slices(df: DataFrame, names: Sequence[str] = SLICE_NAMES, text: str = "text",
-                 polarity: str = "polarity") -> DataFrame:
+                 polarity: str = "polarity",
+                 slices: dict[str, Callable[[Column, Column], Column]] | None = None) -> DataFrame:
     """Adds one boolean column per slice name (the score column ``polarity`` is
-    replaced by the slice of that name)."""
+    replaced by the slice of that name).  ``slices`` supplies custom slicing
+    functions ``(text, polarity) -> Column``."""
     src = df.withColumnRenamed(polarity, "_polarity") if polarity in df.columns else df
-    out = src.select("*", *[slice_column(n, text, "_polarity").alias(n) for n in names])
+    if "_polarity" not in src.columns:
+        src = src.withColumn("_polarity", F.lit(None).cast("double"))
+    out = src.select("*", *[slice_column(n, text, "_polarity", slices).alias(n) for n in names])
     return out.drop("_polarity") if "_polarity" in out.columns else out
 
 
