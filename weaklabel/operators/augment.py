@@ -30,6 +30,7 @@ from weaklabel.functions.text import TAG_TOKEN_RE, WORD_RE
 from weaklabel.operators.joins import bounded_broadcast
 from weaklabel.operators.lexicon import mention_spans, token_spans
 from weaklabel.operators.thesaurus import primary_synonyms, synonym_sets
+from weaklabel.session import checkpointed
 
 # Transformations of the spam augmentation, in policy order, and their mean-field probabilities.
 SPAM_TFS = ["change_person", "swap_adjectives", "replace_verb", "replace_noun", "replace_adjective"]
@@ -191,8 +192,8 @@ def apply_policy(df: DataFrame, key: str, text: str, plan: DataFrame, tfs: dict[
         merged = parts[0]
         for p in parts[1:]:
             merged = merged.unionByName(p)
-        cur = merged.select(*keys, F.coalesce("new_text", text).alias(text),
-                            (F.col("_applied") | F.col("new_text").isNotNull()).alias("_applied")).checkpoint()
+        cur = checkpointed(merged.select(*keys, F.coalesce("new_text", text).alias(text),
+                                         (F.col("_applied") | F.col("new_text").isNotNull()).alias("_applied")))
     others = [c for c in df.columns if c not in (key, text)]
     copies = cur.where("_applied").select(*keys, text).join(df.select(key, *others), key)
     cols = [key, "copy_idx"] + [c for c in df.columns if c != key]

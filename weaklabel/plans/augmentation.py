@@ -16,7 +16,7 @@ from weaklabel.operators.voting import probs_to_preds
 from weaklabel.plans.classifiers import weak_comments
 from weaklabel.plans.comments import clean_comments, comment_resources
 from weaklabel.plans.label_model import fit_on_votes
-from weaklabel.session import run_folder
+from weaklabel.session import checkpointed, run_folder
 from weaklabel.sources.tables import read_table
 
 N_COPIES = 2
@@ -99,7 +99,7 @@ def training_comments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def augmented_training_set(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
     """Training comments (``copy_idx`` 0) plus their changed copies under the mean-field policy."""
-    train = training_comments(spark, data_dir).checkpoint()
+    train = checkpointed(training_comments(spark, data_dir))
     plan = augment.mean_field_plan(train, "comment_id", n_copies=N_COPIES, n_steps=2, seed=seed)
     tfs = augment.transformations(augment_resources(spark, data_dir))
     spam_tfs = {k: v for k, v in tfs.items() if k in augment.SPAM_TFS}
@@ -123,7 +123,7 @@ def dataset_sizes_after_augmentation(spark: SparkSession, data_dir: str) -> Data
 
 def _fit_and_score(train: DataFrame, test: DataFrame, name: str) -> tuple:
     _, tr, (te,) = models.featurize(train, [test])
-    tr = tr.checkpoint()
+    tr = checkpointed(tr)
     n = tr.count()
     if n == 0 or tr.select("label").distinct().count() < 2:
         return name, n, None
@@ -141,8 +141,9 @@ def quickstart_label_augment_train_job(spark: SparkSession, data_dir: str) -> Da
     voted = apply_rules(rows, QUICKSTART_RULES, ["comment_id"], "text", comment_resources(spark, data_dir))
     lm = fit_on_votes(voted.select("votes"), [r.name for r in QUICKSTART_RULES])
     labelled = voted.withColumn("weak", probs_to_preds(lm.proba(F.col("votes"))))
-    train = labelled.where((F.col("split") == "train") & (F.col("weak") >= 0) & F.col("text").isNotNull()).select(
-        "comment_id", "text", F.col("weak").cast("double").alias("label")).checkpoint()
+    train = checkpointed(labelled.where(
+        (F.col("split") == "train") & (F.col("weak") >= 0) & F.col("text").isNotNull()).select(
+        "comment_id", "text", F.col("weak").cast("double").alias("label")))
     tfs = augment.transformations(augment_resources(spark, data_dir))
     plan = augment.apply_one_plan(train, "comment_id", "replace_word", N_COPIES)
     aug = augment.apply_policy(train, "comment_id", "text", plan, {"replace_word": tfs["replace_word"]})

@@ -24,7 +24,7 @@ from weaklabel.operators.labeling import SPAM_RULE_NAMES
 from weaklabel.plans.mail import line_terms, mail_lines, mail_segment_rows
 from weaklabel.plans.slices import slice_scores
 from weaklabel.plans.spam import majority_labels
-from weaklabel.session import run_folder
+from weaklabel.session import checkpointed, run_folder
 
 # Early stopping: iteration budgets tried in order, and how many may fail to improve.
 ITERATION_BUDGETS = [1, 2, 4, 8, 16, 32, 64, 128]
@@ -59,7 +59,7 @@ def logreg_hard(spark: SparkSession, data_dir: str) -> DataFrame:
     comments (ties left out), scored on test gold."""
     train, test = _train_test(weak_comments(spark, data_dir))
     _, tr, (te,) = models.featurize(train, [test])
-    tr = tr.checkpoint()
+    tr = checkpointed(tr)
     n = tr.count()
     model = models.logistic_regression(n_weight=n).fit(tr)
     return _metrics_row(spark, "logreg_hard", n, model.transform(te))
@@ -78,7 +78,7 @@ def spam_weak_classifier_job(spark: SparkSession, data_dir: str, out_dir: str |
     train = _soft_train(weak)
     test = weak.where((F.col("split") == "test") & F.col("gold").isNotNull())
     _, tr, (te,) = models.featurize(train, [test])
-    tr = tr.checkpoint()
+    tr = checkpointed(tr)
     n_weight = tr.agg(F.sum("weight")).first()[0] or 0.0
     model = models.logistic_regression(n_weight=n_weight, weight="weight").fit(tr)
     path = os.path.join(out, "test_predictions")
@@ -98,7 +98,7 @@ def logreg_soft(spark: SparkSession, data_dir: str) -> DataFrame:
     valid = weak.where((F.col("split") == "valid") & F.col("gold").isNotNull())
     test = weak.where((F.col("split") == "test") & F.col("gold").isNotNull())
     _, tr, (va, te) = models.featurize(train, [valid, test])
-    tr = tr.checkpoint()
+    tr = checkpointed(tr)
     n_weight = tr.agg(F.sum("weight")).first()[0] or 0.0
     rows, best, best_acc, since = [], None, -1.0, 0
     for budget in ITERATION_BUDGETS:
@@ -122,7 +122,7 @@ def mlp_classifier(spark: SparkSession, data_dir: str, hidden: int = 16, vocab_s
     majority-vote labels (no slice information), scored on test gold."""
     train, test = _train_test(weak_comments(spark, data_dir))
     cv, tr, (te,) = models.featurize(train, [test], vocab_size=vocab_size)
-    tr = tr.checkpoint()
+    tr = checkpointed(tr)
     n_features = len(cv.stages[-1].vocabulary)
     model = models.perceptron(max(n_features, 1), hidden).fit(tr)
     return _metrics_row(spark, "mlp", tr.count(), model.transform(te))
@@ -144,7 +144,7 @@ def slice_aware_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
         "label", F.col("weak_label").cast("double"))
     scored_rows = df.where(F.col("gold").isNotNull())
     _, tr, (ev,) = models.featurize(train, [scored_rows])
-    tr = models.with_slice_experts(tr, SLICE_NAMES).checkpoint()
+    tr = checkpointed(models.with_slice_experts(tr, SLICE_NAMES))
     ev = models.with_slice_experts(ev, SLICE_NAMES)
     model = models.logistic_regression(n_weight=tr.count()).fit(tr)
     pred = model.transform(ev).withColumn("pred", F.col("prediction").cast("int"))
@@ -168,7 +168,7 @@ def mail_svm_job(spark: SparkSession, data_dir: str, vocab_size: int = models.VO
                        F.filter(F.split(F.col("tokens"), " "), lambda t: t != "").alias("_tokens"))
     cv = CountVectorizerModel.from_vocabulary(vocab or ["_"], inputCol="_tokens", outputCol="features")
     feats = cv.transform(toks)
-    tr = feats.where(~F.col("is_test")).checkpoint()
+    tr = checkpointed(feats.where(~F.col("is_test")))
     te = feats.where(F.col("is_test"))
     model = models.linear_svm().fit(tr)
     pred = model.transform(te)

@@ -12,6 +12,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from weaklabel.session import checkpointed
 from weaklabel.operators.similarity import MEASURES, char_counts, running_confusion, summed_distance_predictions
 from weaklabel.plans.features import cleaned_comment_rows
 
@@ -34,7 +35,7 @@ def numbered_rows(spark: SparkSession, data_dir: str, n_test: int = N_TEST, n_tr
 
 
 def _split(spark: SparkSession, data_dir: str, n_test: int, n_train: int):
-    rows = numbered_rows(spark, data_dir, n_test, n_train).checkpoint()
+    rows = checkpointed(numbered_rows(spark, data_dir, n_test, n_train))
     train = rows.where(F.col("role") == "train").orderBy("row_no").select("gold", "counts").collect()
     counts = np.array([r.counts for r in train], dtype=float).reshape(len(train), -1)
     labels = np.array([r.gold for r in train], dtype=int)

@@ -18,7 +18,7 @@ from weaklabel.operators.analysis import vote_moments
 from weaklabel.operators.labeling import SPAM_RULE_NAMES
 from weaklabel.operators.voting import LabelModel, fit_label_model, moments_matrix, probs_to_preds
 from weaklabel.plans.comments import comment_votes, with_majority_counts
-from weaklabel.session import run_folder
+from weaklabel.session import checkpointed, run_folder
 
 
 def fit_on_votes(votes: DataFrame, rule_names: list[str], cardinality: int = 2) -> LabelModel:
@@ -29,8 +29,10 @@ def fit_on_votes(votes: DataFrame, rule_names: list[str], cardinality: int = 2)
 
 
 def spam_label_model(spark: SparkSession, data_dir: str) -> tuple[DataFrame, LabelModel]:
-    """Clean comments with votes, and the label model fitted on them."""
-    v = comment_votes(spark, data_dir).select("comment_id", "label", "votes").persist()
+    """Clean comments with votes, and the label model fitted on them.  The vote table
+    (ids, gold and votes only) is checkpointed: the fit and the scoring both read it,
+    and neither recomputes the rules after an executor is lost."""
+    v = checkpointed(comment_votes(spark, data_dir).select("comment_id", "label", "votes"))
     return v, fit_on_votes(v, SPAM_RULE_NAMES)
 
 
@@ -61,7 +63,6 @@ def spam_label_model_job(spark: SparkSession, data_dir: str, out_dir: str | None
     v.where(F.array_max("votes") >= 0).select(
         "comment_id", probs.alias("probs"), probs_to_preds(probs).alias("pred")
     ).write.mode("overwrite").parquet(path)
-    v.unpersist()
     return spark.read.parquet(path)
 
 

@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def local_session(cores: str = "*", shuffle_partitions: int = 8, app: str = "weaklabel") -> SparkSession:
@@ -51,3 +51,10 @@ def checkpoint_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` below the checkpoint root."""
     return os.path.join(checkpoint_root(spark).rstrip("/"), "weaklabel-runs", job, uuid.uuid4().hex)
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` written below the shared checkpoint folder and read back, cutting its
+    lineage: later stages neither recompute it nor lose it with an executor."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint()
