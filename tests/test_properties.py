@@ -103,3 +103,24 @@ def test_person_mentions_overlaps_keep_longer(spark):
                                                  (2, "Lee Park Ann Lee")]
                    for s, e, n in _mentions_brute_force(t, ["Ann", "Ann Lee", "Lee Park", "Bo"])])
     assert got == want
+
+
+def test_explicit_histogram_edges(spark, data_root):
+    from weaklabel.plans import spam
+
+    d = _dir(data_root, "sf0.001")
+    eq = spam.score_histogram(spark, d).collect()
+    edges = [-1.0, -0.5, 0.0, 0.5, 1.0]
+    ex = spam.score_histogram(spark, d, edges=edges).collect()
+    assert {r.bin for r in ex} == {0, 1, 2, 3}
+    assert sum(r.n for r in ex) == sum(r.n for r in eq)
+
+
+def test_mean_distance_option_runs(spark, data_root):
+    from weaklabel.plans import distance
+
+    d = _dir(data_root, "sf0.001")
+    s = {(r.measure, r.gold, r.pred): r.n for r in distance.comment_distance_classifier_job(spark, d).collect()}
+    m = {(r.measure, r.gold, r.pred): r.n for r in
+         distance.comment_distance_classifier_job(spark, d, combine="mean").collect()}
+    assert sum(s.values()) == sum(m.values()) == 600

@@ -61,3 +61,14 @@ def equal_width_bins(df: DataFrame, value: str, n_bins: int = 10) -> DataFrame:
 def bin_grid(keys: DataFrame, n_bins: int) -> DataFrame:
     """Every row of ``keys`` with each bin 0..n_bins-1."""
     return keys.select("*", F.explode(F.sequence(F.lit(0), F.lit(n_bins - 1))).alias("bin"))
+
+
+def explicit_bins(df: DataFrame, value: str, edges: list[float]) -> DataFrame:
+    """Adds ``bin``: b for edges[b] <= value < edges[b+1]; the last bin also holds the
+    last edge; values outside the edges get NULL."""
+    b = F.lit(None).cast("int")
+    for i in range(len(edges) - 2, -1, -1):
+        lo, hi = edges[i], edges[i + 1]
+        inside = (F.col(value) >= lo) & ((F.col(value) < hi) | ((F.col(value) == hi) & F.lit(i == len(edges) - 2)))
+        b = F.when(inside, F.lit(i)).otherwise(b)
+    return df.withColumn("bin", b)

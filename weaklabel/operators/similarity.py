@@ -55,9 +55,13 @@ def _as_matrix(series: pd.Series) -> np.ndarray:
 
 
 def summed_distance_predictions(test: DataFrame, train_counts: np.ndarray, train_labels: np.ndarray,
-                                key: str = "row_no", gold: str = "gold", counts: str = "counts") -> DataFrame:
-    """``key, gold, measure, pred``: 1 when the summed distance to spam training rows
-    is strictly smaller than to ham training rows, else 0."""
+                                key: str = "row_no", gold: str = "gold", counts: str = "counts",
+                                combine: str = "sum") -> DataFrame:
+    """``key, gold, measure, pred``: 1 when the summed (or, with ``combine="mean"``,
+    the mean) distance to spam training rows is strictly smaller than to ham
+    training rows, else 0.  Sums favour the smaller class; means do not."""
+    if combine not in ("sum", "mean"):
+        raise ValueError("combine must be 'sum' or 'mean'")
     bc = test.sparkSession.sparkContext.broadcast((train_counts, train_labels))
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -67,6 +71,9 @@ def summed_distance_predictions(test: DataFrame, train_counts: np.ndarray, train
             for m in MEASURES:
                 spam = d[m][:, y == 1].sum(1)
                 ham = d[m][:, y == 0].sum(1)
+                if combine == "mean":
+                    spam = spam / max(int((y == 1).sum()), 1)
+                    ham = ham / max(int((y == 0).sum()), 1)
                 yield pd.DataFrame({key: b[key].values, gold: b[gold].values, "measure": m,
                                     "pred": (spam < ham).astype("int32")})
 

@@ -43,10 +43,11 @@ def _split(spark: SparkSession, data_dir: str, n_test: int, n_train: int):
 
 
 def comment_distance_classifier_job(spark: SparkSession, data_dir: str, n_test: int = N_TEST,
-                                    n_train: int = N_TRAIN) -> DataFrame:
-    """Confusion matrix per measure of the summed-distance classifier on the test rows."""
+                                    n_train: int = N_TRAIN, combine: str = "sum") -> DataFrame:
+    """Confusion matrix per measure of the summed-distance classifier on the test rows
+    (``combine="mean"`` compares mean distances instead)."""
     test, counts, labels = _split(spark, data_dir, n_test, n_train)
-    pred = summed_distance_predictions(test, counts, labels)
+    pred = summed_distance_predictions(test, counts, labels, combine=combine)
     tally = pred.groupBy("measure", "gold", "pred").agg(F.count(F.lit(1)).alias("n"))
     return _zero_filled(spark, tally)
 

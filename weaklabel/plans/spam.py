@@ -17,7 +17,8 @@ from weaklabel.operators import analysis
 from weaklabel.operators.dedup import label_agreeing
 from weaklabel.operators.labeling import SPAM_RULE_NAMES
 from weaklabel.operators.lexicon import add_sentiment
-from weaklabel.operators.metrics import bin_grid, classification_metrics as metrics_of, equal_width_bins
+from weaklabel.operators.metrics import bin_grid, classification_metrics as metrics_of, equal_width_bins, \
+    explicit_bins
 from weaklabel.operators.voting import majority_proba as majority_proba_col
 from weaklabel.plans.comments import (
     clean_comments, comment_resources, comment_votes, raw_comments, with_majority_counts,
@@ -147,17 +148,25 @@ def probability_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
         "bin", (lo + F.col("bin") * w).alias("lo_edge"), F.coalesce("n", F.lit(0)).cast("bigint").alias("n"))
 
 
-def score_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Comment polarity counts per gold class on ten shared equal-width bins."""
+def score_histogram(spark: SparkSession, data_dir: str, score: str = "polarity",
+                    edges: list[float] | None = None) -> DataFrame:
+    """Comment ``score`` (polarity or subjectivity) counts per gold class on ten
+    shared equal-width bins over the observed range, or on explicit ``edges``."""
     clean, _ = clean_comments(spark, data_dir)
     rows = clean.where(F.col("text").isNotNull() & F.col("label").isNotNull()).select("comment_id", "text", "label")
     scored = add_sentiment(rows, ["comment_id"], "text", comment_resources(spark, data_dir).lexicon)
-    binned, lo, w = equal_width_bins(scored, "polarity", 10)
+    if edges is not None:
+        binned = explicit_bins(scored, score, edges)
+        n_bins = len(edges) - 1
+        edge_of = F.element_at(F.array(*[F.lit(float(e)) for e in edges[:-1]]), F.col("bin") + 1)
+    else:
+        binned, lo, w = equal_width_bins(scored, score, 10)
+        n_bins = 10
+        edge_of = lo + F.col("bin") * w
     counts = binned.groupBy("label", "bin").agg(F.count(F.lit(1)).alias("n"))
-    grid = bin_grid(binned.select("label").distinct(), 10)
+    grid = bin_grid(binned.select("label").distinct(), n_bins)
     return grid.join(counts, ["label", "bin"], "left").select(
-        "label", "bin", (lo + F.col("bin") * w).alias("lo_edge"),
-        F.coalesce("n", F.lit(0)).cast("bigint").alias("n"))
+        "label", "bin", edge_of.alias("lo_edge"), F.coalesce("n", F.lit(0)).cast("bigint").alias("n"))
 
 
 def author_spam_profile(spark: SparkSession, data_dir: str) -> DataFrame:
