@@ -109,7 +109,7 @@ def augmented_training_set(spark: SparkSession, data_dir: str, seed: int = 0) ->
 def spam_augmentation_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the training comments and their changed copies; return them as written."""
     path = os.path.join(out_dir or run_folder(spark, "spam_augmentation"), "augmented")
-    augmented_training_set(spark, data_dir).write.mode("overwrite").parquet(path)
+    augmented_training_set(spark, data_dir).write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 

@@ -42,8 +42,8 @@ def book_author_sets_job(spark: SparkSession, data_dir: str, out_dir: str | None
     per distinct interaction, the candidate's author and the history books sharing it."""
     out = out_dir or run_folder(spark, "book_author_sets")
     authors, quarantine = book_authors(spark, data_dir)
-    quarantine.write.mode("overwrite").parquet(os.path.join(out, "quarantine"))
-    group_to_sets(authors, "book_idx", "first_author").write.mode("overwrite").parquet(
+    quarantine.write.mode("errorifexists").parquet(os.path.join(out, "quarantine"))
+    group_to_sets(authors, "book_idx", "first_author").write.mode("errorifexists").parquet(
         os.path.join(out, "author_books"))
     return author_overlap(spark, data_dir).select("user_idx", "book_idx", "author", "n_same")
 

@@ -83,7 +83,7 @@ def spam_weak_classifier_job(spark: SparkSession, data_dir: str, out_dir: str |
     model = models.logistic_regression(n_weight=n_weight, weight="weight").fit(tr)
     path = os.path.join(out, "test_predictions")
     model.transform(te).select("comment_id", "gold", F.col("prediction").cast("int").alias("pred")) \
-        .write.mode("overwrite").parquet(path)
+        .write.mode("errorifexists").parquet(path)
     pred = spark.read.parquet(path).withColumnRenamed("pred", "prediction")
     n_train = train.select("comment_id").distinct().count()
     return _metrics_row(spark, "logreg_label_model", n_train, pred)

@@ -87,7 +87,7 @@ def comment_csv_cleaning_job(spark: SparkSession, data_dir: str, out_dir: str |
     cleaned = cleaned_comment_rows(spark, data_dir)
     schema = cleaned.schema
     opts = dict(header=True, quote='"', escape='"', timestampFormat=CSV_TIMESTAMP_FORMAT)
-    cleaned.write.mode("overwrite").options(quoteAll=True, **opts).csv(out)
+    cleaned.write.mode("errorifexists").options(quoteAll=True, **opts).csv(out)
     back = spark.read.schema(schema).options(multiLine=True, mode="FAILFAST", **opts).csv(out)
     if _row_checksum(back) != _row_checksum(cleaned):
         raise RuntimeError(f"CSV read back from {out} differs from the rows written")

@@ -57,12 +57,12 @@ def spam_label_model_job(spark: SparkSession, data_dir: str, out_dir: str | None
     out = out_dir or run_folder(spark, "spam_label_model")
     v, model = spam_label_model(spark, data_dir)
     spark.createDataFrame(model.to_rows(), "rule string, vote int, class int, prob double, prior double") \
-        .coalesce(1).write.mode("overwrite").parquet(os.path.join(out, "parameters"))
+        .coalesce(1).write.mode("errorifexists").parquet(os.path.join(out, "parameters"))
     probs = model.proba(F.col("votes"))
     path = os.path.join(out, "probs")
     v.where(F.array_max("votes") >= 0).select(
         "comment_id", probs.alias("probs"), probs_to_preds(probs).alias("pred")
-    ).write.mode("overwrite").parquet(path)
+    ).write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 

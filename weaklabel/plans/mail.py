@@ -57,7 +57,7 @@ def mail_segment_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def mail_segment_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the segmented table and return it as written."""
     out = os.path.join(out_dir or run_folder(spark, "mail_segment"), "segmented")
-    mail_segment_rows(spark, data_dir).write.mode("overwrite").parquet(out)
+    mail_segment_rows(spark, data_dir).write.mode("errorifexists").parquet(out)
     return spark.read.parquet(out)
 
 

@@ -36,10 +36,10 @@ def spam_vote_matrix_job(spark: SparkSession, data_dir: str, out_dir: str | None
     names in vote order; return the written vote table."""
     out = out_dir or run_folder(spark, "spam_vote_matrix")
     clean, quarantine = clean_comments(spark, data_dir)
-    quarantine.write.mode("overwrite").parquet(os.path.join(out, "quarantine"))
-    spam_vote_matrix(spark, data_dir).write.mode("overwrite").parquet(os.path.join(out, "votes"))
+    quarantine.write.mode("errorifexists").parquet(os.path.join(out, "quarantine"))
+    spam_vote_matrix(spark, data_dir).write.mode("errorifexists").parquet(os.path.join(out, "votes"))
     spark.createDataFrame([(j, n) for j, n in enumerate(SPAM_RULE_NAMES)], "j int, rule string") \
-        .coalesce(1).write.mode("overwrite").json(os.path.join(out, "rules"))
+        .coalesce(1).write.mode("errorifexists").json(os.path.join(out, "rules"))
     return spark.read.parquet(os.path.join(out, "votes"))
 
 
@@ -70,10 +70,10 @@ def spam_majority_labels_job(spark: SparkSession, data_dir: str, out_dir: str |
     labels = majority_labels(spark, data_dir).select(
         "comment_id", "n_spam", "n_ham", "weak_label", "probs", F.col("label").alias("gold"))
     path = os.path.join(out, "all")
-    labels.write.mode("overwrite").parquet(path)
+    labels.write.mode("errorifexists").parquet(path)
     written = spark.read.parquet(path)
     written.where(F.col("weak_label") < 0).agg(F.count(F.lit(1)).alias("n_abstained")) \
-        .write.mode("overwrite").json(os.path.join(out, "abstained"))
+        .write.mode("errorifexists").json(os.path.join(out, "abstained"))
     return written.where(F.col("weak_label") >= 0)
 
 

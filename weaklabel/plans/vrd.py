@@ -27,7 +27,7 @@ def parse_annotations(spark: SparkSession, data_dir: str, out_dir: str | None =
     written whole, with a reason, to a quarantine table."""
     rels, quarantine = parsed_relationships(spark, data_dir)
     out = out_dir or run_folder(spark, "parse_annotations")
-    quarantine.write.mode("overwrite").parquet(os.path.join(out, "quarantine"))
+    quarantine.write.mode("errorifexists").parquet(os.path.join(out, "quarantine"))
     return rels.select("image_name", "source_file", "rel_idx", "predicate_id", "subject_id", "object_id",
                        "subject_bbox", "object_bbox")
 
@@ -66,9 +66,9 @@ def vrd_relationship_load_job(spark: SparkSession, data_dir: str, out_dir: str |
     """Write the quarantine and the relationship table partitioned by split; return the table as written."""
     out = out_dir or run_folder(spark, "vrd_relationship_load")
     table, quarantine = relationship_table(spark, data_dir)
-    quarantine.write.mode("overwrite").parquet(os.path.join(out, "quarantine"))
+    quarantine.write.mode("errorifexists").parquet(os.path.join(out, "quarantine"))
     path = os.path.join(out, "relationships")
-    table.write.mode("overwrite").partitionBy("split").parquet(path)
+    table.write.mode("errorifexists").partitionBy("split").parquet(path)
     back = spark.read.parquet(path)
     return back.select("split", "source_img", "subject_category", "object_category", "subject_bbox",
                        "object_bbox", "predicate", "label")

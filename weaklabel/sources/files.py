@@ -33,7 +33,7 @@ def read_comments_csv(spark: SparkSession, paths: str | Sequence[str], schema: s
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Headered CSV with every field quoted, readable by ``read_comments_csv``."""
-    df.write.mode("overwrite").options(quoteAll=True, **CSV_OPTIONS).csv(path)
+    df.write.mode("errorifexists").options(quoteAll=True, **CSV_OPTIONS).csv(path)
 
 
 def read_labeled_lines(spark: SparkSession, files: Mapping[str, int]) -> DataFrame:
