@@ -85,3 +85,28 @@ def test_one_hot_soft_labels_equal_hard_labels(spark):
     m_s = models.logistic_regression(n_weight=tr_s.agg(F.sum("weight")).first()[0], weight="weight").fit(tr_s)
     assert max(abs(a - b) for a, b in zip(m_h.coefficients.toArray(), m_s.coefficients.toArray())) < 1e-6
     assert abs(m_h.intercept - m_s.intercept) < 1e-6
+
+
+def test_slice_experts_win_on_an_inverted_slice(spark):
+    # Made-up texts for the test: outside the slice "buy" means spam, inside (texts with
+    # "zz") the rule is inverted.
+    rows = []
+    for i in range(240):
+        in_slice = i % 4 == 0
+        has_buy = (i // 4) % 2 == 0
+        text = ("buy " if has_buy else "hello ") + ("zz " if in_slice else "") + f"w{i % 7}"
+        y = int(has_buy) if not in_slice else int(not has_buy)
+        rows.append((i, text, y, in_slice))
+    df = spark.createDataFrame(rows, "id long, text string, y int, s boolean").withColumn(
+        "label", F.col("y").cast("double"))
+    train, test = df.where(F.col("id") % 3 != 0), df.where(F.col("id") % 3 == 0)
+    _, tr, (te,) = models.featurize(train, [test])
+    base = models.logistic_regression(c=100.0, n_weight=tr.count()).fit(tr).transform(te)
+    tr_x, te_x = models.with_slice_experts(tr, ["s"]), models.with_slice_experts(te, ["s"])
+    aware = models.logistic_regression(c=100.0, n_weight=tr_x.count()).fit(tr_x).transform(te_x)
+
+    def acc(pred):
+        return pred.where("s").agg(models.accuracy_of(pred, "label")).first()[0]
+
+    assert acc(aware) > acc(base)
+    assert acc(aware) > 0.9
