@@ -110,3 +110,13 @@ def test_slice_experts_win_on_an_inverted_slice(spark):
 
     assert acc(aware) > acc(base)
     assert acc(aware) > 0.9
+
+
+def test_head_rows_and_union_sources(spark):
+    from weaklabel.operators.sampling import head_rows, union_sources
+
+    a = spark.createDataFrame([(3, "c"), (1, "a")], "k int, v string")
+    b = spark.createDataFrame([("a", 1), ("z", 9)], "v string, k int")
+    u = union_sources(a, b)
+    assert sorted(tuple(r) for r in u.collect()) == [(1, "a"), (1, "a"), (3, "c"), (9, "z")]
+    assert [r.k for r in head_rows(u, [F.col("k"), F.col("v")], 3).collect()] == [1, 1, 3]

@@ -118,3 +118,16 @@ def split_by_range(df: DataFrame, key: str, test: tuple[int, int], train: tuple[
 def drop_abstained(df: DataFrame, pred: str = "pred") -> DataFrame:
     """Rows whose hard prediction is not an abstention (-1), ties included in those."""
     return df.where(F.col(pred) >= 0)
+
+
+def head_rows(df: DataFrame, order: list[Column], n: int = 5) -> DataFrame:
+    """The first ``n`` rows by ``order``: a preview whose size is the point."""
+    return df.orderBy(*order).limit(n)
+
+
+def union_sources(*frames: DataFrame) -> DataFrame:
+    """All rows of all frames, matched by column name; repeats are kept."""
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
