@@ -12,6 +12,9 @@ def agreeing_rows(df: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
 
     One shuffle by ``key``: the smallest and largest whole row per key are
     aggregated (map-side first), and a key is clean exactly when they are equal.
+    The map-side step collapses copies before the shuffle, so a key whose copies
+    are a large share of the table sends one partial row per partition, not all
+    its copies, to one task.
     Returns ``(clean, quarantine)``; quarantine has ``key, n_rows, n_variants_hint, reason``.
     """
     others = [c for c in df.columns if c != key]
