@@ -79,8 +79,7 @@ def test_one_hot_soft_labels_equal_hard_labels(spark):
     hard = df.withColumn("label", F.col("y").cast("double"))
     soft = models.soft_label_rows(df.withColumn("probs", F.array((1 - F.col("y")).cast("double"),
                                                                  F.col("y").cast("double"))))
-    _, tr_h, _ = models.featurize(hard, [])
-    _, tr_s, _ = models.featurize(soft, [])
+    _, tr_h, (tr_s,) = models.featurize(hard, [soft])
     m_h = models.logistic_regression(n_weight=tr_h.count()).fit(tr_h)
     m_s = models.logistic_regression(n_weight=tr_s.agg(F.sum("weight")).first()[0], weight="weight").fit(tr_s)
     assert max(abs(a - b) for a, b in zip(m_h.coefficients.toArray(), m_s.coefficients.toArray())) < 1e-6
