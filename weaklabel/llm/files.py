@@ -1,0 +1,30 @@
+"""Raw binary files in shared storage, read by tasks in blocks of bytes."""
+
+from __future__ import annotations
+
+from urllib.parse import unquote
+
+from pyarrow import fs
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+def file_blocks(spark: SparkSession, paths: list[str], block_bytes: int, whole: str = "") -> DataFrame:
+    """Rows (path, size, start) for every block of the files; only their names and sizes are
+    read here.  Files whose path fits the pattern ``whole`` are one block each."""
+    files = spark.read.format("binaryFile").load(paths).select("path", F.col("length").alias("size"))
+    step = F.when(F.col("path").rlike(whole), F.col("size")).otherwise(F.lit(block_bytes)) if whole else F.lit(block_bytes)
+    return files.where("size > 0").withColumn("start", F.explode(F.sequence(F.lit(0).cast("long"), F.col("size") - 1, step.cast("long"))))
+
+
+def located(uri: str) -> tuple[fs.FileSystem, str]:
+    """The file system and path of a URI in local or shared storage."""
+    if "://" not in uri:
+        return fs.LocalFileSystem(), "/" + unquote(uri).removeprefix("file:").lstrip("/")
+    return fs.FileSystem.from_uri(uri)
+
+
+def read_range(uri: str, start: int, length: int) -> bytes:
+    system, path = located(uri)
+    with system.open_input_file(path) as file:
+        return file.read_at(length, start)
