@@ -11,7 +11,7 @@ The suffixes of all texts are compared by a distributed merge sort.  Three thing
 
 Neighbours in the merged order tell which windows around an anchor repeat.  Where they
 leave it open, because one neighbour shares more on the left and another more on the
-right, the windows themselves are counted by a 128-bit hash.
+right, the windows themselves are compared by a 128-bit hash.
 """
 
 from __future__ import annotations
@@ -22,7 +22,6 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -40,7 +39,7 @@ PREFIX = LENGTH - REACH + 1
 RUN_ROWS = 200_000
 SAMPLES = 32
 
-_HASH = Hasher()
+_HASH, _CHECK = Hasher(), Hasher(1)
 
 
 def _anchors(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -186,12 +185,13 @@ def merged(runs: list[Iterator[tuple[int, tuple]]]) -> Iterator[tuple[int, tuple
 
 
 def _settle(group: list[tuple], shared: list[int], open_end: bool) -> Iterator[tuple[bytes | None, int, int, int, int]]:
-    """What a group of suffixes with a common prefix tells about the windows around them.
+    """Which windows repeat around a group of suffixes with a common prefix.
 
     Rows (window hash, key, first window, number of windows, occurrences).  A window is
     named by its distance d before the anchor: it repeats where a neighbour shares d bytes
-    on the left and LENGTH - d on the right.  ``open_end`` says that the group may go on in
-    another partition.
+    on the left and LENGTH - d on the right.  Windows that neighbours leave open are hashed
+    and compared within the group.  Only where the group may go on in another partition
+    (``open_end``) do hashes leave the task.
     """
     covers, reach = [[] for _ in group], [0] * len(group)
     for i in range(1, len(group)):
@@ -213,19 +213,35 @@ def _settle(group: list[tuple], shared: list[int], open_end: bool) -> Iterator[t
                 left = max(left, b + 1)
         if left <= far:
             lowest, highest = min(lowest, left), max(highest, far)
-    seen = {}
-    for text, key, packed, own in group if lowest <= highest else ():
-        at, far, near = packed >> 16, packed >> 8 & 255, packed & 255
-        whole = text[LENGTH:][::-1] + text[:LENGTH]
-        for d in range(max(lowest, near), min(highest, far) + 1):
-            code = xxhash.xxh3_128_digest(whole[far - d : far - d + LENGTH])
-            if code in seen:
-                seen[code][3] = 2
-                yield None, key, at - d, 1, 2
-            else:
-                seen[code] = [key, at - d, 1, 1]
-    for code, row in seen.items():
-        yield code, *row
+    if lowest <= highest:
+        yield from _counted(group, covers, lowest, highest, open_end)
+
+
+def _counted(group: list[tuple], covers: list[list], lowest: int, highest: int, open_end: bool):
+    """The rows of ``_settle`` for windows at distances [lowest, highest], by their hashes."""
+    keys, ats, fars, nears = np.array([(r[1], r[2] >> 16, r[2] >> 8 & 255, r[2] & 255) for r in group]).T
+    texts = [r[0][LENGTH:][::-1] + r[0][:LENGTH] for r in group]
+    begin = np.cumsum([0, *map(len, texts[:-1])])
+    first, counts = np.maximum(nears, lowest), np.maximum(np.minimum(fars, highest) - np.maximum(nears, lowest) + 1, 0)
+    row, distance = np.repeat(np.arange(len(group)), counts), ranges(first, counts)
+    start, data = begin[row] + fars[row] - distance, np.frombuffer(b"".join(texts), np.uint8)
+    codes = np.stack([h.between(h.prefixes(data), start, start + LENGTH) for h in (_HASH, _CHECK)])
+    order = np.lexsort(codes)
+    same = np.zeros(len(order) + 1, bool)
+    same[1:-1] = (codes[:, order[1:]] == codes[:, order[:-1]]).all(axis=0)
+    repeated = np.zeros(len(order), bool)
+    repeated[order] = same[1:] | same[:-1]
+    settled = np.zeros(len(order), bool)
+    for i in range(2):
+        a, b = np.array([c[i] if i < len(c) else (1, 0) for c in covers]).T
+        settled |= (distance >= a[row]) & (distance <= b[row])
+    new = np.flatnonzero(repeated & ~settled)
+    runs = np.flatnonzero(np.concatenate([[True], (np.diff(new) > 1) | (np.diff(row[new]) > 0)])) if len(new) else new
+    for i, n in zip(new[runs].tolist(), np.diff([*runs, len(new)]).tolist()):
+        yield None, int(keys[row[i]]), int(ats[row[i]] - distance[i]) - n + 1, n, 2
+    if open_end:
+        for i in order[~same[:-1]].tolist():  # one row for each different window
+            yield codes[:, i].tobytes(), int(keys[row[i]]), int(ats[row[i]] - distance[i]), 1, 1 + int(repeated[i])
 
 
 def repeated_windows(texts: DataFrame) -> DataFrame:
