@@ -36,7 +36,7 @@ LENGTH = 200
 REACH, GRAM = 120, 16
 PREFIX = LENGTH - REACH + 1
 # Suffixes sorted into one run, and sampled suffixes per partition to divide them evenly.
-RUN_ROWS = 200_000
+RUN_ROWS = 100_000
 SAMPLES = 32
 
 _HASH, _CHECK = Hasher(), Hasher(1)
@@ -219,13 +219,21 @@ def _settle(group: list[tuple], shared: list[int], open_end: bool) -> Iterator[t
 
 def _counted(group: list[tuple], covers: list[list], lowest: int, highest: int, open_end: bool):
     """The rows of ``_settle`` for windows at distances [lowest, highest], by their hashes."""
+    # A suffix equal to the one before is settled by it and adds no window.
+    fresh = [i for i in range(len(group)) if not i or group[i][::3] != group[i - 1][::3]]
+    group, covers = [group[i] for i in fresh], [covers[i] for i in fresh]
     keys, ats, fars, nears = np.array([(r[1], r[2] >> 16, r[2] >> 8 & 255, r[2] & 255) for r in group]).T
-    texts = [r[0][LENGTH:][::-1] + r[0][:LENGTH] for r in group]
-    begin = np.cumsum([0, *map(len, texts[:-1])])
     first, counts = np.maximum(nears, lowest), np.maximum(np.minimum(fars, highest) - np.maximum(nears, lowest) + 1, 0)
-    row, distance = np.repeat(np.arange(len(group)), counts), ranges(first, counts)
-    start, data = begin[row] + fars[row] - distance, np.frombuffer(b"".join(texts), np.uint8)
-    codes = np.stack([h.between(h.prefixes(data), start, start + LENGTH) for h in (_HASH, _CHECK)])
+    row, distance = np.repeat(np.arange(len(group), dtype=np.int32), counts), ranges(first, counts).astype(np.int16)
+    codes, done = np.empty((2, len(row)), np.uint64), 0
+    for i in range(0, len(group), 3000):
+        texts = [r[0][LENGTH:][::-1] + r[0][:LENGTH] for r in group[i : i + 3000]]
+        data, n = np.frombuffer(b"".join(texts), np.uint8), int(counts[i : i + 3000].sum())
+        own = row[done : done + n]
+        start = np.cumsum([0, *map(len, texts)])[own - i] + fars[own] - distance[done : done + n]
+        for code, h in zip(codes, (_HASH, _CHECK)):
+            code[done : done + n] = h.between(h.prefixes(data), start, start + LENGTH)
+        done += n
     order = np.lexsort(codes)
     same = np.zeros(len(order) + 1, bool)
     same[1:-1] = (codes[:, order[1:]] == codes[:, order[:-1]]).all(axis=0)
