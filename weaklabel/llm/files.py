@@ -14,7 +14,8 @@ def file_blocks(spark: SparkSession, paths: list[str], block_bytes: int, whole:
     read here.  Files whose path fits the pattern ``whole`` are one block each."""
     files = spark.read.format("binaryFile").load(paths).select("path", F.col("length").alias("size"))
     step = F.when(F.col("path").rlike(whole), F.col("size")).otherwise(F.lit(block_bytes)) if whole else F.lit(block_bytes)
-    return files.where("size > 0").withColumn("start", F.explode(F.sequence(F.lit(0).cast("long"), F.col("size") - 1, step.cast("long"))))
+    blocks = files.where("size > 0").withColumn("start", F.explode(F.sequence(F.lit(0).cast("long"), F.col("size") - 1, step.cast("long"))))
+    return blocks.repartition(max(1, blocks.count()))  # one task for each; by their small rows they would be put together
 
 
 def located(uri: str) -> tuple[fs.FileSystem, str]:

@@ -84,7 +84,7 @@ class _Page(HTMLParser):
         if tag in BRANCHES:
             up, names = self.open[-1], dict(attrs)
             label = " ".join((names.get(k) or "").lower() for k in ("class", "id", "role")).strip()
-            style = re.sub(r"\d+", "", f"{tag} {label}")
+            style = re.sub(r"\d{2,}", "", f"{tag} {label}")  # numbers of posts and the like
             around = (tag in AROUND or "hidden" in names or label and AROUND_WORDS.search(label)
                       or not up.main and (tag == "header" or label and HEADER_WORDS.search(label)))
             path = xxhash.xxh64_intdigest(style, up.path) >> 1

@@ -39,8 +39,7 @@ def document_token_counts(spark: SparkSession, paths: list[str], separator: int,
                     [pa.array([path]), pa.array([start]), pa.array([size // width]), pa.array([start + block_bytes >= size]),
                      pa.array([at], pa.list_(pa.int64()))], ["path", "start", "tokens", "final", "ends"])
 
-    # Blocks are dealt out by path and place, so that a large file is read by many tasks.
-    found = written(blocks.repartition("path", "start").mapInArrow(
+    found = written(blocks.mapInArrow(
         search, "path string, start bigint, tokens bigint, final boolean, ends array<bigint>"), "separators")
     before = Window.partitionBy("path").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
     carried = found.select(

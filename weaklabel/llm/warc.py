@@ -39,7 +39,7 @@ def _record(kind: str, name: str, uri: str | None, refers: str | None, payload:
         "WARC-Block-Digest": f"sha1:{hashlib.sha1(block).hexdigest()}",
         "Content-Type": "application/http; msgtype=response", "Content-Length": len(block)}
     lines = "".join(f"{k}: {v}\r\n" for k, v in head.items() if v is not None)
-    packer = zlib.compressobj(6, wbits=31)
+    packer = zlib.compressobj(3, wbits=31)
     return packer.compress(b"WARC/1.1\r\n" + lines.encode() + b"\r\n" + block + b"\r\n\r\n") + packer.flush()
 
 
@@ -194,17 +194,24 @@ def read_archives(spark: SparkSession, paths: list[str], block_bytes: int = BLOC
     Compressed archives are read in parts by many tasks, plain ones by one task each.
     """
 
+    types = (pa.string(), pa.int64(), pa.int64(), pa.map_(pa.string(), pa.string()), pa.binary())
+    table = lambda rows: pa.RecordBatch.from_arrays(
+        [pa.array([r[i] for r in rows], t) for i, t in enumerate(types)], ["path", "start", "end", "headers", "block"])
+
     def read(batches):
+        rows, held = [], 0
         for batch in batches:
             for path, size, start in zip(*(c.to_pylist() for c in batch.columns)):
                 stop = min(size, start + block_bytes) if path.endswith(".gz") else size
                 for a, b, head, block in salvage(path, start, stop, size):
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array([path]), pa.array([a]), pa.array([b]),
-                         pa.array([None if head is None else list(head.items())], pa.map_(pa.string(), pa.string())),
-                         pa.array([block], pa.binary())], ["path", "start", "end", "headers", "block"])
-
-    return file_blocks(spark, paths, block_bytes, r"(?<!\.gz)$").repartition("path", "start").mapInArrow(
+                    rows.append((path, a, b, None if head is None else list(head.items()), block))
+                    held += len(block or b"")
+                    if held > 1 << 23 or len(rows) >= 1000:
+                        yield table(rows)
+                        rows, held = [], 0
+        yield table(rows)
+
+    return file_blocks(spark, paths, block_bytes, r"(?<!\.gz)$").mapInArrow(
         read, "path string, start bigint, end bigint, headers map<string,string>, block binary")
 
 
