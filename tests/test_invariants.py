@@ -79,7 +79,7 @@ def test_one_hot_soft_labels_equal_hard_labels(spark):
     hard = df.withColumn("label", F.col("y").cast("double"))
     soft = models.soft_label_rows(df.withColumn("probs", F.array((1 - F.col("y")).cast("double"),
                                                                  F.col("y").cast("double"))))
-    _, tr_h, (tr_s,) = models.featurize(hard, [soft])
+    tr_h, (tr_s,) = models.featurize(hard, [soft])
     m_h = models.logistic_regression(n_weight=tr_h.count()).fit(tr_h)
     m_s = models.logistic_regression(n_weight=tr_s.agg(F.sum("weight")).first()[0], weight="weight").fit(tr_s)
     assert max(abs(a - b) for a, b in zip(m_h.coefficients.toArray(), m_s.coefficients.toArray())) < 1e-6
@@ -99,7 +99,7 @@ def test_slice_experts_win_on_an_inverted_slice(spark):
     df = spark.createDataFrame(rows, "id long, text string, y int, s boolean").withColumn(
         "label", F.col("y").cast("double"))
     train, test = df.where(F.col("id") % 3 != 0), df.where(F.col("id") % 3 == 0)
-    _, tr, (te,) = models.featurize(train, [test])
+    tr, (te,) = models.featurize(train, [test])
     base = models.logistic_regression(c=100.0, n_weight=tr.count()).fit(tr).transform(te)
     tr_x, te_x = models.with_slice_experts(tr, ["s"]), models.with_slice_experts(te, ["s"])
     aware = models.logistic_regression(c=100.0, n_weight=tr_x.count()).fit(tr_x).transform(te_x)

@@ -32,12 +32,6 @@ def _element_ok(r: Column) -> Column:
     return r.isNotNull() & r["predicate"].isNotNull() & _entity_ok(r["subject"]) & _entity_ok(r["object"])
 
 
-def _strict_ints(raw: Column) -> Column:
-    """Every number in the text is an integer literal (no fraction or exponent),
-    so a value like 3.5 is not silently read as 3."""
-    return ~raw.rlike(r"[0-9][.eE]")
-
-
 def parse_relationships(df: DataFrame, json_col: str = "annotation_json") -> tuple[DataFrame, DataFrame]:
     """``(relationships, quarantine)``.
 
@@ -47,13 +41,14 @@ def parse_relationships(df: DataFrame, json_col: str = "annotation_json") -> tup
     rows whole, with ``reason``.
     """
     raw = F.col(json_col)
-    parsed = F.from_json(raw, RELATIONSHIPS_SCHEMA, {"mode": "PERMISSIVE"})
+    # As the only element of an outer array, so that text after the annotation is an error too.
+    outer = F.from_json(F.concat(F.lit("["), raw, F.lit("]")), f"array<{RELATIONSHIPS_SCHEMA}>")
+    parsed = F.when(F.size(outer) == 1, outer[0])
     reason = (
         F.when(raw.isNull(), F.lit("annotation is NULL"))
         .when(~raw.rlike(r"^\s*\["), F.lit("annotation is not a JSON array"))
         .when(parsed.isNull(), F.lit("annotation is not valid JSON"))
         .when(~F.forall(parsed, _element_ok), F.lit("a relationship lacks an integer field"))
-        .when(~_strict_ints(raw), F.lit("a relationship lacks an integer field"))
     )
     checked = df.withColumn("_rels", parsed).withColumn("_reason", reason)
     others = [c for c in df.columns if c != json_col]

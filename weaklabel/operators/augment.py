@@ -13,7 +13,7 @@ Changes are spliced into the text by character offsets, so spacing is kept.
 A policy plans, per row and copy, a sequence of transformation names.
 ``apply_policy`` runs step after step; each step re-annotates the text the
 previous step produced, steps that do not apply are skipped, and a copy is
-kept when at least one step applied.  Each step's result is checkpointed so
+kept when its final text differs from the original.  Each step's result is checkpointed so
 the plan stays small and a lost executor does not recompute earlier steps.
 """
 
@@ -179,8 +179,7 @@ def apply_policy(df: DataFrame, key: str, text: str, plan: DataFrame, tfs: dict[
     """Rows of ``df`` (``copy_idx`` 0 when ``keep_original``) plus the changed copies of
     the plan, with all other columns carried over (``copy_idx`` from 1)."""
     keys = [key, "copy_idx"]
-    cur = plan.select(key, "copy_idx").distinct().join(df.select(key, text), key).withColumn(
-        "_applied", F.lit(False))
+    cur = plan.select(key, "copy_idx").distinct().join(df.select(key, text), key)
     steps = [r[0] for r in plan.select("step").distinct().orderBy("step").collect()]
     for step in steps:
         todo = plan.where(F.col("step") == step).select(*keys, "tf")
@@ -192,10 +191,10 @@ def apply_policy(df: DataFrame, key: str, text: str, plan: DataFrame, tfs: dict[
         merged = parts[0]
         for p in parts[1:]:
             merged = merged.unionByName(p)
-        cur = checkpointed(merged.select(*keys, F.coalesce("new_text", text).alias(text),
-                                         (F.col("_applied") | F.col("new_text").isNotNull()).alias("_applied")))
+        cur = checkpointed(merged.select(*keys, F.coalesce("new_text", text).alias(text)))
     others = [c for c in df.columns if c not in (key, text)]
-    copies = cur.where("_applied").select(*keys, text).join(df.select(key, *others), key)
+    copies = (cur.join(df.select(key, F.col(text).alias("_original"), *others), key)
+              .where(~F.col(text).eqNullSafe(F.col("_original"))).drop("_original"))
     cols = [key, "copy_idx"] + [c for c in df.columns if c != key]
     if not keep_original:
         return copies.select(*cols)

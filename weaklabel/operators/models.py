@@ -1,55 +1,32 @@
 """Text classifiers on MLlib: bag-of-words features, hard- and soft-label training
 and scoring as aggregates.
 
-Tokenizing and counting run in the JVM (``RegexTokenizer``, ``CountVectorizerModel``).
-The vocabulary is counted on training rows only, as a distributed aggregate
-ordered by count and then term, so the feature order is the same on every run;
-its size is an explicit parameter.
+Tokenizing and counting run in the JVM.  Terms are hashed into a fixed number of columns:
+no term is dropped, however large the vocabulary, and none passes through the driver.
 """
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LinearSVC, LogisticRegression, MultilayerPerceptronClassifier
-from pyspark.ml.feature import CountVectorizer, CountVectorizerModel, Interaction, RegexTokenizer, VectorAssembler
+from pyspark.ml.feature import HashingTF, Interaction, RegexTokenizer, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weaklabel.functions.text import FEATURE_TOKEN_RE
 
-VOCAB_SIZE = 1 << 18
-
-
-def bag_of_words(text: str = "text", features: str = "features", vocab_size: int = VOCAB_SIZE,
-                 min_df: float = 1.0) -> Pipeline:
-    """Lower-cased runs of two or more word characters, counted over the training vocabulary."""
-    tok = RegexTokenizer(inputCol=text, outputCol="_tokens", pattern=FEATURE_TOKEN_RE, gaps=False,
-                         toLowercase=True, minTokenLength=1)
-    cv = CountVectorizer(inputCol="_tokens", outputCol=features, vocabSize=vocab_size, minDF=min_df)
-    return Pipeline(stages=[tok, cv])
-
-
-def training_vocabulary(tokens: DataFrame, col: str = "_tokens", vocab_size: int = VOCAB_SIZE) -> list[str]:
-    """The ``vocab_size`` most frequent terms of a token column, ties by term, so the
-    term order (and so every model fitted on it) is the same on every run.  Counting
-    is a distributed aggregate; only the kept terms reach the driver."""
-    from weaklabel.operators.sampling import top_n
-
-    counts = tokens.select(F.explode(col).alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("n"))
-    return [r.term for r in top_n(counts, [F.col("n").desc(), F.col("term")], vocab_size).collect()]
+# Columns of hashed terms; rare terms may share one.
+FEATURES = 1 << 18
 
 
 def featurize(train: DataFrame, others: list[DataFrame], text: str = "text",
-              vocab_size: int = VOCAB_SIZE) -> tuple[PipelineModel, DataFrame, list[DataFrame]]:
-    """Fit the bag-of-words features on ``train`` (NULL text counts as empty) and apply
-    them to all frames."""
-    fill = lambda d: d.withColumn(text, F.coalesce(F.col(text), F.lit("")))
+              width: int = FEATURES) -> tuple[DataFrame, list[DataFrame]]:
+    """``features``: counts of lower-cased runs of two or more word characters, each term
+    in the column that its hash names (NULL text counts as empty)."""
     tok = RegexTokenizer(inputCol=text, outputCol="_tokens", pattern=FEATURE_TOKEN_RE, gaps=False,
                          toLowercase=True, minTokenLength=1)
-    vocab = training_vocabulary(tok.transform(fill(train)), vocab_size=vocab_size)
-    cv = CountVectorizerModel.from_vocabulary(vocab or [""], inputCol="_tokens", outputCol="features")
-    model = PipelineModel(stages=[tok, cv])
-    return model, model.transform(fill(train)), [model.transform(fill(o)) for o in others]
+    counts = HashingTF(inputCol="_tokens", outputCol="features", numFeatures=width)
+    apply = lambda d: counts.transform(tok.transform(d.withColumn(text, F.coalesce(F.col(text), F.lit("")))))
+    return apply(train), [apply(o) for o in others]
 
 
 def soft_label_rows(df: DataFrame, probs: str = "probs", label: str = "label", weight: str = "weight",

@@ -31,7 +31,8 @@ def fit_bernoulli_nb(terms: DataFrame, docs: DataFrame, vocab: DataFrame, group:
     class shares.  Returns ``(weights, base)``: ``group..., term, cls, w`` with
     w = log p - log(1 - p), and ``group..., cls, base`` = log prior + sum over the
     vocabulary of log(1 - p), so a document scores base + sum of w over its
-    present terms (absent terms count through the base).
+    present terms (absent terms count through the base).  A class without training
+    documents has base minus infinity, so it is never predicted.
     """
     group = list(group)
     n_c = docs.groupBy(*group, "cls").agg(F.count(F.lit(1)).alias("n_c"))
@@ -48,8 +49,8 @@ def fit_bernoulli_nb(terms: DataFrame, docs: DataFrame, vocab: DataFrame, group:
     classes_g = n_all.select(*group, "n_all", F.explode(cls_arr).alias("cls"))
     base = (classes_g.join(n_c, group + ["cls"], "left").join(absent, group + ["cls"], "left")
             .select(*group, "cls",
-                    (F.log(F.coalesce("n_c", F.lit(0)) / F.col("n_all")) + F.coalesce("_abs", F.lit(0.0)))
-                    .alias("base")))
+                    (F.when(F.col("n_c") > 0, F.log(F.col("n_c") / F.col("n_all"))).otherwise(F.lit(float("-inf")))
+                     + F.coalesce("_abs", F.lit(0.0))).alias("base")))
     return weights, base
 
 

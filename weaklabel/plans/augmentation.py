@@ -122,7 +122,7 @@ def dataset_sizes_after_augmentation(spark: SparkSession, data_dir: str) -> Data
 
 
 def _fit_and_score(train: DataFrame, test: DataFrame, name: str) -> tuple:
-    _, tr, (te,) = models.featurize(train, [test])
+    tr, (te,) = models.featurize(train, [test])
     tr = checkpointed(tr)
     n = tr.count()
     if n == 0 or tr.select("label").distinct().count() < 2:

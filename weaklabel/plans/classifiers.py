@@ -10,18 +10,19 @@ from __future__ import annotations
 
 import os
 
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.feature import HashingTF
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weaklabel.operators import models
 from weaklabel.operators.lexicon import add_sentiment
+from weaklabel.operators.naive_bayes import frequent_vocab
 from weaklabel.operators.sampling import split_by_hash
 from weaklabel.operators.slicing import SLICE_NAMES, apply_slices
 from weaklabel.plans.comments import comment_resources
 from weaklabel.plans.label_model import fit_on_votes
 from weaklabel.operators.labeling import SPAM_RULE_NAMES
-from weaklabel.plans.mail import line_terms, mail_lines, mail_segment_rows
+from weaklabel.plans.mail import line_terms, mail_lines
 from weaklabel.plans.slices import slice_scores
 from weaklabel.plans.spam import majority_labels
 from weaklabel.session import checkpointed, run_folder
@@ -29,16 +30,16 @@ from weaklabel.session import checkpointed, run_folder
 # Early stopping: iteration budgets tried in order, and how many may fail to improve.
 ITERATION_BUDGETS = [1, 2, 4, 8, 16, 32, 64, 128]
 PATIENCE = 2
-MLP_VOCAB = 2000
+# Columns of the perceptron, whose every column has a weight for each hidden unit.
+MLP_FEATURES = 1 << 12
 
 
 def weak_comments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean comments with ``split``, ``gold`` (NULL on train), ``votes``, ``weak_label``
-    (-1 on ties), majority ``probs`` and label-model ``lm_probs``."""
+    (-1 on ties) and majority ``probs``; computed once, so that everything fitted and
+    scored on them reads the result."""
     m = majority_labels(spark, data_dir).withColumn("split", split_by_hash(F.col("comment_id")))
-    m = m.withColumn("gold", F.when(F.col("split") == "train", F.lit(None)).otherwise(F.col("label")).cast("int"))
-    lm = fit_on_votes(m.select("votes"), SPAM_RULE_NAMES)
-    return m.withColumn("lm_probs", lm.proba(F.col("votes")))
+    return checkpointed(m.withColumn("gold", F.when(F.col("split") == "train", F.lit(None)).otherwise(F.col("label")).cast("int")))
 
 
 def _metrics_row(spark: SparkSession, name: str, n_train: int, pred: DataFrame) -> DataFrame:
@@ -58,7 +59,7 @@ def logreg_hard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Logistic regression on unigram counts and majority-vote labels of training
     comments (ties left out), scored on test gold."""
     train, test = _train_test(weak_comments(spark, data_dir))
-    _, tr, (te,) = models.featurize(train, [test])
+    tr, (te,) = models.featurize(train, [test])
     tr = checkpointed(tr)
     n = tr.count()
     model = models.logistic_regression(n_weight=n).fit(tr)
@@ -66,7 +67,10 @@ def logreg_hard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _soft_train(weak: DataFrame) -> DataFrame:
-    voted = weak.where((F.col("split") == "train") & (F.array_max("votes") >= 0))
+    """Training comments with any vote, labelled by a label model of the training votes."""
+    train = weak.where(F.col("split") == "train")
+    lm = fit_on_votes(train.select("votes"), SPAM_RULE_NAMES)
+    voted = train.where(F.array_max("votes") >= 0).withColumn("lm_probs", lm.proba(F.col("votes")))
     return models.soft_label_rows(voted, "lm_probs")
 
 
@@ -77,7 +81,7 @@ def spam_weak_classifier_job(spark: SparkSession, data_dir: str, out_dir: str |
     weak = weak_comments(spark, data_dir)
     train = _soft_train(weak)
     test = weak.where((F.col("split") == "test") & F.col("gold").isNotNull())
-    _, tr, (te,) = models.featurize(train, [test])
+    tr, (te,) = models.featurize(train, [test])
     tr = checkpointed(tr)
     n_weight = tr.agg(F.sum("weight")).first()[0] or 0.0
     model = models.logistic_regression(n_weight=n_weight, weight="weight").fit(tr)
@@ -97,8 +101,8 @@ def logreg_soft(spark: SparkSession, data_dir: str) -> DataFrame:
     train = _soft_train(weak)
     valid = weak.where((F.col("split") == "valid") & F.col("gold").isNotNull())
     test = weak.where((F.col("split") == "test") & F.col("gold").isNotNull())
-    _, tr, (va, te) = models.featurize(train, [valid, test])
-    tr = checkpointed(tr)
+    tr, (va, te) = models.featurize(train, [valid, test])
+    tr, va, te = checkpointed(tr), checkpointed(va.select("gold", "features")), checkpointed(te.select("gold", "features"))
     n_weight = tr.agg(F.sum("weight")).first()[0] or 0.0
     rows, best, best_acc, since = [], None, -1.0, 0
     for budget in ITERATION_BUDGETS:
@@ -117,14 +121,13 @@ def logreg_soft(spark: SparkSession, data_dir: str) -> DataFrame:
         "max_iter int, valid_accuracy double, test_accuracy double, chosen boolean")
 
 
-def mlp_classifier(spark: SparkSession, data_dir: str, hidden: int = 16, vocab_size: int = MLP_VOCAB) -> DataFrame:
+def mlp_classifier(spark: SparkSession, data_dir: str, hidden: int = 16, width: int = MLP_FEATURES) -> DataFrame:
     """A one-hidden-layer perceptron on bag-of-words features of training comments with
     majority-vote labels (no slice information), scored on test gold."""
     train, test = _train_test(weak_comments(spark, data_dir))
-    cv, tr, (te,) = models.featurize(train, [test], vocab_size=vocab_size)
+    tr, (te,) = models.featurize(train, [test], width=width)
     tr = checkpointed(tr)
-    n_features = len(cv.stages[-1].vocabulary)
-    model = models.perceptron(max(n_features, 1), hidden).fit(tr)
+    model = models.perceptron(width, hidden).fit(tr)
     return _metrics_row(spark, "mlp", tr.count(), model.transform(te))
 
 
@@ -143,7 +146,7 @@ def slice_aware_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     train = df.where((F.col("split") == "train") & (F.col("weak_label") >= 0)).withColumn(
         "label", F.col("weak_label").cast("double"))
     scored_rows = df.where(F.col("gold").isNotNull())
-    _, tr, (ev,) = models.featurize(train, [scored_rows])
+    tr, (ev,) = models.featurize(train, [scored_rows])
     tr = checkpointed(models.with_slice_experts(tr, SLICE_NAMES))
     ev = models.with_slice_experts(ev, SLICE_NAMES)
     model = models.logistic_regression(n_weight=tr.count()).fit(tr)
@@ -156,22 +159,18 @@ def spam_slice_classifier_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return slice_aware_classifier(spark, data_dir).where(F.col("split") == "test").drop("split")
 
 
-def mail_svm_job(spark: SparkSession, data_dir: str, vocab_size: int = models.VOCAB_SIZE) -> DataFrame:
-    """Linear SVM on term counts of training mail lines over the frequent training terms
-    (total count above five; the ``vocab_size`` most frequent if more); test accuracy."""
-    terms = line_terms(spark, data_dir)
-    freq = (terms.where(~F.col("is_test")).groupBy("term").agg(F.sum("tf").alias("n")).where(F.col("n") > 5)
-            .orderBy(F.col("n").desc(), F.col("term")).limit(vocab_size))
-    vocab = [r.term for r in freq.collect()]
-    rows = mail_segment_rows(spark, data_dir).join(mail_lines(spark, data_dir).select("line_id", "is_test"), "line_id")
-    toks = rows.select("line_id", "is_test", F.col("class").cast("double").alias("label"),
-                       F.filter(F.split(F.col("tokens"), " "), lambda t: t != "").alias("_tokens"))
-    cv = CountVectorizerModel.from_vocabulary(vocab or ["_"], inputCol="_tokens", outputCol="features")
-    feats = cv.transform(toks)
-    tr = checkpointed(feats.where(~F.col("is_test")))
-    te = feats.where(F.col("is_test"))
-    model = models.linear_svm().fit(tr)
-    pred = model.transform(te)
+def mail_svm_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Linear SVM on the term counts of training mail lines over all terms that occur more
+    than five times in them; test accuracy."""
+    terms = checkpointed(line_terms(spark, data_dir))
+    frequent = checkpointed(frequent_vocab(terms.where(~F.col("is_test")), []))
+    kept = terms.join(frequent, "term", "left_semi").groupBy(F.col("doc").alias("line_id")).agg(
+        F.flatten(F.collect_list(F.expr("array_repeat(term, int(tf))"))).alias("_tokens"))
+    lines = mail_lines(spark, data_dir).select("line_id", "is_test", F.col("class").cast("double").alias("label"))
+    rows = lines.join(kept, "line_id", "left").withColumn("_tokens", F.coalesce("_tokens", F.array().cast("array<string>")))
+    feats = checkpointed(HashingTF(inputCol="_tokens", outputCol="features", numFeatures=models.FEATURES).transform(rows))
+    train = feats.where(~F.col("is_test"))
+    pred = models.linear_svm().fit(train).transform(feats.where(F.col("is_test")))
     a = pred.agg(F.count(F.lit(1)).alias("n_test"), models.accuracy_of(pred, "label").alias("accuracy"))
-    return a.select(F.lit(tr.count()).cast("bigint").alias("n_train"), F.col("n_test").cast("bigint"),
-                    F.lit(len(vocab)).cast("bigint").alias("n_terms"), "accuracy")
+    return a.select(F.lit(train.count()).cast("bigint").alias("n_train"), F.col("n_test").cast("bigint"),
+                    F.lit(frequent.count()).cast("bigint").alias("n_terms"), "accuracy")

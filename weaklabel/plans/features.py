@@ -12,8 +12,7 @@ from weaklabel.operators import features
 from weaklabel.operators.sampling import assign_splits, sample_n as sample_rows
 from weaklabel.plans.comments import clean_comments, raw_comments
 from weaklabel.session import run_folder
-
-CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+from weaklabel.sources.files import read_comments_csv, write_csv
 
 
 def load_splits(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,10 +84,8 @@ def comment_csv_cleaning_job(spark: SparkSession, data_dir: str, out_dir: str |
     back and check that it holds exactly the rows written; return the rows read."""
     out = os.path.join(out_dir or run_folder(spark, "comment_csv_cleaning"), "comments_csv")
     cleaned = cleaned_comment_rows(spark, data_dir)
-    schema = cleaned.schema
-    opts = dict(header=True, quote='"', escape='"', timestampFormat=CSV_TIMESTAMP_FORMAT)
-    cleaned.write.mode("errorifexists").options(quoteAll=True, **opts).csv(out)
-    back = spark.read.schema(schema).options(multiLine=True, mode="FAILFAST", **opts).csv(out)
+    write_csv(cleaned, out)
+    back = read_comments_csv(spark, out, cleaned.schema)
     if _row_checksum(back) != _row_checksum(cleaned):
         raise RuntimeError(f"CSV read back from {out} differs from the rows written")
     return back

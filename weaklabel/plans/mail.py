@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from weaklabel.functions.hashing import TWO_32, md5_int
 from weaklabel.operators.naive_bayes import fit_bernoulli_nb, frequent_vocab, predict_bernoulli_nb
 from weaklabel.operators.segment import clean_word_list, filtered_tokens, joined_tokens, segment_text as seg_text
-from weaklabel.session import run_folder
+from weaklabel.session import checkpointed, run_folder
 from weaklabel.sources.tables import read_table
 
 HAM_FILE, SPAM_FILE = "ham_mail.utf8", "spam_mail.utf8"
@@ -104,7 +104,7 @@ def top_k_per_group(counts: DataFrame, group: str, k: int, salt_buckets: int = 6
 def mail_naive_bayes_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test accuracy of Bernoulli naive Bayes fitted on the training lines."""
     lines = mail_lines(spark, data_dir)
-    terms = line_terms(spark, data_dir).withColumn("_g", F.lit(0))
+    terms = checkpointed(line_terms(spark, data_dir)).withColumn("_g", F.lit(0))
     train_terms = terms.where(~F.col("is_test"))
     train_docs = lines.where(~F.col("is_test")).select(F.lit(0).alias("_g"), F.col("line_id").alias("doc"),
                                                         F.col("class").alias("cls"))
@@ -132,7 +132,7 @@ def mail_learning_curve_job(spark: SparkSession, data_dir: str, sizes: list[int]
     scored together.
     """
     lines = mail_lines(spark, data_dir)
-    terms = line_terms(spark, data_dir)
+    terms = checkpointed(line_terms(spark, data_dir))
     top = max(sizes)
     train = lines.where(~F.col("is_test")).select("line_id", "class")
     key = md5_int(F.concat(F.lit("curve:"), F.col("line_id").cast("string")))

@@ -15,14 +15,16 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from weaklabel.sources.tables import SCHEMAS
 
 COMMENT_CSV_SCHEMA = ", ".join(f"{c} {t}" for c, t in SCHEMAS["comments"])
 CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
-CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "timestampFormat": CSV_TIMESTAMP_FORMAT}
+# Padding is kept, and null is written as \\N to differ from an empty string.
+CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "timestampFormat": CSV_TIMESTAMP_FORMAT, "nullValue": "\\N", "emptyValue": "",
+               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
 def read_comments_csv(spark: SparkSession, paths: str | Sequence[str], schema: str = COMMENT_CSV_SCHEMA) -> DataFrame:
@@ -40,21 +42,20 @@ def read_labeled_lines(spark: SparkSession, files: Mapping[str, int]) -> DataFra
     """``doc_key, source_file, text, label`` from text files with one document per
     line; ``files`` maps each path to the class of all its lines.
 
-    Line numbers are not kept by a split-parallel text read, so a document's key is
-    its file name and the position id of the line in the read (split index and
-    place in the split), which is unique, needs no shuffle, and is stable across
-    reruns with the same split size; equal lines stay distinct documents.
+    A document's key is its file name, a hash of its text and its number among equal
+    lines of the file, so it does not depend on how the file is split between tasks.
     """
     parts = []
     for path, label in files.items():
         lines = spark.read.text(path).select(
             F.lit(path.rstrip("/").rsplit("/", 1)[-1]).alias("source_file"), F.col("value").alias("text"),
-            F.lit(label).cast("int").alias("label"), F.monotonically_increasing_id().alias("_pos"))
+            F.lit(label).cast("int").alias("label"))
         parts.append(lines)
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out.select(F.concat_ws(":", "source_file", F.col("_pos").cast("string")).alias("doc_key"),
+    equal = Window.partitionBy("source_file", "text").orderBy("label")
+    return out.select(F.concat_ws(":", "source_file", F.md5("text"), F.row_number().over(equal).cast("string")).alias("doc_key"),
                       "source_file", "text", "label")
 
 

@@ -43,18 +43,27 @@ def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
 
-_RELATIONS: dict[tuple[int, str], DataFrame] = {}
+_RELATIONS: dict[tuple[int, str], tuple[tuple, DataFrame]] = {}
+
+
+def _state(spark: SparkSession, path: str) -> tuple:
+    """Size, number of files and time of the last change of a table's folder or file."""
+    where = spark._jvm.org.apache.hadoop.fs.Path(path)
+    system = where.getFileSystem(spark._jsc.hadoopConfiguration())
+    content = system.getContentSummary(where)
+    return content.getLength(), content.getFileCount(), system.getFileStatus(where).getModificationTime()
 
 
 def _relation(spark: SparkSession, path: str) -> DataFrame:
-    """One relation per session and path.  Every read of a table then shares one
-    file index, so identical sub-plans over it (such as the de-duplication that
-    several annotation branches join back to) are recognised as equal and their
-    shuffle is computed once and reused."""
-    key = (id(spark), path)
-    if key not in _RELATIONS:
-        _RELATIONS[key] = spark.read.parquet(path)
-    return _RELATIONS[key]
+    """One relation per session, path and state of the files.  Every read of a table within
+    a query then shares one file index, so identical sub-plans over it (such as the
+    de-duplication that several annotation branches join back to) are recognised as
+    equal and their shuffle is computed once and reused.  A table whose files have
+    changed is listed anew."""
+    key, state = (id(spark), path), _state(spark, path)
+    if _RELATIONS.get(key, (None,))[0] != state:
+        _RELATIONS[key] = state, spark.read.parquet(path)
+    return _RELATIONS[key][1]
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
