@@ -8,7 +8,7 @@ no term is dropped, however large the vocabulary, and none passes through the dr
 from __future__ import annotations
 
 from pyspark.ml.classification import LinearSVC, LogisticRegression, MultilayerPerceptronClassifier
-from pyspark.ml.feature import HashingTF, Interaction, RegexTokenizer, VectorAssembler
+from pyspark.ml.feature import HashingTF, RegexTokenizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -61,21 +61,16 @@ def perceptron(n_features: int, hidden: int = 16, max_iter: int = 100, seed: int
                                           maxIter=max_iter, seed=seed)
 
 
-def with_slice_experts(df: DataFrame, slices: list[str], features: str = "features",
-                       out: str = "features") -> DataFrame:
-    """Extends the features with, per slice, its indicator and a copy of the features
-    active only inside the slice: a linear expert per slice on top of the base model."""
-    cur = df
-    parts = [features]
-    for s in slices:
-        cur = cur.withColumn(f"_in_{s}", F.col(s).cast("double"))
-        inter = Interaction(inputCols=[f"_in_{s}", features], outputCol=f"_x_{s}")
-        cur = inter.transform(cur)
-        parts += [f"_in_{s}", f"_x_{s}"]
-    tmp = "_all_features"
-    assembled = VectorAssembler(inputCols=parts, outputCol=tmp).transform(cur)
-    drop = [c for s in slices for c in (f"_in_{s}", f"_x_{s}")]
-    return assembled.drop(*drop).drop(features).withColumnRenamed(tmp, out)
+def with_slice_experts(df: DataFrame, slices: list[str], width: int = 2 * FEATURES) -> DataFrame:
+    """``features`` with, per slice, an indicator and a copy of the terms that count only
+    inside the slice: a linear expert per slice on top of the base model.  They are hashed
+    like the terms, under names that hold the slice's."""
+    def inside(name: str) -> Column:
+        own = F.transform(F.concat(F.array(F.lit("")), "_tokens"), lambda t: F.concat(F.lit(f"{name}:"), t))
+        return F.when(F.col(name).cast("int") == 1, own).otherwise(F.array().cast("array<string>"))
+
+    terms = df.withColumn("_all_terms", F.concat("_tokens", *map(inside, slices))).drop("features")
+    return HashingTF(inputCol="_all_terms", outputCol="features", numFeatures=width).transform(terms).drop("_all_terms")
 
 
 def accuracy_of(pred: DataFrame, gold: str = "label", p: str = "prediction") -> Column:
