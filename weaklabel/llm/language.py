@@ -77,7 +77,7 @@ def train(labelled: DataFrame, text: str = "text", language: str = "lang", item:
     drawn = known.where(F.pmod(F.xxhash64(item), F.lit(1_000_000)) < share[F.col(language)] * 1_000_000).select(text, language)
 
     def features(batches):
-        for batch in batches:
+        for batch in (b.slice(i, 200) for b in batches for i in range(0, len(b), 200)):
             yield pa.RecordBatch.from_arrays(
                 [batch.column(1), pa.array(list(_frequencies(batch.column(0))), pa.list_(pa.float32()))], ["lang", "x"])
 

@@ -20,7 +20,6 @@ from bisect import bisect_left
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -38,6 +37,8 @@ PREFIX = LENGTH - REACH + 1
 # Suffixes sorted into one run, and sampled suffixes per partition to divide them evenly.
 RUN_ROWS = 100_000
 SAMPLES = 32
+# Windows of a group that are hashed and compared at once.
+WINDOWS = 500_000
 
 _HASH, _CHECK = Hasher(), Hasher(1)
 
@@ -213,8 +214,10 @@ def _settle(group: list[tuple], shared: list[int], open_end: bool) -> Iterator[t
                 left = max(left, b + 1)
         if left <= far:
             lowest, highest = min(lowest, left), max(highest, far)
-    if lowest <= highest:
-        yield from _counted(group, covers, lowest, highest, open_end)
+    # Equal windows have their anchor at the same distance, so distances can be taken in turn.
+    step = max(1, WINDOWS // len(group))
+    for d in range(lowest, highest + 1, step):
+        yield from _counted(group, covers, d, min(d + step - 1, highest), open_end)
 
 
 def _counted(group: list[tuple], covers: list[list], lowest: int, highest: int, open_end: bool):
@@ -351,20 +354,21 @@ def _text(packed: bytes | None) -> bytes:
 
 
 def without_repeats(documents: DataFrame, text: str = "text", item: str = "doc_id",
-                    names: tuple[str, ...] = ("n_bytes", "n_removed", "n_spans", "kept")) -> DataFrame:
+                    names: tuple[str, ...] = ("n_bytes", "n_removed", "n_spans", "kept"), as_text: bool = False) -> DataFrame:
     """``documents`` with its texts' size in bytes, the bytes removed, the number of removed
     stretches, and the remaining bytes.
 
     Every byte goes that lies in a string of LENGTH bytes which also starts anywhere else,
     in the same text or another.  A null text is empty.  Repeated rows are copies of each
-    other, so all of them lose the text.  The text column itself is left out.
+    other, so all of them lose the text.  The text column itself is left out.  ``as_text``
+    gives the remaining bytes as a string, without characters that a cut has split.
     """
     own = {c: f"own_{i}" for i, c in enumerate(documents.columns) if c != text}
     keyed = documents.withColumnsRenamed(own | {text: "text"}).withColumn("key", F.xxhash64(own[item], "text")).withColumn(
         "text", F.encode(F.coalesce("text", F.lit("")), "UTF-8"))
     windows = written(repeated_windows(keyed.select("key", "text")), "repeated-windows")
     joined = _packed(keyed).join(windows, "key", "left").select(*own.values(), "text", "windows")
-    fields = [T.StructField(names[0], T.LongType()), T.StructField(names[1], T.LongType()), T.StructField(names[2], T.LongType()), T.StructField(names[3], T.BinaryType())]
+    fields = [T.StructField(names[0], T.LongType()), T.StructField(names[1], T.LongType()), T.StructField(names[2], T.LongType()), T.StructField(names[3], T.StringType() if as_text else T.BinaryType())]
 
     def cut(batches):
         for batch in batches:
@@ -377,8 +381,8 @@ def without_repeats(documents: DataFrame, text: str = "text", item: str = "doc_i
                         spans += 1
                     end = max(end, last)
                 rest = b"".join([*kept, data[end:]])
-                rows.append((len(data), len(data) - len(rest), spans, rest))
-            new = [pa.array([r[i] for r in rows], t) for i, t in enumerate((pa.int64(), pa.int64(), pa.int64(), pa.binary()))]
+                rows.append((len(data), len(data) - len(rest), spans, rest.decode("utf-8", "ignore") if as_text else rest))
+            new = [pa.array([r[i] for r in rows], t) for i, t in enumerate((pa.int64(), pa.int64(), pa.int64(), pa.string() if as_text else pa.binary()))]
             yield pa.RecordBatch.from_arrays([*batch.columns[: len(own)], *new], [*batch.schema.names[: len(own)], *names])
 
     schema = T.StructType([f for f in joined.schema.fields if f.name in own.values()] + fields)
@@ -395,11 +399,7 @@ def with_repeats_cut(documents: DataFrame, text: str = "text", item: str = "doc_
     """``documents`` with the repeated strings cut from their texts.  Characters that a cut
     splits go as a whole; null texts stay null."""
 
-    @F.pandas_udf("string")
-    def characters(kept: pd.Series) -> pd.Series:
-        return kept.map(lambda b: b.decode("utf-8", "ignore"))
-
     missing = unused(documents, "missing")
     names = tuple(unused(documents, n) for n in ("n_bytes", "n_removed", "n_spans", "kept"))
-    cut = without_repeats(documents.withColumn(missing, F.col(text).isNull()), text, item, names)
-    return cut.withColumn(text, F.when(~F.col(missing), characters(names[3]))).select(*documents.columns)
+    cut = without_repeats(documents.withColumn(missing, F.col(text).isNull()), text, item, names, as_text=True)
+    return cut.withColumn(text, F.when(~F.col(missing), F.col(names[3]))).select(*documents.columns)

@@ -46,7 +46,7 @@ def _fingerprints(column: pa.Array, shingle_words: int) -> np.ndarray:
             bits = np.unpackbits(np.concatenate(codes).view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
             full = np.flatnonzero(counts)
             firsts = np.concatenate([[0], np.cumsum(counts[full])[:-1]])
-            ones = np.add.reduceat(bits, firsts, axis=0, dtype=np.int64)
+            ones = np.add.reduceat(bits, firsts, axis=0, dtype=np.int32)
             major = np.packbits(2 * ones > counts[full, None], axis=1, bitorder="little")
             out[i + full] = np.ascontiguousarray(major).view(np.uint64).ravel()
     return out
