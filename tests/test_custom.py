@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from weaklabel.operators.augment import apply_policy, apply_one_plan
 from weaklabel.operators.labeling import LabelingRule, apply_rules, keyword_rule, python_rule, \
-    register_preprocessor
+    python_votes_rule, register_preprocessor
 from weaklabel.operators.slicing import apply_slices
 
 # Made-up comments for the test.
@@ -45,3 +45,23 @@ def test_custom_transformation(spark):
     out = apply_policy(df, "id", "text", plan, {"shout": shout}).collect()
     copies = {r.id: r.text for r in out if r.copy_idx == 1}
     assert copies == {1: "CHECK MY CHANNEL", 2: "NICE SONG", 5: "SO MANY WORDS IN THIS ONE"}
+
+
+def test_python_rule_with_several_votes_columns_and_side_data(spark):
+    df = _df(spark).withColumn("author", F.when(F.col("id") > 2, "ann").otherwise("bob"))
+
+    def known(text, author, spammers):
+        return None if text is None else 1 if author in spammers else 0 if text else -1
+
+    rule = python_votes_rule("known", known, columns=("_text", "author"), spammers={"bob"})
+    out = apply_rules(df, [rule], ["id"])
+    assert out.columns == ["id", "text", "author", "votes"]
+    assert {r.id: r.votes[0] for r in out.collect()} == {1: 1, 2: 1, 3: -1, 4: -1, 5: 0}
+
+
+def test_preprocessor_after_another_reads_its_columns(spark):
+    register_preprocessor("twice", lambda df, keys, res: df.withColumn("_twice", F.col("_n_words") * 2), after=("n_words",))
+    rule = LabelingRule("many", lambda: F.col("_twice") > 5, 1, ("twice",))
+    out = apply_rules(_df(spark), [rule], ["id"])
+    assert out.columns == ["id", "text", "votes"]
+    assert {r.id: r.votes[0] for r in out.collect()} == {1: 1, 2: -1, 3: -1, 4: -1, 5: 1}

@@ -26,7 +26,7 @@ def test_stream_votes_match_batch_votes_across_batches_and_restart(spark, data_r
     got = {r.comment_id: (r.label, tuple(r.votes)) for r in first.collect()}
     again = stream.stream_comment_votes(spark, src, d, root, max_files_per_trigger=1)
     assert {r.comment_id: (r.label, tuple(r.votes)) for r in again.collect()} == got
-    assert spark.read.parquet(os.path.join(root, "votes_log")).select("batch_id").distinct().count() == 3
+    assert max(stream.table_versions(spark, os.path.join(root, "votes"))) == 2
     batch = {r.comment_id: (r.label, tuple(r.votes)) for r in spam.spam_vote_matrix(spark, d).collect()}
     ids = {r.comment_id for r in read_table(spark, d, "comments").select("comment_id").collect()}
     assert set(got) == ids
@@ -42,3 +42,26 @@ def test_stream_video_shares_match_batch(spark, data_root, tmp_path):
     want = v.groupBy("video").agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("n_spam") > F.col("n_ham")).alias("s"),
                                   F.count_if(F.col("n_ham") > F.col("n_spam")).alias("h")).collect()
     assert got == {r.video: (r.n, r.s, r.h, r.s / r.n) for r in want}
+
+
+def test_merged_table_survives_replays_and_broken_writes(spark, tmp_path):
+    table, own = str(tmp_path / "votes"), []
+
+    def merge(batch_id, rows, runs):
+        batch = spark.createDataFrame(rows, stream.VOTE_SCHEMA)
+        stream.merge_batch(batch, batch, batch_id, table, "comment_id", runs)
+
+    def current():
+        versions = stream.table_versions(spark, table)
+        return sorted(((r.comment_id, r.label) for r in spark.read.parquet(versions[max(versions)]).collect()), key=str)
+
+    merge(0, [(1, 0, [1]), (2, 0, [1]), (None, 0, [1])], own)
+    merge(1, [(2, 1, [0]), (3, 1, [0]), (None, 1, [0])], own)
+    want = [(1, 0), (2, 1), (3, 1), (None, 1)]
+    assert current() == want
+    merge(1, [(2, 1, [0]), (3, 1, [0]), (None, 1, [0])], [])  # merged, but stopped before the stream noted it
+    assert current() == want
+    os.makedirs(os.path.join(table, "000000000002-broken"))  # a write that was cut short
+    merge(2, [(4, 0, [1])], own)
+    assert current() == [(1, 0), (2, 1), (3, 1), (4, 0), (None, 1)]
+    assert list(stream.table_versions(spark, table)) == [1, 2]  # the run removed its oldest version

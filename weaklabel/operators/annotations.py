@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from weaklabel.operators.joins import bounded_broadcast
 
 ENTITY = "struct<category:int,bbox:array<int>>"
 RELATIONSHIPS_SCHEMA = f"array<struct<predicate:int,subject:{ENTITY},object:{ENTITY}>>"
@@ -73,9 +72,9 @@ def decode_ids(rels: DataFrame, names: DataFrame) -> DataFrame:
     """Adds ``subject_category, object_category, predicate`` names by position.
 
     The name lists are fixed-size side tables, broadcast after a size check."""
-    subj = bounded_broadcast(name_lookup(names, "object", "subject_id", "subject_category"))
-    obj = bounded_broadcast(name_lookup(names, "object", "object_id", "object_category"))
-    pred = bounded_broadcast(name_lookup(names, "predicate", "predicate_id", "predicate"))
+    subj = name_lookup(names, "object", "subject_id", "subject_category")
+    obj = name_lookup(names, "object", "object_id", "object_category")
+    pred = name_lookup(names, "predicate", "predicate_id", "predicate")
     return rels.join(subj, "subject_id", "left").join(obj, "object_id", "left").join(pred, "predicate_id", "left")
 
 

@@ -27,7 +27,6 @@ from pyspark.sql import functions as F
 
 from weaklabel.functions.hashing import h, uniform
 from weaklabel.functions.text import TAG_TOKEN_RE, WORD_RE
-from weaklabel.operators.joins import bounded_broadcast
 from weaklabel.operators.lexicon import mention_spans, token_spans
 from weaklabel.operators.thesaurus import primary_synonyms, synonym_sets
 from weaklabel.session import checkpointed
@@ -59,7 +58,7 @@ def tagged_tokens(df: DataFrame, keys: list[str], text: str, lexicon: DataFrame)
     """``keys..., idx, start, end, token, pos``: word and punctuation tokens with lexicon tags."""
     spans = token_spans(df.select(*keys, text), keys, text, TAG_TOKEN_RE)
     tags = lexicon.where(F.col("pos").isNotNull()).select(F.col("word").alias("_w"), "pos")
-    return spans.withColumn("_w", F.lower("token")).join(bounded_broadcast(tags), "_w", "left").drop("_w")
+    return spans.withColumn("_w", F.lower("token")).join(tags, "_w", "left").drop("_w")
 
 
 def _with_new(df: DataFrame, keys: list[str], changed: DataFrame) -> DataFrame:
@@ -76,7 +75,7 @@ def tf_replace_pos(df: DataFrame, keys: list[str], text: str, res: AugmentResour
                                               _draw(name, keys, salt, F.col("idx"))).alias("c"))
     syn = primary_synonyms(res.thesaurus).where(F.col("pos") == pos).select(
         F.col("word").alias("_w"), "synonym")
-    hit = chosen.withColumn("_w", F.lower("c.token")).join(bounded_broadcast(syn), "_w")
+    hit = chosen.withColumn("_w", F.lower("c.token")).join(syn, "_w")
     changed = hit.join(df.select(*keys, text), keys).select(
         *keys, splice(F.col(text), F.col("c.start"), F.col("c.end"), F.col("synonym")).alias("new_text"))
     return _with_new(df, keys, changed)
@@ -108,7 +107,7 @@ def tf_change_person(df: DataFrame, keys: list[str], text: str, res: AugmentReso
     listed = names.withColumn("_pos", (F.row_number().over(Window.orderBy("name_idx")) - 1).cast("bigint"))
     n = names.count()
     pick = F.pmod(_draw("change_person_to", keys, salt), F.lit(max(n, 1)))
-    hit = chosen.withColumn("_pos", pick).join(bounded_broadcast(listed.select("_pos", F.col("name").alias("_to"))),
+    hit = chosen.withColumn("_pos", pick).join(listed.select("_pos", F.col("name").alias("_to")),
                                                "_pos")
     changed = hit.join(df.select(*keys, text), keys).select(
         *keys, F.replace(F.col(text), F.col("_m"), F.col("_to")).alias("new_text"))
@@ -124,7 +123,7 @@ def tf_replace_word(df: DataFrame, keys: list[str], text: str, res: AugmentResou
     chosen = w.withColumn("_i", i).withColumn("_w", F.col("_words")[F.col("_i")])
     syn = synonym_sets(res.thesaurus).where(F.size("synonyms") > 0).select(
         F.col("word").alias("_w"), F.col("synonyms")[0].alias("_s"))
-    hit = chosen.join(bounded_broadcast(syn), "_w")
+    hit = chosen.join(syn, "_w")
     new = F.array_join(F.transform("_words", lambda x, j: F.when(j == F.col("_i"), F.col("_s")).otherwise(x)), " ")
     return _with_new(df, keys, hit.select(*keys, new.alias("new_text")))
 

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from weaklabel.functions.hashing import md5_int
 from weaklabel.functions.text import feature_tokens
-from weaklabel.operators.joins import bounded_broadcast
 
 # Hashed token ids: 1 + hash mod this many buckets; 0 is the padding id.
 TOKEN_ID_BUCKETS = 30000
@@ -70,7 +69,7 @@ def vectorize(rows: DataFrame, counts: DataFrame, vocab: DataFrame, key: str) ->
     """``key, indices, counts``: per row of ``rows``, the ascending vocabulary indices
     of its terms (from ``counts``: ``key, term, tf``) and their counts, aligned.
     Terms outside ``vocab`` (``term, idx``) drop out; rows without any keep empty arrays."""
-    hits = counts.join(bounded_broadcast(vocab), "term")
+    hits = counts.join(vocab, "term")
     per = hits.groupBy(key).agg(F.array_sort(F.collect_list(F.struct("idx", "tf"))).alias("_e"))
     return rows.select(key).join(per, key, "left").select(
         key,

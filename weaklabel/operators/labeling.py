@@ -149,6 +149,8 @@ REVIEW_RULES: list[LabelingRule] = [
 REVIEW_RULE_NAMES = [r.name for r in REVIEW_RULES]
 
 PREPROCESSOR_ORDER = ["lower", "n_words", "sentiment", "person"]
+# Preprocessors that read helper columns of others.
+PREREQUISITES: dict[str, tuple[str, ...]] = {"person": ("n_words",)}
 
 # A preprocessor adds helper columns: (df, keys, resources) -> df, reading ``_text``.
 Preprocessor = Callable[[DataFrame, list[str], Resources], DataFrame]
@@ -164,8 +166,11 @@ PREPROCESSORS: dict[str, Preprocessor] = {
 
 def register_preprocessor(name: str, fn: Preprocessor, after: Sequence[str] = ()) -> None:
     """Make ``name`` available to rules' ``needs``; it runs once per application, after
-    the built-in preprocessors (and after ``after``), however many rules need it."""
-    PREPROCESSORS[name] = fn
+    the built-in preprocessors and those in ``after``, whose helper columns it may read,
+    however many rules need it."""
+    if missing := [a for a in after if a not in PREPROCESSORS]:
+        raise ValueError(f"preprocessor {name} comes after unknown {missing}")
+    PREPROCESSORS[name], PREREQUISITES[name] = fn, tuple(after)
     if name not in PREPROCESSOR_ORDER:
         PREPROCESSOR_ORDER.append(name)
 
@@ -189,6 +194,20 @@ def python_rule(name: str, fn: Callable[[str], bool], vote: int, column: str = "
     return LabelingRule(name, lambda: holds(F.col(column)), vote)
 
 
+def python_votes_rule(name: str, fn: Callable[..., int | None], votes: Sequence[int] = (SPAM, HAM),
+                      columns: Sequence[str] = ("_text",), needs: tuple[str, ...] = (), **side_data) -> LabelingRule:
+    """A rule from a plain Python function that casts one of several ``votes``.
+
+    It gets the values of ``columns`` in order and ``side_data`` (small lookups, sent to
+    every task) by name; None or any other result abstains.  Runs in Arrow batches."""
+
+    @pandas_udf("int")
+    def voted(*values: pd.Series) -> pd.Series:
+        return pd.Series([fn(*row, **side_data) for row in zip(*values)], dtype="Int32")
+
+    return LabelingRule(name, None, votes[0], needs, tuple((lambda v=v: voted(*[F.col(c) for c in columns]) == v, v) for v in votes))
+
+
 def check_rules(rules: Sequence[LabelingRule], cardinality: int = 2) -> None:
     names = [r.name for r in rules]
     if len(set(names)) != len(names):
@@ -201,8 +220,8 @@ def check_rules(rules: Sequence[LabelingRule], cardinality: int = 2) -> None:
 
 def annotate(df: DataFrame, needs: set[str], keys: list[str], text: str, res: Resources) -> DataFrame:
     """Add the helper columns of the named preprocessors (and their prerequisites)."""
-    if "person" in needs:
-        needs = needs | {"n_words"}
+    while more := {p for n in needs for p in PREREQUISITES.get(n, ())} - needs:
+        needs = needs | more
     out = df.withColumn("_text", F.col(text))
     for p in PREPROCESSOR_ORDER:
         if p in needs:
@@ -220,5 +239,4 @@ def apply_rules(df: DataFrame, rules: Sequence[LabelingRule], keys: list[str], t
     out = out.withColumn("votes", F.array(*[r.column() for r in rules]))
     if keep_helpers:
         return out
-    helpers = {"_text", "_t", "_n_words", "polarity", "subjectivity", "has_person"} - set(df.columns)
-    return out.drop(*[c for c in helpers if c in out.columns])
+    return out.select(*[c for c in df.columns if c != "votes"], "votes")

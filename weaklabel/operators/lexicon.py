@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from weaklabel.functions.text import ALNUM_RUN_RE, LEXICON_TOKEN_RE, regex_tokens
-from weaklabel.operators.joins import bounded_broadcast
 
 NAME_BOUNDARY = r"[\p{L}\p{N}]"
 # Sentiment means are rounded to this many decimals, so that scores do not depend
@@ -31,7 +30,7 @@ def sentiment_of(df: DataFrame, keys: list[str], text: str, lexicon: DataFrame)
     toks = df.where(F.col(text).isNotNull()).select(
         *keys, F.explode(regex_tokens(F.lower(F.col(text)), LEXICON_TOKEN_RE)).alias("_tok")
     )
-    hits = toks.join(bounded_broadcast(lex), "_tok")
+    hits = toks.join(lex, "_tok")
     return hits.groupBy(*keys).agg(
         F.round(F.avg("polarity"), SCORE_DIGITS).alias("polarity"),
         F.round(F.avg("subjectivity"), SCORE_DIGITS).alias("subjectivity"),
@@ -62,7 +61,7 @@ def name_candidates(df: DataFrame, keys: list[str], text: str, names: DataFrame)
     runs = df.where(F.col(text).isNotNull()).select(
         *keys, F.explode(F.array_distinct(regex_tokens(F.col(text), ALNUM_RUN_RE))).alias("_run")
     )
-    return runs.join(bounded_broadcast(_name_keys(names)), "_run").select(*keys, "name")
+    return runs.join(_name_keys(names), "_run").select(*keys, "name")
 
 
 def mention_pattern(name: F.Column) -> F.Column:

@@ -5,18 +5,20 @@ position the longest dictionary word that starts there, else one character.
 Other maximal runs of non-whitespace characters stay whole.
 
 Plan: the lines are hash-partitioned by their key once; every later step
-(explode of bounded substrings, broadcast join to the dictionary, longest match
-per offset, the left-to-right walk and re-assembly) groups by a superset of
-that key and so runs without another shuffle.
+(explode of substrings no longer than the longest word, join to the small
+dictionary, longest match per offset, the left-to-right walk and re-assembly)
+groups by a superset of that key and so runs without another shuffle.  The work
+is linear in the length of a run.
 """
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from weaklabel.functions.text import WS_CLASS
-from weaklabel.operators.joins import bounded_broadcast
 
 CHUNK_RE = r"\p{IsHan}+|[^" + WS_CLASS + r"\p{IsHan}]+"
 LETTERS_ONLY_RE = r"^\p{L}+$"
@@ -33,40 +35,38 @@ def _longest_matches(han: DataFrame, key: str, dictionary: DataFrame) -> DataFra
     """``key, cidx, lens``: map from offset to the longest dictionary word length (>= 2) there."""
     words = dictionary.select(F.col("word").alias("_sub")).where(F.length("_sub") >= 2).distinct()
     max_len = words.agg(F.coalesce(F.max(F.length("_sub")), F.lit(2))).scalar()
-    n = F.length("chunk")
-    offs = han.select(key, "cidx", "chunk", F.explode(F.sequence(F.lit(0), n - 1)).alias("o"))
-    cands = offs.select(
-        key, "cidx", "o",
-        F.explode(F.sequence(F.lit(2), F.greatest(F.lit(2), F.least(max_len, n - F.col("o"))))).alias("l"),
-        "chunk",
-    ).where(F.col("o") + F.col("l") <= n).select(
-        key, "cidx", "o", "l", F.substring(F.col("chunk"), F.col("o") + 1, F.col("l")).alias("_sub"))
-    hits = cands.join(bounded_broadcast(words), "_sub")
+    # The look-ahead gives, for every offset, the characters that a word could take there.
+    ahead = F.concat(F.lit(r"(?=(\p{IsHan}{1,"), max_len.cast("string"), F.lit("}))"))
+    offs = han.select(key, "cidx", F.posexplode(F.regexp_extract_all("chunk", ahead, F.lit(1))).alias("o", "_piece"))
+    cands = offs.where(F.length("_piece") >= 2).select(
+        key, "cidx", "o", "_piece", F.explode(F.sequence(F.lit(2), F.length("_piece"))).alias("l")).select(
+        key, "cidx", "o", "l", F.substring(F.col("_piece"), F.lit(1), F.col("l")).alias("_sub"))
+    hits = cands.join(words, "_sub")
     best = hits.groupBy(key, "cidx", "o").agg(F.max("l").alias("l"))
     return best.groupBy(key, "cidx").agg(F.map_from_entries(F.collect_list(F.struct("o", "l"))).alias("lens"))
 
 
+@F.pandas_udf(T.ArrayType(T.StringType()))
+def _walk(chunk: pd.Series, lens: pd.Series) -> pd.Series:
+    """Tokens of each run: from the left, the longest word at each offset, else one character."""
+
+    def tokens(text: str, longest: dict[int, int] | None) -> list[str]:
+        longest, out, at = dict(longest or {}), [], 0
+        while at < len(text):
+            out.append(text[at : at + longest.get(at, 1)])
+            at += len(out[-1])
+        return out
+
+    return pd.Series([tokens(t, m) for t, m in zip(chunk, lens)])
+
+
 def segment(lines: DataFrame, key: str, text: str, dictionary: DataFrame) -> DataFrame:
     """``key, cidx, tidx, token``: tokens of every line in order (``(cidx, tidx)`` ascending)."""
     lines = lines.where(F.col(text).isNotNull()).select(key, text).repartition(key)
     ch = chunks(lines, key, text)
     han = ch.where("is_han")
     lens = _longest_matches(han, key, dictionary)
-    walked = han.join(lens, [key, "cidx"], "left").select(
-        key, "cidx",
-        F.aggregate(
-            F.sequence(F.lit(0), F.length("chunk") - 1),
-            F.struct(F.lit(0).alias("nxt"), F.array().cast("array<string>").alias("toks")),
-            lambda acc, o: F.when(
-                o == acc["nxt"],
-                F.struct(
-                    (o + F.coalesce(F.col("lens")[o], F.lit(1))).alias("nxt"),
-                    F.concat(acc["toks"], F.array(F.substring(F.col("chunk"), o + 1,
-                                                              F.coalesce(F.col("lens")[o], F.lit(1))))).alias("toks"),
-                ),
-            ).otherwise(acc),
-        )["toks"].alias("toks"),
-    )
+    walked = han.join(lens, [key, "cidx"], "left").select(key, "cidx", _walk("chunk", "lens").alias("toks"))
     han_toks = walked.select(key, "cidx", F.posexplode("toks").alias("tidx", "token"))
     other = ch.where(~F.col("is_han")).select(key, "cidx", F.lit(0).alias("tidx"), F.col("chunk").alias("token"))
     return han_toks.unionByName(other)
@@ -91,7 +91,7 @@ def filtered_tokens(lines: DataFrame, key: str, text: str, dictionary: DataFrame
     """``key, cidx, tidx, token`` of tokens made only of letters and not stop words (case-sensitive)."""
     toks = segment(lines, key, text, dictionary).where(F.col("token").rlike(LETTERS_ONLY_RE))
     stops = clean_word_list(stop_words).select(F.col("word").alias("token"))
-    return toks.join(bounded_broadcast(stops), "token", "left_anti")
+    return toks.join(stops, "token", "left_anti")
 
 
 def joined_tokens(lines: DataFrame, key: str, text: str, dictionary: DataFrame,

@@ -77,11 +77,11 @@ def apply_slices(df: DataFrame, names: Sequence[str] = SLICE_NAMES, text: str =
     return out.drop("_polarity") if "_polarity" in out.columns else out
 
 
-def slice_membership_rows(df: DataFrame, key: str, names: Sequence[str] = SLICE_NAMES,
+def slice_membership_rows(df: DataFrame, keys: Sequence[str], names: Sequence[str] = SLICE_NAMES,
                           base: str | None = "base") -> DataFrame:
-    """``key, slice, in_slice`` (0/1) for every row of ``df`` (which carries the slice
+    """``keys, slice, in_slice`` (0/1) for every row of ``df`` (which carries the slice
     columns) and every slice; ``base`` adds a slice every row belongs to."""
     entries = [F.struct(F.lit(n).alias("slice"), F.col(n).cast("int").alias("in_slice")) for n in names]
     if base:
         entries = [F.struct(F.lit(base).alias("slice"), F.lit(1).alias("in_slice"))] + entries
-    return df.select(key, F.inline(F.array(*entries)))
+    return df.select(*keys, F.inline(F.array(*entries)))

@@ -60,12 +60,6 @@ def preds_to_probs(preds: Column, cardinality: int = 2) -> Column:
                        lambda c: F.when(c == preds, F.lit(1.0)).otherwise(F.lit(0.0)))
 
 
-def threshold_preds(p_pos: Column, threshold: float = 0.5, inclusive: bool = False) -> Column:
-    """1 when P(class 1) is above (or, inclusive, at least) ``threshold``."""
-    cond = p_pos >= threshold if inclusive else p_pos > threshold
-    return F.when(cond, 1).otherwise(0)
-
-
 @dataclass
 class LabelModel:
     """Fitted label model: ``mu[j, v, y] = P(rule j votes v | class y)`` and class prior."""

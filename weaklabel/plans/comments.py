@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weaklabel.operators.dedup import agreeing_rows
+from weaklabel.operators.lexicon import add_sentiment
 from weaklabel.operators.labeling import SPAM_RULES, LabelingRule, Resources, apply_rules
 from weaklabel.sources.tables import read_table
 
@@ -33,6 +34,15 @@ def comment_resources(spark: SparkSession, data_dir: str) -> Resources:
                      names=read_table(spark, data_dir, "person_names"))
 
 
+def with_row_sentiment(spark: SparkSession, data_dir: str, rows: DataFrame) -> DataFrame:
+    """Adds ``polarity`` and ``subjectivity`` to comment rows whose ids may repeat.
+
+    Rows are told apart by id and a hash of the text, so no shuffle is keyed by text and a
+    text that many comments share spreads over their ids.  Exact repeats share their scores."""
+    keyed = rows.withColumns({"_id": F.coalesce("comment_id", F.lit(0)), "_hash": F.xxhash64("text")})
+    return add_sentiment(keyed, ["_id", "_hash"], "text", read_table(spark, data_dir, "lexicon")).drop("_id", "_hash")
+
+
 def comment_votes(spark: SparkSession, data_dir: str, rules: list[LabelingRule] = SPAM_RULES,
                   keep_helpers: bool = False) -> DataFrame:
     """Clean comments with a ``votes`` column of the given rules (default: the ten spam rules)."""

@@ -24,10 +24,10 @@ def numbered_rows(spark: SparkSession, data_dir: str, n_test: int = N_TEST, n_tr
     labelled comment ids; each id keeps its row with the smallest posted_at (NULL last),
     then smallest text, then smallest label."""
     rows = cleaned_comment_rows(spark, data_dir).where(F.col("label").isNotNull())
+    rows = rows.join(rows.select("comment_id").distinct().orderBy("comment_id").limit(n_test + n_train), "comment_id", "left_semi")
     order = F.struct(F.col("posted_at").isNull().alias("_null_ts"), "posted_at", "text", "label")
     one = rows.groupBy("comment_id").agg(F.min_by(F.struct("text", "label"), order).alias("_r"))
-    top = one.orderBy("comment_id").limit(n_test + n_train)
-    numbered = top.withColumn("row_no", F.row_number().over(Window.orderBy("comment_id")).cast("bigint"))
+    numbered = one.withColumn("row_no", F.row_number().over(Window.orderBy("comment_id")).cast("bigint"))
     return numbered.select(
         "row_no", "comment_id", F.col("_r.label").alias("gold"), F.col("_r.text").alias("text"),
         char_counts(F.col("_r.text")).alias("counts"),

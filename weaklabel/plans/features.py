@@ -25,12 +25,12 @@ def load_splits(spark: SparkSession, data_dir: str) -> DataFrame:
 def sample_n(spark: SparkSession, data_dir: str, n: int = 10, seed: int = 0) -> DataFrame:
     """Exactly ``min(n, count)`` distinct comments at random, the same for the same seed.
 
-    One row per comment id is kept first (the smallest whole row), so a
-    re-scraped comment is not more likely to be drawn than others."""
-    rows = raw_comments(spark, data_dir)
+    Ids are drawn first, so a re-scraped comment is not more likely to be drawn than others
+    and only rows of drawn ids move; each keeps its smallest whole row."""
+    rows = raw_comments(spark, data_dir).where(F.col("comment_id").isNotNull())
     others = [c for c in rows.columns if c != "comment_id"]
-    one = rows.groupBy("comment_id").agg(F.min(F.struct(*others)).alias("_r")).select("comment_id", "_r.*")
-    return sample_rows(one, "comment_id", n, seed)
+    chosen = rows.join(sample_rows(rows.select("comment_id").distinct(), "comment_id", n, seed), "comment_id", "left_semi")
+    return chosen.groupBy("comment_id").agg(F.min(F.struct(*others)).alias("_r")).select("comment_id", "_r.*")
 
 
 def _feature_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -43,14 +43,6 @@ def label_model_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(model.to_rows(), "rule string, vote int, class int, prob double, prior double")
 
 
-def label_model_probs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``comment_id, label, votes, probs, pred`` for comments with at least one vote."""
-    v, model = spam_label_model(spark, data_dir)
-    probs = model.proba(F.col("votes"))
-    return v.where(F.array_max("votes") >= 0).select(
-        "comment_id", "label", "votes", probs.alias("probs")).withColumn("pred", probs_to_preds(F.col("probs")))
-
-
 def spam_label_model_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the fitted parameters and the class probabilities of every comment with a
     vote; return the written probabilities."""

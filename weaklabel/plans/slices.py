@@ -10,22 +10,13 @@ from weaklabel.operators.lexicon import add_sentiment
 from weaklabel.operators.metrics import f1_of
 from weaklabel.operators.slicing import SLICE_NAMES, apply_slices, needs_polarity, slice_column, \
     slice_membership_rows
-from weaklabel.plans.comments import clean_comments, comment_resources, raw_comments
+from weaklabel.plans.comments import clean_comments, comment_resources, raw_comments, with_row_sentiment
 from weaklabel.plans.spam import majority_labels
-from weaklabel.sources.tables import read_table
-
-
-def _with_text_polarity(spark: SparkSession, data_dir: str, rows: DataFrame) -> DataFrame:
-    """Adds ``polarity`` scored once per distinct text and joined back on the text."""
-    texts = rows.where(F.col("text").isNotNull()).select("text").distinct()
-    scored = add_sentiment(texts, ["text"], "text", read_table(spark, data_dir, "lexicon")).select(
-        "text", "polarity")
-    return rows.join(scored, "text", "left")
 
 
 def apply_sfs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Membership of every comment row (repeats kept) in the six monitored slices."""
-    rows = _with_text_polarity(spark, data_dir, raw_comments(spark, data_dir).select("comment_id", "text"))
+    rows = with_row_sentiment(spark, data_dir, raw_comments(spark, data_dir).select("comment_id", "text"))
     return apply_slices(rows).select("comment_id", *SLICE_NAMES)
 
 
@@ -34,7 +25,7 @@ def slice_rows(spark: SparkSession, data_dir: str, slice: str = "short_link") ->
     rows = raw_comments(spark, data_dir)
     cols = rows.columns
     if needs_polarity([slice]):
-        rows = _with_text_polarity(spark, data_dir, rows).withColumnRenamed("polarity", "_polarity")
+        rows = with_row_sentiment(spark, data_dir, rows).withColumnRenamed("polarity", "_polarity")
     return rows.where(slice_column(slice)).select(*cols)
 
 
@@ -80,7 +71,6 @@ def slice_task_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     clean, _ = clean_comments(spark, data_dir)
     scored = add_sentiment(clean.select("comment_id", "text", "label"), ["comment_id"], "text",
                            comment_resources(spark, data_dir).lexicon)
-    member = slice_membership_rows(apply_slices(scored), "comment_id")
-    return member.join(clean.select("comment_id", "label"), "comment_id").select(
+    return slice_membership_rows(apply_slices(scored), ["comment_id", "label"]).select(
         "comment_id", "slice", "in_slice",
         F.when(F.col("in_slice") == 1, F.col("label")).otherwise(F.lit(-1)).cast("int").alias("class_target"))

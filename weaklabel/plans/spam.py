@@ -7,10 +7,9 @@ rules and derives a diagnostic or a label table from the votes.
 
 from __future__ import annotations
 
-import json
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from weaklabel.operators import analysis
@@ -22,6 +21,7 @@ from weaklabel.operators.metrics import bin_grid, classification_metrics as metr
 from weaklabel.operators.voting import majority_proba as majority_proba_col
 from weaklabel.plans.comments import (
     clean_comments, comment_resources, comment_votes, raw_comments, with_majority_counts,
+    with_row_sentiment,
 )
 from weaklabel.session import run_folder
 
@@ -65,16 +65,17 @@ def spam_majority_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def spam_majority_labels_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the labeled table and a one-row report of how many comments abstained (tied)."""
+    """Write the labeled table and a one-row report of how many comments abstained (tied),
+    which are counted while the table is written."""
     out = out_dir or run_folder(spark, "spam_majority_labels")
-    labels = majority_labels(spark, data_dir).select(
-        "comment_id", "n_spam", "n_ham", "weak_label", "probs", F.col("label").alias("gold"))
-    path = os.path.join(out, "all")
-    labels.write.mode("errorifexists").parquet(path)
-    written = spark.read.parquet(path)
-    written.where(F.col("weak_label") < 0).agg(F.count(F.lit(1)).alias("n_abstained")) \
+    tied = Observation("tied comments")
+    labels = majority_labels(spark, data_dir).observe(tied, F.count_if(F.col("weak_label") < 0).alias("n_abstained"))
+    path = os.path.join(out, "labels")
+    labels.where(F.col("weak_label") >= 0).select(
+        "comment_id", "n_spam", "n_ham", "weak_label", "probs", F.col("label").alias("gold")).write.mode("errorifexists").parquet(path)
+    spark.createDataFrame([(tied.get["n_abstained"],)], "n_abstained bigint").coalesce(1) \
         .write.mode("errorifexists").json(os.path.join(out, "abstained"))
-    return written.where(F.col("weak_label") >= 0)
+    return spark.read.parquet(path)
 
 
 def classification_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -189,16 +190,6 @@ def author_spam_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sentiment_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lexicon polarity and subjectivity of every comment row (repeats kept).
-
-    Scores depend only on the text, so they are computed once per distinct
-    text and joined back on it.
-    """
+    """Lexicon polarity and subjectivity of every comment row (repeats kept)."""
     rows = raw_comments(spark, data_dir).select("comment_id", "text")
-    texts = rows.where(F.col("text").isNotNull()).select("text").distinct()
-    scored = add_sentiment(texts, ["text"], "text", comment_resources(spark, data_dir).lexicon)
-    return rows.join(scored, "text", "left").select("comment_id", "polarity", "subjectivity")
-
-
-def rule_names_json() -> str:
-    return json.dumps(SPAM_RULE_NAMES)
+    return with_row_sentiment(spark, data_dir, rows).select("comment_id", "polarity", "subjectivity")

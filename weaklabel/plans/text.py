@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weaklabel.functions.text import TAG_TOKEN_RE
-from weaklabel.operators.joins import bounded_broadcast
 from weaklabel.operators.lexicon import mention_spans, token_spans
 from weaklabel.operators.thesaurus import primary_synonyms, synonym_sets as synonym_sets_of
 from weaklabel.plans.comments import raw_comments
@@ -24,7 +23,7 @@ def tag_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     spans = token_spans(_distinct_texts(spark, data_dir), ["comment_id", "text_hash"], "text", TAG_TOKEN_RE)
     tags = read_table(spark, data_dir, "lexicon").where(F.col("pos").isNotNull()).select(
         F.col("word").alias("_w"), "pos")
-    return spans.withColumn("_w", F.lower("token")).join(bounded_broadcast(tags), "_w", "left").select(
+    return spans.withColumn("_w", F.lower("token")).join(tags, "_w", "left").select(
         "comment_id", "text_hash", "idx", "start", "end", "token", "pos")
 
 

@@ -47,8 +47,12 @@ def holdout_groups(spark: SparkSession, data_dir: str, n: int = VALID_IMAGES, se
 
 def relationship_table(spark: SparkSession, data_dir: str, n_valid: int = VALID_IMAGES,
                        seed: int = HOLDOUT_SEED) -> tuple[DataFrame, DataFrame]:
-    """``(table, quarantine)``: labelled relationships with their split, and bad rows."""
-    rels, quarantine = parsed_relationships(spark, data_dir)
+    """``(table, quarantine)``: labelled relationships with their split, and bad rows, which
+    include those of files that belong to no split."""
+    rows = read_table(spark, data_dir, "image_relations")
+    known = F.coalesce(F.col("source_file").isin(TRAIN_FILE, TEST_FILE), F.lit(False))
+    rels, bad = parse_relationships(rows.where(known))
+    quarantine = bad.unionByName(rows.where(~known).withColumn("reason", F.lit("source file belongs to no split")))
     splits = holdout_groups(spark, data_dir, n_valid, seed)
     decoded = decode_ids(rels, read_table(spark, data_dir, "vrd_names")).where(
         F.col("predicate").isin(SEMANTIC_PREDICATES))
