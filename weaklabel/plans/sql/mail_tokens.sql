@@ -7,11 +7,12 @@ mail_chunks AS MATERIALIZED (
               FROM mail_lines))
 )
 , seg_words AS (SELECT DISTINCT word FROM segment_dictionary WHERE length(word) >= 2)
-, seg_cands AS (
-  SELECT c.line_id, c.cidx, c.o, max(length(w.word)) AS l
-  FROM (SELECT line_id, cidx, chunk, unnest(generate_series(0, length(chunk) - 1)) AS o
-        FROM mail_chunks WHERE is_han) c, seg_words w
-  WHERE substr(c.chunk, c.o + 1, length(w.word)) = w.word
+, seg_cands AS MATERIALIZED (
+  SELECT c.line_id, c.cidx, c.o, max(c.n) AS l
+  FROM (SELECT line_id, cidx, o, n, substr(chunk, o + 1, n) AS piece
+        FROM (SELECT line_id, cidx, chunk, unnest(generate_series(0, length(chunk) - 1)) AS o FROM mail_chunks WHERE is_han),
+          (SELECT DISTINCT length(word) AS n FROM seg_words)) c
+  JOIN seg_words w ON w.word = c.piece AND length(w.word) = c.n
   GROUP BY ALL
 )
 , seg_walk AS MATERIALIZED (
