@@ -60,10 +60,11 @@ def test_keyed_json_and_name_list_round_trip(spark, data_root, tmp_path):
 def test_list_file_keys(spark, tmp_path):
     folder = tmp_path / "images"
     folder.mkdir()
-    for i, size in enumerate([3, 1, 10]):
+    for i, size in enumerate([3, 0, 10]):
         (folder / f"img{i}.jpg").write_bytes(b"x" * size)
+    (folder / "a b%20ü.jpg").write_bytes(b"")
     got = sorted(tuple(r) for r in files.list_file_keys(spark, str(folder)).collect())
-    assert got == [("img0.jpg", 3), ("img1.jpg", 1), ("img2.jpg", 10)]
+    assert got == [("a b%20ü.jpg", 0), ("img0.jpg", 3), ("img1.jpg", 0), ("img2.jpg", 10)]
 
 
 def test_split_fraction_and_range(spark):

@@ -36,8 +36,10 @@ def test_stream_votes_match_batch_votes_across_batches_and_restart(spark, data_r
 def test_stream_video_shares_match_batch(spark, data_root, tmp_path):
     d = os.path.join(data_root, "odd")
     src = _split_source(spark, d, tmp_path)
-    got = {r.video: tuple(r)[1:] for r in
-           stream.stream_video_shares(spark, src, d, str(tmp_path / "shares"), max_files_per_trigger=1).collect()}
+    root = str(tmp_path / "shares")
+    got = {r.video: tuple(r)[1:] for r in stream.stream_video_shares(spark, src, d, root, max_files_per_trigger=1).collect()}
+    again = stream.stream_video_shares(spark, src, d, root, max_files_per_trigger=1)
+    assert {r.video: tuple(r)[1:] for r in again.collect()} == got
     v = with_majority_counts(comment_votes(spark, d))
     want = v.groupBy("video").agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("n_spam") > F.col("n_ham")).alias("s"),
                                   F.count_if(F.col("n_ham") > F.col("n_spam")).alias("h")).collect()
@@ -49,7 +51,7 @@ def test_merged_table_survives_replays_and_broken_writes(spark, tmp_path):
 
     def merge(batch_id, rows, runs):
         batch = spark.createDataFrame(rows, stream.VOTE_SCHEMA)
-        stream.merge_batch(batch, batch, batch_id, table, "comment_id", runs)
+        stream.merge_votes(batch, batch, batch_id, table, runs)
 
     def current():
         versions = stream.table_versions(spark, table)
@@ -65,3 +67,13 @@ def test_merged_table_survives_replays_and_broken_writes(spark, tmp_path):
     merge(2, [(4, 0, [1])], own)
     assert current() == [(1, 0), (2, 1), (3, 1), (4, 0), (None, 1)]
     assert list(stream.table_versions(spark, table)) == [1, 2]  # the run removed its oldest version
+
+
+def test_video_shares_of_conflicts_across_batches(spark):
+    def summaries(*rows):
+        return spark.createDataFrame(rows, stream.SUMMARY_SCHEMA)
+
+    first = summaries((1, "a", "x", "x", 3, 0), (2, "a", "y", "y", 0, 2), (None, "a", "n", "n", 1, 0), (3, "b", "z", "z", 1, 1))
+    second = summaries((1, "a", "x", "x", 3, 0), (3, "b", "w", "w", 4, 0), (4, None, "v", "v", 1, 0))
+    got = stream.video_shares(stream.merged_summaries(first.unionByName(second))).collect()
+    assert {tuple(r) for r in got} == {("a", 2, 1, 1, 0.5), (None, 1, 1, 0, 1.0)}

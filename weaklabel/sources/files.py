@@ -14,6 +14,7 @@ per block; nothing passes through the driver.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -85,7 +86,11 @@ def read_json_dictionary(spark: SparkSession, path: str, kind: str) -> DataFrame
 
 def list_file_keys(spark: SparkSession, folder: str, glob: str = "*") -> DataFrame:
     """``file_name, size_bytes`` of the files in ``folder``; file contents are not read.
-    Zero-length files are not listed (Spark's file scan skips them)."""
-    files = spark.read.format("binaryFile").option("pathGlobFilter", glob).load(folder)
-    return files.select(F.regexp_extract("path", r"([^/]+)$", 1).alias("file_name"),
-                        F.col("length").alias("size_bytes"))
+
+    Spark's scan leaves out empty files, so these are taken from its listing of the folder."""
+    files = spark.read.format("binaryFile").option("pathGlobFilter", glob).load(folder).select("path", "length")
+    names = [(unquote(path.rsplit("/", 1)[-1]),) for path in files.inputFiles()]
+    name = F.regexp_extract("path", r"([^/]+)$", 1).alias("file_name")
+    listed = spark.createDataFrame(names, "file_name string")
+    return listed.join(files.select(name, "length"), "file_name", "left").select(
+        "file_name", F.coalesce("length", F.lit(0)).alias("size_bytes"))
