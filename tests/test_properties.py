@@ -123,4 +123,32 @@ def test_mean_distance_option_runs(spark, data_root):
     s = {(r.measure, r.gold, r.pred): r.n for r in distance.comment_distance_classifier_job(spark, d).collect()}
     m = {(r.measure, r.gold, r.pred): r.n for r in
          distance.comment_distance_classifier_job(spark, d, combine="mean").collect()}
-    assert sum(s.values()) == sum(m.values()) == 600
+    n = distance._one_per_id(distance._labelled_rows(spark, d)).count()
+    assert sum(s.values()) == sum(m.values()) == 2 * (n - n * 4 // 5)
+
+
+def test_distance_classifier_judges_a_fifth_of_any_table(spark, data_root):
+    from weaklabel.plans import distance
+
+    d = _dir(data_root, "sf0.01")
+    n = distance._one_per_id(distance._labelled_rows(spark, d)).count()
+    got = distance.comment_distance_classifier_job(spark, d).collect()
+    assert n > 4000 and sum(r.n for r in got) == 2 * (n - n * 4 // 5)
+
+
+def test_distances_in_blocks_equal_those_of_all_pairs(spark):
+    import numpy as np
+
+    from weaklabel.operators import similarity
+
+    random = np.random.default_rng(3)
+    rows = [(i, i % 3 % 2, [int(x) for x in random.poisson(0.3, len(similarity.ALPHABET))]) for i in range(300)]
+    df = spark.createDataFrame(rows, "id long, gold int, counts array<int>")
+    got = similarity.summed_distance_confusion(df.where("id >= 240"), df.where("id < 240"), combine="mean", block_sets=50)
+    gold, counts = np.array([r[1] for r in rows]), np.array([r[2] for r in rows])
+    want = {}
+    for measure, d in similarity.distances(counts[240:], counts[:240]).items():
+        pred = d[:, gold[:240] == 1].mean(1) < d[:, gold[:240] == 0].mean(1)
+        for cell in zip([measure] * 60, gold[240:].tolist(), pred.astype(int).tolist()):
+            want[cell] = want.get(cell, 0) + 1
+    assert {(r.measure, r.gold, r.pred): r.n for r in got.collect()} == want

@@ -6,10 +6,13 @@ character counts over that alphabet, computed in the JVM.  Cosine distance is
 1 - a.b / (|a||b|); Jaccard distance is 1 - |A n B| / |A u B| over the sets of
 characters present.
 
-The classifier compares each test row with a training set whose size is a
-parameter, so the training vectors (rows x 65 counts) have a proven bound and
-are broadcast; test rows are scored in Arrow batches with NumPy, and only
-per-row predictions or per-batch confusion counts leave the tasks.
+The classifier sums the distances of a test row to all training rows of a class.  For the
+cosine that sum follows from the class's summed unit vectors, so rows are never paired.  For
+Jaccard, only distinct character sets are compared, in blocks of bounded size that are
+spread over the tasks.
+
+The running tally needs every prefix of the training rows.  Their number is a parameter, so
+their vectors are broadcast and test rows are scored in Arrow batches with NumPy.
 """
 
 from __future__ import annotations
@@ -22,9 +25,16 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from weaklabel.session import checkpointed
+
 # The characters cleaned text can hold: ASCII letters, digits, '/', apostrophe, space.
 ALPHABET = string.ascii_letters + string.digits + "/' "
 MEASURES = ["cosine", "jaccard"]
+# Sums of distances that differ by less than this part of their size are equal.
+TIE = 1e-9
+# Character sets on either side of a block, on average, and tasks that share the blocks at most.
+BLOCK_SETS = 4096
+BLOCK_TASKS = 2000
 
 
 def char_counts(text: Column) -> Column:
@@ -41,11 +51,14 @@ def distances(test: np.ndarray, train: np.ndarray) -> dict[str, np.ndarray]:
     norms = np.outer(np.linalg.norm(t, axis=1), np.linalg.norm(r, axis=1))
     with np.errstate(divide="ignore", invalid="ignore"):
         cos = np.where(norms > 0, 1.0 - dot / norms, 1.0)
-        tp, rp = (t > 0).astype(float), (r > 0).astype(float)
-        inter = tp @ rp.T
-        union = tp.sum(1)[:, None] + rp.sum(1)[None, :] - inter
-        jac = np.where(union > 0, 1.0 - inter / union, 0.0)
-    return {"cosine": cos, "jaccard": jac}
+    return {"cosine": cos, "jaccard": jaccard_distances((t > 0).astype(float), (r > 0).astype(float))}
+
+
+def jaccard_distances(test: np.ndarray, train: np.ndarray) -> np.ndarray:
+    """Jaccard distance matrix of sets given as rows of zeros and ones."""
+    inter = test @ train.T
+    union = test.sum(1)[:, None] + train.sum(1)[None, :] - inter
+    return np.where(union > 0, 1.0 - inter / np.maximum(union, 1.0), 0.0)
 
 
 def _as_matrix(series: pd.Series) -> np.ndarray:
@@ -54,31 +67,65 @@ def _as_matrix(series: pd.Series) -> np.ndarray:
     return np.stack([np.asarray(v, dtype=float) for v in series])
 
 
-def summed_distance_predictions(test: DataFrame, train_counts: np.ndarray, train_labels: np.ndarray,
-                                key: str = "row_no", gold: str = "gold", counts: str = "counts",
-                                combine: str = "sum") -> DataFrame:
-    """``key, gold, measure, pred``: 1 when the summed (or, with ``combine="mean"``,
-    the mean) distance to spam training rows is strictly smaller than to ham
+def _cosine_sums(test: DataFrame, train: DataFrame, gold: str, counts: str) -> DataFrame:
+    """``gold, n, spam, ham``: per test row its summed cosine distances to both classes."""
+    norm = F.sqrt(F.aggregate(counts, F.lit(0.0), lambda s, c: s + c.cast("double") * c))
+    unit = F.transform(counts, lambda c: F.when(F.col("_norm") > 0, c / F.col("_norm")).otherwise(0.0))
+    test, train = (rows.select(gold, counts, norm.alias("_norm")).select(gold, unit.alias("_unit")) for rows in (test, train))
+    sums = {r[gold]: r for r in train.groupBy(gold).agg(
+        F.count(F.lit(1)).alias("n"), F.array(*[F.sum(F.col("_unit")[i]) for i in range(len(ALPHABET))]).alias("total")).collect()}
+
+    def distance(label: int) -> Column:
+        if label not in sums:
+            return F.lit(0.0)
+        shared = F.zip_with("_unit", F.lit(sums[label].total), lambda a, b: a * b)
+        return F.lit(float(sums[label].n)) - F.aggregate(shared, F.lit(0.0), lambda s, x: s + x)
+
+    return test.select(gold, F.lit(1).cast("bigint").alias("n"), distance(1).alias("spam"), distance(0).alias("ham"))
+
+
+def _jaccard_sums(test: DataFrame, train: DataFrame, gold: str, counts: str, block_sets: int) -> DataFrame:
+    """``gold, n, spam, ham``: summed Jaccard distances to both classes, with the number of
+    test rows that share a character set and gold."""
+    chars = F.concat_ws("", *[F.when(F.col(counts)[i] > 0, F.lit(ch)) for i, ch in enumerate(ALPHABET)])
+    ones, zeros = (F.count(F.when(F.col(gold) == label, 1)) for label in (1, 0))
+    sets = [checkpointed(rows.groupBy(chars.alias("chars")).agg(ones.alias("n1"), zeros.alias("n0"))) for rows in (test, train)]
+    parts = [max(1, -(-side.count() // block_sets)) for side in sets]
+    own = [F.pmod(F.xxhash64("chars"), F.lit(n)).cast("int") for n in parts]
+    every = [F.explode(F.sequence(F.lit(0), F.lit(n - 1))) for n in parts]
+    left = sets[0].select("chars", own[0].alias("i"), every[1].alias("j"))
+    right = sets[1].select("chars", "n1", "n0", every[0].alias("i"), own[1].alias("j"))
+    # A block is few bytes but much work: a stated number of partitions keeps Spark from merging them.
+    left, right = (side.repartition(min(parts[0] * parts[1], BLOCK_TASKS), "i", "j") for side in (left, right))
+
+    def presence(column: pd.Series) -> np.ndarray:
+        return np.array([[ch in s for ch in ALPHABET] for s in column], dtype=float).reshape(-1, len(ALPHABET))
+
+    def compare(a: pd.DataFrame, b: pd.DataFrame) -> pd.DataFrame:
+        mine, theirs, n = presence(a["chars"]), presence(b["chars"]), b[["n1", "n0"]].to_numpy(dtype=float).reshape(-1, 2)
+        sums = [jaccard_distances(mine[k : k + 256], theirs) @ n for k in range(0, len(mine), 256)]
+        spam, ham = np.concatenate([np.zeros((0, 2)), *sums]).T
+        return pd.DataFrame({"chars": a["chars"], "spam": spam, "ham": ham})
+
+    compared = left.groupBy("i", "j").cogroup(right.groupBy("i", "j")).applyInPandas(compare, "chars string, spam double, ham double")
+    summed = compared.groupBy("chars").agg(F.sum("spam").alias("spam"), F.sum("ham").alias("ham"))
+    golds = F.explode(F.array(*[F.struct(F.lit(label).alias(gold), F.col(f"n{label}").alias("n")) for label in (0, 1)]))
+    return sets[0].join(summed, "chars").select(golds.alias("_g"), "spam", "ham").select(f"_g.{gold}", "_g.n", "spam", "ham")
+
+
+def summed_distance_confusion(test: DataFrame, train: DataFrame, gold: str = "gold", counts: str = "counts",
+                              combine: str = "sum", block_sets: int = BLOCK_SETS) -> DataFrame:
+    """``measure, gold, pred, n``: test rows by prediction, which is 1 when the summed (or, with
+    ``combine="mean"``, the mean) distance to all spam training rows is smaller than to all ham
     training rows, else 0.  Sums favour the smaller class; means do not."""
     if combine not in ("sum", "mean"):
         raise ValueError("combine must be 'sum' or 'mean'")
-    bc = test.sparkSession.sparkContext.broadcast((train_counts, train_labels))
-
-    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        r, y = bc.value
-        for b in batches:
-            d = distances(_as_matrix(b[counts]), r)
-            for m in MEASURES:
-                spam = d[m][:, y == 1].sum(1)
-                ham = d[m][:, y == 0].sum(1)
-                if combine == "mean":
-                    spam = spam / max(int((y == 1).sum()), 1)
-                    ham = ham / max(int((y == 0).sum()), 1)
-                yield pd.DataFrame({key: b[key].values, gold: b[gold].values, "measure": m,
-                                    "pred": (spam < ham).astype("int32")})
-
-    schema = f"{key} bigint, {gold} int, measure string, pred int"
-    return test.select(key, gold, counts).mapInPandas(score, schema)
+    size = {r[gold]: r["count"] for r in train.groupBy(gold).count().collect()} if combine == "mean" else {}
+    spam, ham = (F.col(c) / float(size.get(label, 1)) for c, label in (("spam", 1), ("ham", 0)))
+    pred = F.when((spam < ham) & (ham - spam >= TIE * ham), 1).otherwise(0)
+    cosine = _cosine_sums(test, train, gold, counts).withColumn("measure", F.lit("cosine"))
+    jaccard = _jaccard_sums(test, train, gold, counts, block_sets).withColumn("measure", F.lit("jaccard"))
+    return cosine.unionByName(jaccard).groupBy("measure", gold, pred.alias("pred")).agg(F.sum("n").alias("n"))
 
 
 def running_confusion(test: DataFrame, train_counts: np.ndarray, train_labels: np.ndarray,

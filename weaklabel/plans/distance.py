@@ -1,9 +1,9 @@
 """The summed character-distance classifier over cleaned comments.
 
-Cleaned comments with gold, one per id, are ordered by id and numbered from 1:
-the first ``n_test`` are test rows and the next ``n_train`` training rows.  Only
-those ``n_test + n_train`` rows are ever ranked (a distributed top-n), so the
-work is bounded by the parameters whatever the table size.
+Cleaned comments with gold, one per id, are ordered by id.  The classifier trains on the
+first four fifths and judges all others.  Its running tally, which predicts anew after
+every training row, takes the first ``n_test`` rows as test rows and the next ``n_train`` as
+training rows; only those are ever ranked.
 """
 
 from __future__ import annotations
@@ -13,20 +13,29 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from weaklabel.session import checkpointed
-from weaklabel.operators.similarity import MEASURES, char_counts, running_confusion, summed_distance_predictions
+from weaklabel.operators.features import dense_index
+from weaklabel.operators.similarity import MEASURES, char_counts, running_confusion, summed_distance_confusion
 from weaklabel.plans.features import cleaned_comment_rows
 
 N_TEST, N_TRAIN = 300, 1200
 
 
+def _labelled_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cleaned_comment_rows(spark, data_dir).where(F.col("label").isin(0, 1) & F.col("comment_id").isNotNull())
+
+
+def _one_per_id(rows: DataFrame) -> DataFrame:
+    """Each id's row with the smallest posted_at (NULL last), then smallest text, then smallest label."""
+    order = F.struct(F.col("posted_at").isNull().alias("_null_ts"), "posted_at", "text", "label")
+    return rows.groupBy("comment_id").agg(F.min_by(F.struct("text", "label"), order).alias("_r"))
+
+
 def numbered_rows(spark: SparkSession, data_dir: str, n_test: int = N_TEST, n_train: int = N_TRAIN) -> DataFrame:
     """``row_no, comment_id, gold, text, counts, role`` for the first n_test + n_train
-    labelled comment ids; each id keeps its row with the smallest posted_at (NULL last),
-    then smallest text, then smallest label."""
-    rows = cleaned_comment_rows(spark, data_dir).where(F.col("label").isNotNull())
+    labelled comment ids."""
+    rows = _labelled_rows(spark, data_dir)
     rows = rows.join(rows.select("comment_id").distinct().orderBy("comment_id").limit(n_test + n_train), "comment_id", "left_semi")
-    order = F.struct(F.col("posted_at").isNull().alias("_null_ts"), "posted_at", "text", "label")
-    one = rows.groupBy("comment_id").agg(F.min_by(F.struct("text", "label"), order).alias("_r"))
+    one = _one_per_id(rows)
     numbered = one.withColumn("row_no", F.row_number().over(Window.orderBy("comment_id")).cast("bigint"))
     return numbered.select(
         "row_no", "comment_id", F.col("_r.label").alias("gold"), F.col("_r.text").alias("text"),
@@ -42,14 +51,16 @@ def _split(spark: SparkSession, data_dir: str, n_test: int, n_train: int):
     return rows.where(F.col("role") == "test"), counts, labels
 
 
-def comment_distance_classifier_job(spark: SparkSession, data_dir: str, n_test: int = N_TEST,
-                                    n_train: int = N_TRAIN, combine: str = "sum") -> DataFrame:
-    """Confusion matrix per measure of the summed-distance classifier on the test rows
-    (``combine="mean"`` compares mean distances instead)."""
-    test, counts, labels = _split(spark, data_dir, n_test, n_train)
-    pred = summed_distance_predictions(test, counts, labels, combine=combine)
-    tally = pred.groupBy("measure", "gold", "pred").agg(F.count(F.lit(1)).alias("n"))
-    return _zero_filled(spark, tally)
+def comment_distance_classifier_job(spark: SparkSession, data_dir: str, combine: str = "sum") -> DataFrame:
+    """Confusion matrix per measure of the summed-distance classifier on the last fifth of
+    the labelled ids, trained on all before them (``combine="mean"`` compares mean distances
+    instead)."""
+    rows = checkpointed(_one_per_id(_labelled_rows(spark, data_dir)).select(
+        "comment_id", F.col("_r.label").alias("gold"), char_counts(F.col("_r.text")).alias("counts")))
+    n_train = rows.count() * 4 // 5
+    last = dense_index(rows, "comment_id").where(F.col("idx") == n_train - 1).first()
+    trains = F.col("comment_id") <= last.comment_id if last else F.lit(False)
+    return _zero_filled(spark, summed_distance_confusion(rows.where(~trains), rows.where(trains), combine=combine))
 
 
 def _zero_filled(spark: SparkSession, tally: DataFrame) -> DataFrame:

@@ -1,24 +1,20 @@
--- Labelled cleaned comments, one per id, numbered by id; the first 300 are test rows and
--- the next 1,200 training rows.  Cosine and Jaccard distances of character counts.
-, one AS (
-  SELECT comment_id, text, label FROM (
-    SELECT *, row_number() OVER (PARTITION BY comment_id ORDER BY posted_at NULLS LAST, text, label) AS k
-    FROM cleaned_comment_rows WHERE label IS NOT NULL)
-  WHERE k = 1
-)
-, num AS (SELECT row_number() OVER (ORDER BY comment_id) AS row_no, * FROM one ORDER BY comment_id LIMIT 1500)
-, vec AS (
-  SELECT row_no, label,
+-- Cosine and Jaccard distances of character counts between the test and training rows of ``split``.
+, counted AS (
+  SELECT row_no, label, test,
     list_transform(string_split('abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789/'' ', ''),
                    lambda c: (length(text) - length(replace(text, c, '')))::DOUBLE) AS v
-  FROM num
+  FROM split
+)
+, vec AS (
+  SELECT *, sqrt(list_inner_product(v, v)) AS norm,
+    list_sum(list_transform(range(1, 66), lambda i: CASE WHEN v[i] > 0 THEN 1::HUGEINT << (i - 1)::INT ELSE 0 END))::HUGEINT AS chars
+  FROM counted
 )
 , pairs AS (
   SELECT t.row_no AS test_no, t.label AS gold, r.row_no AS train_no, r.label AS train_label,
-    1 - list_inner_product(t.v, r.v) / (sqrt(list_inner_product(t.v, t.v)) * sqrt(list_inner_product(r.v, r.v))) AS cosine,
-    1 - list_sum(list_transform(range(1, 66), lambda i: CASE WHEN t.v[i] > 0 AND r.v[i] > 0 THEN 1 ELSE 0 END))
-      / list_sum(list_transform(range(1, 66), lambda i: CASE WHEN t.v[i] > 0 OR r.v[i] > 0 THEN 1 ELSE 0 END)) AS jaccard
-  FROM vec t, vec r WHERE t.row_no <= 300 AND r.row_no > 300
+    1 - list_inner_product(t.v, r.v) / (t.norm * r.norm) AS cosine,
+    1 - bit_count(t.chars & r.chars) / bit_count(t.chars | r.chars) AS jaccard
+  FROM vec t, vec r WHERE t.test AND NOT r.test
 )
 , long_pairs AS (
   SELECT test_no, gold, train_no, train_label, 'cosine' AS measure, cosine AS d FROM pairs

@@ -1,6 +1,8 @@
 -- Tally over every test row and training prefix of the running-sum prediction.
 WITH _ AS (SELECT 1)
 -- include: cleaned_comment_rows
+-- include: distance_rows
+, split AS (SELECT *, row_no <= 300 AS test FROM num WHERE row_no <= 1500)
 -- include: distance_pairs
 , run AS (
   SELECT measure, gold,
