@@ -33,6 +33,19 @@ def test_branches_that_repeat_on_a_site_are_cut(spark):
     assert text == {f"Story {i} of {i}\nThe end" for i in range(20)}
 
 
+@pytest.mark.parametrize("html, text", [
+    ("<body><form id=f><nav>Menu</nav><main><p>Story</main><div class=footer>All rights reserved</div></form>", "Story"),
+    ("<form><ul class=menu><li><a>Home</a><li><a>All our news</a></ul><div><p>A story without an article</div></form>", "A story without an article"),
+    ("<div class='wrap has-sidebar'><article><p>Story</article><aside><article>More</article></aside></div><footer>All rights reserved</footer>", "Story"),
+    ("<div class=with-navbar><div class=navbar><a>Home</a></div><p>A story</p></div>", "A story"),
+    ("<article class='post category-social'>Story</article><div id=comments><article>Nice</article></div>", "Story"),
+    ("<div><p>The story itself</div><div class=sidebar><article>Teaser</article></div>", "The story itself"),
+    ("<p>Call us</p><div class=navbar><a>Home</a> <a>All our products</a></div><footer>All rights reserved</footer>", "Call us"),
+])
+def test_names_do_not_cut_what_holds_the_text(html, text):
+    assert main_text._main_text(html, frozenset()) == text
+
+
 def test_url_rules(pages):
     got = {r.page_id: (r.rule, r.verdict) for r in url_rules.judge_urls(pages).collect()}
     assert got == {1: ("example.org/es/", "block"), 2: ("com/fr/", "allow"), 3: (None, "allow"), 4: (None, "allow"), 5: (None, "block"),

@@ -4,7 +4,8 @@ Pages of one host share their layout.  Merging their element trees shows, for ev
 branch, how much it differs from page to page: the entropy of its texts and of its child
 elements.  Menus, notices and footers repeat and have low entropy; articles do not.  Branches
 of low importance are cut from each page, and what their elements are named for counts
-as well, so that hosts with few pages are cleaned too.
+as well, so that hosts with few pages are cleaned too.  A name never cuts what stands around
+the page's article or most of its text.
 """
 
 from __future__ import annotations
@@ -31,6 +32,8 @@ UNSEEN = {"script", "style", "noscript", "template", "svg", "math", "iframe", "o
 # Elements that hold navigation, forms and other surroundings.
 AROUND = {"nav", "footer", "aside", "form", "menu", "dialog", "button", "select", "textarea", "fieldset"}
 MAIN = {"article", "main"}
+# Elements that are surroundings however much text they hold, unless an article stands in them.
+NEVER_WHOLE = AROUND - {"form", "fieldset"} | {"header"}
 # Elements that make up the style tree; the others belong to the branch they stand in.
 BRANCHES = AROUND | MAIN | {"body", "div", "section", "header", "ul", "ol", "dl", "table"}
 # Other elements that begin and end a block of text.
@@ -46,10 +49,13 @@ HEADER_WORDS = re.compile(r"(?<![a-z])(header|masthead)(?![a-z])")
 
 
 class _Branch:
-    __slots__ = ("tag", "path", "main", "cut", "styles", "texts")
+    __slots__ = ("tag", "path", "up", "main", "around", "low", "cut", "running", "styles", "texts")
 
-    def __init__(self, tag: str, path: int, main: bool, cut: bool):
-        self.tag, self.path, self.main, self.cut, self.styles, self.texts = tag, path, main, cut, [], []
+    def __init__(self, tag: str, path: int, up: _Branch | None, around: bool = False, low: bool = False):
+        self.tag, self.path, self.up, self.around = tag, path, up, around
+        self.main = tag in MAIN or up is not None and up.main
+        self.low = low or up is not None and up.low  # cut whatever it holds
+        self.cut, self.running, self.styles, self.texts = False, 0, [], []
 
 
 class _Page(HTMLParser):
@@ -58,19 +64,39 @@ class _Page(HTMLParser):
     def __init__(self, low: frozenset[int] = frozenset()):
         super().__init__(convert_charrefs=True)
         self.low, self.unseen, self.parts = low, [], []
-        self.open = [_Branch("", 0, False, False)]
+        self.open = [_Branch("", 0, None)]
+        self.branches = self.open[:]  # in page order
         self.closed: list[_Branch] = []
-        self.blocks: list[tuple[str, bool]] = []
+        self.blocks: list[tuple[str, _Branch]] = []
+        self.linked, self.running = False, 0
 
     def end_block(self) -> None:
         text = " ".join("".join(self.parts).split())
-        self.parts = []
         if text:
-            here = self.open[-1]
-            for branch in self.open[1:]:
+            for branch in self.open:
                 branch.texts.append(text)
-            if not here.cut:
-                self.blocks.append((text, here.main))
+                branch.running += self.running
+            self.blocks.append((text, self.open[-1]))
+        self.parts, self.running = [], 0
+
+    def cut(self) -> None:
+        """Mark what is cut.  Surroundings by name stay if they hold most of the running text (the
+        text outside links), or the main element, or an article longer than all that is left."""
+
+        def mark() -> None:
+            for branch in self.branches[1:]:
+                branch.cut = branch.low or branch.around or branch.up.cut
+
+        for branch in self.branches:
+            if branch.tag not in NEVER_WHOLE and 2 * branch.running > self.branches[0].running:
+                branch.around = False
+        mark()
+        found = [b for b in self.branches if b.tag in MAIN and b.texts and not b.low]
+        branch = max(found, key=lambda b: (b.tag == "main", b.running), default=None)
+        if branch and branch.cut and (branch.tag == "main" or len("".join(branch.texts)) > sum(len(t) for t, b in self.blocks if not b.cut)):
+            while branch:
+                branch.around, branch = False, branch.up
+            mark()
 
     def handle_starttag(self, tag, attrs):
         if tag in UNSEEN:
@@ -81,15 +107,19 @@ class _Page(HTMLParser):
             self.end_block()
         elif tag == "br":
             self.parts.append(" ")
+        elif tag == "a":
+            self.linked = True
         if tag in BRANCHES:
             up, names = self.open[-1], dict(attrs)
             label = " ".join((names.get(k) or "").lower() for k in ("class", "id", "role")).strip()
             style = re.sub(r"\d{2,}", "", f"{tag} {label}")  # numbers of posts and the like
-            around = (tag in AROUND or "hidden" in names or label and AROUND_WORDS.search(label)
-                      or not up.main and (tag == "header" or label and HEADER_WORDS.search(label)))
+            around = tag not in MAIN and tag != "body" and (
+                tag in AROUND or label and AROUND_WORDS.search(label)
+                or not up.main and (tag == "header" or label and HEADER_WORDS.search(label)))
             path = xxhash.xxh64_intdigest(style, up.path) >> 1
             up.styles.append(style)
-            self.open.append(_Branch(tag, path, up.main or tag in MAIN, up.cut or tag != "body" and bool(around) or path in self.low))
+            self.open.append(_Branch(tag, path, up, bool(around), path in self.low or "hidden" in names and tag != "body"))
+            self.branches.append(self.open[-1])
 
     def handle_endtag(self, tag):
         if self.unseen:
@@ -98,6 +128,8 @@ class _Page(HTMLParser):
             return
         if tag in BLOCKS:
             self.end_block()
+        elif tag == "a":
+            self.linked = False
         if tag in BRANCHES and any(b.tag == tag for b in self.open):
             while (branch := self.open.pop()).tag != tag:
                 self.closed.append(branch)
@@ -110,6 +142,7 @@ class _Page(HTMLParser):
     def handle_data(self, data):
         if not self.unseen:
             self.parts.append(data)
+            self.running += 0 if self.linked else len(data.strip())
 
     def read(self, html: str) -> _Page:
         self.feed(html)
@@ -120,7 +153,9 @@ class _Page(HTMLParser):
 
 
 def _main_text(html: str | None, low: frozenset[int]) -> str:
-    blocks = _Page(low).read(html or "").blocks
+    page = _Page(low).read(html or "")
+    page.cut()
+    blocks = [(text, branch.main) for text, branch in page.blocks if not branch.cut]
     if any(main for _, main in blocks):  # what stands beside the article is not part of it
         blocks = [b for b in blocks if b[1]]
     return "\n".join(text for text, _ in blocks)
