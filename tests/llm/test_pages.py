@@ -46,6 +46,18 @@ def test_names_do_not_cut_what_holds_the_text(html, text):
     assert main_text._main_text(html, frozenset()) == text
 
 
+@pytest.mark.parametrize("html, text", [
+    ("<html><head><title>T</title><meta charset=utf-8><body><p>Story</p></body></html>", "Story"),
+    ("<head><title>T</title>\n<script>var a</script><p>Story", "Story"),
+    ("<head><title>T</title>\nStory", "Story"),
+    ("<head><noscript><img src=x>pixel</noscript><style>p {}</style></head><p>Story", "Story"),
+    ("<p>One</p>\n<iframe src=x></iframe><iframe src=y>\n<p>Two</p><object data=z><p>Three</p>", "One\nTwo\nThree"),
+    ("<head><noscript><link href=x><body><p>Story</p>", "Story"),
+])
+def test_elements_left_open_do_not_hide_the_page(html, text):
+    assert main_text._main_text(html, frozenset()) == text
+
+
 def test_url_rules(pages):
     got = {r.page_id: (r.rule, r.verdict) for r in url_rules.judge_urls(pages).collect()}
     assert got == {1: ("example.org/es/", "block"), 2: ("com/fr/", "allow"), 3: (None, "allow"), 4: (None, "allow"), 5: (None, "block"),

@@ -29,6 +29,8 @@ TEXT_WEIGHT = 0.9
 
 # Elements whose content is never text of the page.
 UNSEEN = {"script", "style", "noscript", "template", "svg", "math", "iframe", "object", "canvas", "audio", "video", "head", "title"}
+# Elements that can stand in a head; any other start tag, or text, ends one that is still open.
+IN_HEAD = {"html", "head", "title", "base", "basefont", "bgsound", "link", "meta", "script", "style", "noscript", "template"}
 # Elements that hold navigation, forms and other surroundings.
 AROUND = {"nav", "footer", "aside", "form", "menu", "dialog", "button", "select", "textarea", "fieldset"}
 MAIN = {"article", "main"}
@@ -69,6 +71,7 @@ class _Page(HTMLParser):
         self.closed: list[_Branch] = []
         self.blocks: list[tuple[str, _Branch]] = []
         self.linked, self.running = False, 0
+        self.html, self.lines, self.last_end = "", [], {}
 
     def end_block(self) -> None:
         text = " ".join("".join(self.parts).split())
@@ -98,8 +101,19 @@ class _Page(HTMLParser):
                 branch.around, branch = False, branch.up
             mark()
 
+    def never_ends(self, tag: str) -> bool:
+        """Whether no end tag follows the start tag at the present position."""
+        if tag not in self.last_end:
+            self.lines = self.lines or [0, *(m.end() for m in re.finditer("\n", self.html))]
+            self.last_end[tag] = max((m.start() for m in re.finditer(rf"</{tag}\b", self.html, re.I)), default=-1)
+        line, column = self.getpos()
+        return self.last_end[tag] < self.lines[line - 1] + column
+
     def handle_starttag(self, tag, attrs):
-        if tag in UNSEEN:
+        if self.unseen[:1] == ["head"] and (tag == "body" or len(self.unseen) == 1 and tag not in IN_HEAD):
+            self.unseen = []
+        # The page goes on after an element that is never closed; a script or style sheet is no text even then.
+        if tag in UNSEEN and (tag in ("head", "script", "style") or not self.never_ends(tag)):
             self.unseen.append(tag)
         if self.unseen:
             return
@@ -140,11 +154,14 @@ class _Page(HTMLParser):
             self.handle_starttag(tag, attrs)
 
     def handle_data(self, data):
+        if self.unseen == ["head"] and data.strip():
+            self.unseen = []
         if not self.unseen:
             self.parts.append(data)
             self.running += 0 if self.linked else len(data.strip())
 
     def read(self, html: str) -> _Page:
+        self.html = html
         self.feed(html)
         self.close()
         self.end_block()
