@@ -72,6 +72,12 @@ def test_fingerprints_and_components(spark, documents):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(set(component.values()))
 
 
+def test_different_texts_of_one_id_are_kept(spark):
+    rows = [(1, "a b c d e"), (1, "v w x y z"), (1, "v w x y z"), (2, "a b c d e"), (None, "k l m n o"), (None, "p q r s t")]
+    kept = simhash.one_of_each_group(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(map(tuple, kept.collect()), key=lambda r: r[1]) == [rows[0], *rows[4:], rows[1]]
+
+
 def test_large_groups_are_compared_in_cells(spark, monkeypatch):
     codes = [0, 1, 3, 7, 0xFF00, 0xFF01, 1 << 63, (1 << 63) | 6]
     frame = spark.createDataFrame([(c - (1 << 64) if c >> 63 else c,) for c in codes], "fingerprint long")

@@ -120,11 +120,11 @@ def near_duplicates(documents: DataFrame, text: str = "text", item: str = "doc_i
 def one_of_each_group(documents: DataFrame, text: str = "text", item: str = "doc_id", **how) -> DataFrame:
     """The document with the smallest id of every group of near-duplicates, with all columns.
 
-    Rows that repeat an id count as one document.  Rows without an id are grouped by
-    their text's hash in its place, after all others.
+    Rows that repeat both id and text count as one document; an id's different texts are
+    documents of their own.  Rows without an id come after all others.
     """
     key = unused(documents, "row_key")
-    keyed = documents.withColumn(key, F.coalesce(F.col(item), F.lit(1 << 62) + F.shiftrightunsigned(F.xxhash64(text), 2)))
+    keyed = documents.withColumn(key, F.struct(F.col(item).isNull().alias("unnamed"), F.col(item).alias("id"), F.xxhash64(text).alias("hash")))
     kept = near_duplicates(keyed, text, key, **how).where(F.col(key) == F.col("component_id")).select(key).distinct()
     return keyed.join(written(kept, "kept-documents"), key, "left_semi").dropDuplicates([key]).drop(key)
 
