@@ -14,9 +14,14 @@ from weaklabel.llm.tables import corpus_table, unused, written
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps documents whose language can be told; texts without a letter go."""
+    """Keeps documents whose language can be told; texts without a letter go.
+
+    Where no document has a language to learn from, all other texts stay."""
+    models = language.train(docs)
+    if not models:
+        return docs.where(language.has_letter(F.col("text")))
     names = unused(docs, "lang_pred"), unused(docs, "score")
-    judged = language.with_language(docs, language.train(docs), names=names)
+    judged = language.with_language(docs, models, names=names)
     return judged.where(F.col(names[0]) != language.UNKNOWN).drop(*names)
 
 

@@ -27,6 +27,12 @@ def test_empty_tables_give_no_rows(spark, empty, query):
     assert query(spark, empty).collect() == []
 
 
+def test_documents_stay_where_no_language_is_known(spark):
+    rows = [(1, "Some text", None), (2, "12 ?", None), (3, None, None), (4, "Ein Text", None)]
+    kept = corpus_pipeline.known_language(spark, spark.createDataFrame(rows, "doc_id long, text string, lang string"), "")
+    assert sorted(r.doc_id for r in kept.collect()) == [1, 4]
+
+
 def test_pipeline_stages(spark, tmp_path):
     names = ["amber", "birch", "cedar", "delta", "ember", "fjord", "grove", "heath", "inlet", "jetty"]
     words = lambda seed, n: " ".join(names[(seed * 7 + i * i * (seed + 3) + i // 5) % 10] + str((seed * i) % 97) for i in range(n))

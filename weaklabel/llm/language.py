@@ -112,6 +112,10 @@ def _decide(classes: list[str], margins: dict[tuple[str, str], np.ndarray], n: i
     return best, sure[np.arange(n), best] if len(classes) > 1 else np.ones(n)
 
 
+def has_letter(text: Column) -> Column:
+    return F.coalesce(text.rlike(r"\p{L}"), F.lit(False))
+
+
 def with_language(documents: DataFrame, models: dict, text: str = "text", names: tuple[str, str] = ("lang_pred", "score")) -> DataFrame:
     """``documents`` with the predicted language and a score from 0 to 1.
 
@@ -153,7 +157,7 @@ def with_language(documents: DataFrame, models: dict, text: str = "text", names:
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(best, pa.string()), pa.array(score)], [*batch.schema.names, *names])
 
     schema = T.StructType([*documents.schema.fields, T.StructField(names[0], T.StringType()), T.StructField(names[1], T.DoubleType())])
-    letters = F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False))
+    letters = has_letter(F.col(text))
     return documents.mapInArrow(predict, schema).withColumns({
         names[0]: F.when(letters, F.col(names[0])).otherwise(UNKNOWN), names[1]: F.when(letters, F.col(names[1])).otherwise(0.0)})
 
