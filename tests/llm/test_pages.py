@@ -86,6 +86,13 @@ def test_archives_round_trip_and_salvage(spark, pages, tmp_path):
         assert sorted((r.start, r.end) for r in rows if not r.headers) == [(start, start + len(members[2]) + 5), (size - 50, size)]
 
 
+def test_archived_pages_without_id(spark, tmp_path):
+    rows = [(1, "http://a.org", "one"), (None, "http://b.org", "three"), (None, None, "x" * 1500), (7, None, "x" * 1500)]
+    spark.createDataFrame(rows, "page_id long, url string, html string").write.parquet(f"{tmp_path}/pages.parquet")
+    got = [(r.page_id, r.payload_bytes, r.record_type, r.refers_to) for r in warc.archived_pages(spark, str(tmp_path)).collect()]
+    assert sorted(got, key=repr) == [(1, 3, "response", None), (7, 1500, "response", None), (None, 1500, "revisit", 7), (None, 5, "response", None)]
+
+
 def test_token_counts_across_blocks(spark, tmp_path):
     lengths = [5, 0, 0, 700, 3, 41, 0]
     tokens = np.concatenate([np.append(np.ones(n, "<u2"), 9) for n in lengths] + [np.ones(4)]).astype("<u2")

@@ -219,10 +219,10 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all pages as archives, read them back, and describe every page's record."""
     folder = run_folder(spark, "archives")
     paths = write_archives(corpus_table(spark, data_dir, "pages"), folder)
-    number = lambda header: F.regexp_extract(F.col("headers")[header], r"<urn:page:(-?\d+)>", 1)
+    number = lambda header: F.nullif(F.regexp_extract(F.col("headers")[header], r"<urn:page:(-?\d+)>", 1), F.lit("")).cast("bigint")
     http = F.regexp_extract(F.decode(F.substring("block", 1, 200), "ISO-8859-1"), r"\r\nContent-Length: (\d+)\r\n", 1)
     return read_archives(spark, paths).where("headers is not null").select(
-        number("warc-record-id").cast("bigint").alias("page_id"), http.cast("bigint").alias("payload_bytes"),
+        number("warc-record-id").alias("page_id"), http.cast("bigint").alias("payload_bytes"),
         F.regexp_replace(F.col("headers")["warc-payload-digest"], "^sha1:", "").alias("payload_digest"),
         F.col("headers")["warc-type"].alias("record_type"),
-        F.nullif(number("warc-refers-to"), F.lit("")).cast("bigint").alias("refers_to"))
+        number("warc-refers-to").alias("refers_to"))
