@@ -1,5 +1,7 @@
 """Page, archive, token file and vector operators over small rows, odd ones included."""
 
+import base64
+import gzip
 import hashlib
 import os
 
@@ -86,6 +88,19 @@ def test_archives_round_trip_and_salvage(spark, pages, tmp_path):
         assert sorted((r.start, r.end) for r in rows if not r.headers) == [(start, start + len(members[2]) + 5), (size - 50, size)]
 
 
+def test_archives_compressed_as_a_whole_and_base32_digests(tmp_path):
+    def record(i, block, stated):
+        digest = base64.b32encode(hashlib.sha1(stated).digest()).decode()
+        return f"WARC/1.0\r\nWARC-Record-ID: {i}\r\nWARC-Block-Digest: sha1:{digest}\r\nContent-Length: {len(block)}\r\n\r\n".encode() + block + b"\r\n\r\n"
+
+    # Made-up damage: the second block is not the one that its digest was taken of.
+    text = record(0, b"zero", b"zero") + record(1, b"0ne", b"one") + record(2, b"two", b"two")
+    for name, data in (("a.warc", text), ("a.warc.gz", gzip.compress(text))):
+        (tmp_path / name).write_bytes(data)
+        rows = list(warc.salvage(f"file://{tmp_path}/{name}", 0, len(data), len(data)))
+        assert [(h and h["warc-record-id"], b) for *_, h, b in rows] == [("0", b"zero"), (None, None), ("2", b"two")]
+
+
 def test_archived_pages_without_id(spark, tmp_path):
     rows = [(1, "http://a.org", "one"), (None, "http://b.org", "three"), (None, None, "x" * 1500), (7, None, "x" * 1500)]
     spark.createDataFrame(rows, "page_id long, url string, html string").write.parquet(f"{tmp_path}/pages.parquet")

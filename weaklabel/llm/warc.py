@@ -7,6 +7,7 @@ place that passes them all, goes on from there and reports the bytes in between.
 
 from __future__ import annotations
 
+import base64
 import hashlib
 import re
 import uuid
@@ -131,40 +132,62 @@ def _unpacked(source: _Bytes, at: int) -> tuple[bytes, int] | None:
     return b"".join(parts), end - len(unpack.unused_data)
 
 
-def _checked(source: _Bytes, at: int) -> tuple[dict[str, str], bytes, int] | None:
-    """Headers, block and end of the record at a position, or None if any check fails."""
+def _sound(digest: str, block: bytes) -> bool:
+    """Whether a block has the stated SHA-1 digest, in hexadecimal or base32; others are not checked."""
+    kind, _, stated = digest.partition(":")
+    own = hashlib.sha1(block)
+    known = {40: own.hexdigest().upper(), 32: base64.b32encode(own.digest()).decode()}
+    return kind.lower() != "sha1" or known.get(len(stated), stated.upper()) == stated.upper()
+
+
+def _head(text: bytes, at: int) -> tuple[dict[str, str], int, int] | None:
+    """Headers of the record at a position, and where its block begins and ends."""
+    split = text.find(b"\r\n\r\n", at)
+    if split < 0 or not text.startswith(VERSION, at):
+        return None
+    head = {k.strip().lower(): v.strip() for k, _, v in (x.partition(":") for x in text[at:split].decode("utf-8", "replace").split("\r\n")[1:])}
+    if not re.fullmatch(r"\d{1,15}", length := head.get("content-length", "")):
+        return None
+    return head, split + 4, split + 4 + int(length)
+
+
+def _checked(source: _Bytes, at: int) -> tuple[list[tuple[dict[str, str] | None, bytes | None]], int] | None:
+    """Headers and block of every record of the member, or of the plain record, at a position, and
+    its end; None if no record there passes all checks.  Bad records among a member's sound
+    ones have neither headers nor block."""
     packed = source.get(at, at + 3) == MEMBER
     if packed:
         if (member := _unpacked(source, at)) is None:
             return None
         text, end = member
-        split = text.find(b"\r\n\r\n")
     else:
-        text, split, reach = source.get(at, at + 4096), -1, 4096
-        while (split := text.find(b"\r\n\r\n")) < 0 and len(text) == reach and reach < 1 << 20:
+        text, reach = source.get(at, at + 4096), 4096
+        while text.startswith(VERSION) and b"\r\n\r\n" not in text and len(text) == reach and reach < 1 << 20:
             reach *= 2
             text = source.get(at, at + reach)
-    if split < 0 or not text.startswith(VERSION):
-        return None
-    head = {k.strip().lower(): v.strip() for k, _, v in (x.partition(":") for x in text[:split].decode("utf-8", "replace").split("\r\n")[1:])}
-    if not re.fullmatch(r"\d{1,15}", length := head.get("content-length", "")):
-        return None
-    first, last = split + 4, split + 4 + int(length)
-    if packed:
-        whole = text[last:] == b"\r\n\r\n"
-    else:
-        text, end = source.get(at, at + last + 4), at + last + 4
-        whole = text[last:] == b"\r\n\r\n"
-    block = text[first:last]
-    kind, _, digest = head.get("warc-block-digest", "").partition(":")
-    if not whole or kind == "sha1" and len(digest) == 40 and hashlib.sha1(block).hexdigest() != digest.lower():
-        return None
-    return head, block, end
+        if (found := _head(text, 0)) is None:
+            return None
+        end = at + found[2] + 4
+        text = source.get(at, end)
+    records, place = [], 0
+    while place < len(text):
+        found = _head(text, place)
+        if found and text[found[2] : found[2] + 4] == b"\r\n\r\n" and _sound(found[0].get("warc-block-digest", ""), block := text[found[1] : found[2]]):
+            records.append((found[0], block))
+            place = found[2] + 4
+        elif not packed:
+            return None
+        else:
+            if not records or records[-1][0] is not None:
+                records.append((None, None))
+            place = text.find(VERSION, place + 1)
+            place = len(text) if place < 0 else place
+    return (records, end) if any(head is not None for head, _ in records) else None
 
 
 def salvage(uri: str, start: int, stop: int, size: int) -> Iterator[tuple[int, int, dict[str, str] | None, bytes | None]]:
     """Records (start, end, headers, block) that begin in [start, stop), and gaps, which have
-    neither headers nor block.  A part reports the gap that follows its last record, however
+    neither headers nor block.  Records of one compressed member share its start and end.  A part reports the gap that follows its last record, however
     far it reaches, so a later part keeps silent until its first record."""
     source, at, gap, silent = _Bytes(uri, start, size), start, None, start > 0
     while at < size:
@@ -180,8 +203,9 @@ def salvage(uri: str, start: int, stop: int, size: int) -> Iterator[tuple[int, i
         if at >= stop:
             return
         gap, silent = None, False
-        yield at, record[2], record[0], record[1]
-        at = record[2]
+        for head, block in record[0]:
+            yield at, record[1], head, block
+        at = record[1]
         source.forget(at)
     if gap is not None:
         yield gap, size, None, None
