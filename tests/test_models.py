@@ -3,11 +3,14 @@
 import os
 
 import numpy as np
+import pytest
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from weaklabel.operators.analysis import vote_moments
 from weaklabel.operators.models import soft_label_rows
 from weaklabel.operators.voting import fit_label_model, moments_matrix
-from weaklabel.plans import classifiers, label_model
+from weaklabel.plans import augmentation, classifiers, label_model
 
 
 def test_label_model_recovers_planted_rates():
@@ -52,3 +55,29 @@ def test_soft_label_rows_weights_sum_to_one(spark):
 def test_weak_classifier_beats_chance_on_held_out_gold(spark, data_root):
     row = classifiers.spam_weak_classifier_job(spark, os.path.join(data_root, "sf0.01")).first()
     assert row.n_test > 100 and row.accuracy > 0.65
+
+
+@pytest.fixture(scope="module")
+def planted_comments(spark, data_root, tmp_path_factory):
+    """The small tables with made-up comments, in which rules and gold agree on the class of most."""
+    folder = str(tmp_path_factory.mktemp("planted"))
+    for name in ("lexicon", "person_names", "thesaurus"):
+        spark.read.parquet(os.path.join(data_root, "sf0.001", f"{name}.parquet")).write.parquet(os.path.join(folder, f"{name}.parquet"))
+    spam, ham = "please subscribe to my channel number {} http://x.test/{}", "great song number {} {}"
+    rows = [(i, f"a{i % 7}", None, (spam if i % 2 else ham).format(i % 13, i % 5), "v", i % 2) for i in range(600)]
+    spark.createDataFrame(rows, "comment_id long, author string, posted_at timestamp, text string, video string, label int").write.parquet(
+        os.path.join(folder, "comments.parquet"))
+    return folder
+
+
+@pytest.mark.parametrize("query", [
+    classifiers.logreg_hard, classifiers.spam_weak_classifier_job, classifiers.logreg_soft, classifiers.mlp_classifier,
+    classifiers.slice_aware_classifier, classifiers.spam_slice_classifier_job, augmentation.compare_training_sets,
+    augmentation.quickstart_label_augment_train_job], ids=lambda q: q.__name__)
+def test_classifiers_after_an_observation(spark, planted_comments, query):
+    seen = Observation("rows seen")
+    spark.range(3).observe(seen, F.count(F.lit(1)).alias("n")).collect()
+    assert seen.get["n"] == 3
+    rows = query(spark, planted_comments).collect()
+    scores = [r[c] for r in rows for c in ("accuracy", "test_accuracy") if c in r]
+    assert rows and min(s for s in scores if s is not None) > 0.9

@@ -7,12 +7,14 @@ no term is dropped, however large the vocabulary, and none passes through the dr
 
 from __future__ import annotations
 
+from pyspark.ml import Estimator, Model
 from pyspark.ml.classification import LinearSVC, LogisticRegression, MultilayerPerceptronClassifier
 from pyspark.ml.feature import HashingTF, RegexTokenizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weaklabel.functions.text import FEATURE_TOKEN_RE
+from weaklabel.session import run_folder
 
 # Columns of hashed terms; rare terms may share one.
 FEATURES = 1 << 18
@@ -73,5 +75,15 @@ def with_slice_experts(df: DataFrame, slices: list[str], width: int = 2 * FEATUR
     return HashingTF(inputCol="_all_terms", outputCol="features", numFeatures=width).transform(terms).drop("_all_terms")
 
 
+def fitted(estimator: Estimator, train: DataFrame) -> Model:
+    """The model of ``estimator`` without its training summary, by a round trip through the
+    shared folder.  A summary holds the session it was made in, and after any use of
+    ``Observation`` a session can no longer be sent to the tasks that score rows."""
+    path = run_folder(train.sparkSession, "models")
+    model = estimator.fit(train)
+    model.write().save(path)
+    return type(model).load(path)
+
+
 def accuracy_of(pred: DataFrame, gold: str = "label", p: str = "prediction") -> Column:
     return F.try_divide(F.count_if(F.col(gold) == F.col(p)), F.count(F.lit(1))).cast("double")

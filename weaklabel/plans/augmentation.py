@@ -127,7 +127,7 @@ def _fit_and_score(train: DataFrame, test: DataFrame, name: str) -> tuple:
     n = tr.count()
     if n == 0 or tr.select("label").distinct().count() < 2:
         return name, n, None
-    model = models.logistic_regression(n_weight=n).fit(tr)
+    model = models.fitted(models.logistic_regression(n_weight=n), tr)
     pred = model.transform(te)
     return name, n, pred.agg(models.accuracy_of(pred, "gold")).first()[0]
 

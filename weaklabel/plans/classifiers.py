@@ -62,7 +62,7 @@ def logreg_hard(spark: SparkSession, data_dir: str) -> DataFrame:
     tr, (te,) = models.featurize(train, [test])
     tr = checkpointed(tr)
     n = tr.count()
-    model = models.logistic_regression(n_weight=n).fit(tr)
+    model = models.fitted(models.logistic_regression(n_weight=n), tr)
     return _metrics_row(spark, "logreg_hard", n, model.transform(te))
 
 
@@ -84,7 +84,7 @@ def spam_weak_classifier_job(spark: SparkSession, data_dir: str, out_dir: str |
     tr, (te,) = models.featurize(train, [test])
     tr = checkpointed(tr)
     n_weight = tr.agg(F.sum("weight")).first()[0] or 0.0
-    model = models.logistic_regression(n_weight=n_weight, weight="weight").fit(tr)
+    model = models.fitted(models.logistic_regression(n_weight=n_weight, weight="weight"), tr)
     path = os.path.join(out, "test_predictions")
     model.transform(te).select("comment_id", "gold", F.col("prediction").cast("int").alias("pred")) \
         .write.mode("errorifexists").parquet(path)
@@ -106,7 +106,7 @@ def logreg_soft(spark: SparkSession, data_dir: str) -> DataFrame:
     n_weight = tr.agg(F.sum("weight")).first()[0] or 0.0
     rows, best, best_acc, since = [], None, -1.0, 0
     for budget in ITERATION_BUDGETS:
-        model = models.logistic_regression(n_weight=n_weight, weight="weight", max_iter=budget).fit(tr)
+        model = models.fitted(models.logistic_regression(n_weight=n_weight, weight="weight", max_iter=budget), tr)
         v_acc = model.transform(va).agg(models.accuracy_of(va, "gold")).first()[0]
         t_acc = model.transform(te).agg(models.accuracy_of(te, "gold")).first()[0]
         rows.append((budget, v_acc, t_acc))
@@ -127,7 +127,7 @@ def mlp_classifier(spark: SparkSession, data_dir: str, hidden: int = 16, width:
     train, test = _train_test(weak_comments(spark, data_dir))
     tr, (te,) = models.featurize(train, [test], width=width)
     tr = checkpointed(tr)
-    model = models.perceptron(width, hidden).fit(tr)
+    model = models.fitted(models.perceptron(width, hidden), tr)
     return _metrics_row(spark, "mlp", tr.count(), model.transform(te))
 
 
@@ -149,7 +149,7 @@ def slice_aware_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     tr, (ev,) = models.featurize(train, [scored_rows])
     tr = checkpointed(models.with_slice_experts(tr, SLICE_NAMES))
     ev = models.with_slice_experts(ev, SLICE_NAMES)
-    model = models.logistic_regression(n_weight=tr.count()).fit(tr)
+    model = models.fitted(models.logistic_regression(n_weight=tr.count()), tr)
     pred = model.transform(ev).withColumn("pred", F.col("prediction").cast("int"))
     return slice_scores(pred, "gold", "pred", by=["split"])
 
@@ -170,7 +170,7 @@ def mail_svm_job(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = lines.join(kept, "line_id", "left").withColumn("_tokens", F.coalesce("_tokens", F.array().cast("array<string>")))
     feats = checkpointed(HashingTF(inputCol="_tokens", outputCol="features", numFeatures=models.FEATURES).transform(rows))
     train = feats.where(~F.col("is_test"))
-    pred = models.linear_svm().fit(train).transform(feats.where(F.col("is_test")))
+    pred = models.fitted(models.linear_svm(), train).transform(feats.where(F.col("is_test")))
     a = pred.agg(F.count(F.lit(1)).alias("n_test"), models.accuracy_of(pred, "label").alias("accuracy"))
     return a.select(F.lit(train.count()).cast("bigint").alias("n_train"), F.col("n_test").cast("bigint"),
                     F.lit(frequent.count()).cast("bigint").alias("n_terms"), "accuracy")
