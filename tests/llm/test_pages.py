@@ -35,6 +35,16 @@ def test_branches_that_repeat_on_a_site_are_cut(spark):
     assert text == {f"Story {i} of {i}\nThe end" for i in range(20)}
 
 
+@pytest.mark.parametrize("html", [
+    "<div class=k0><a>{1}</a></div><div class=k1>Date {0}</div><article class=k2><h1>Our story</h1><div class=k3><p>It was long.</div></article><footer>F</footer>",
+    "<div class=k0><a>{1}</a></div><div class=k1>Date {0}</div><div class=k2><h1>Our story</h1><section><p>It was long.</section></div><footer>F</footer>",
+])
+def test_an_article_shown_on_many_pages_of_a_site_stays(spark, html):
+    rows = [(i, "http://one.net/", html.format(i, "menu " * i)) for i in range(20)]
+    text = [r.text for r in main_text.with_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()]
+    assert len(text) == 20 and all(t.endswith("Our story\nIt was long.") for t in text)
+
+
 @pytest.mark.parametrize("html, text", [
     ("<body><form id=f><nav>Menu</nav><main><p>Story</main><div class=footer>All rights reserved</div></form>", "Story"),
     ("<form><ul class=menu><li><a>Home</a><li><a>All our news</a></ul><div><p>A story without an article</div></form>", "A story without an article"),

@@ -3,13 +3,13 @@
 import pytest
 
 import corpus_pipeline
-from weaklabel.llm import decontaminate, language, main_text, mixing, repeats, simhash, url_rules, vectors, warc
+from weaklabel.llm import decontaminate, language, main_text, mixing, quality, repeats, search, simhash, url_rules, vectors, warc
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 QUERIES = [
     decontaminate.contaminated_documents, main_text.page_texts, simhash.similar_documents, vectors.linked_vectors,
     mixing.mixed_documents, url_rules.judged_pages, repeats.deduplicated_bytes, language.identified_documents,
-    warc.archived_pages, corpus_pipeline.run,
+    warc.archived_pages, quality.judged_documents, search.documents_for_items, corpus_pipeline.run,
 ]
 
 
@@ -17,7 +17,7 @@ QUERIES = [
 def empty(spark, tmp_path_factory):
     folder = f"file://{tmp_path_factory.mktemp('empty')}"
     for name, schema in {"documents": DOCUMENTS, "benchmark": "item_id long, text string", "pages": "page_id long, url string, html string",
-                         "embeddings": "vec_id long, embedding array<float>, label int"}.items():
+                         "embeddings": "vec_id long, embedding array<float>, label int", "labels": "doc_id long, quality int, toxic int"}.items():
         spark.createDataFrame([], schema).write.parquet(f"{folder}/{name}.parquet")
     return folder
 
@@ -29,10 +29,18 @@ def test_empty_tables_give_no_rows(spark, empty, query):
 
 def test_documents_stay_where_no_language_is_known(spark):
     rows = [(1, "Some text", None), (2, "12 ?", None), (3, None, None), (4, "Ein Text", None)]
-    kept = corpus_pipeline.known_language(spark, spark.createDataFrame(rows, "doc_id long, text string, lang string"), "")
+    kept = corpus_pipeline.wanted_languages(spark, spark.createDataFrame(rows, "doc_id long, text string, lang string"), "")
     assert sorted(r.doc_id for r in kept.collect()) == [1, 4]
 
 
+def test_documents_in_other_languages_go(spark):
+    words = {"en": "the and thing with", "it": "gli della perche questo"}
+    rows = [(i, f"{words[code]} {i} {words[code][::3]}", code) for i, code in enumerate(["en", "it"] * 40)]
+    rows += [(90, "the thing and the thing with", None), (91, "perche gli della questo", None), (92, "?", "en")]
+    kept = corpus_pipeline.wanted_languages(spark, spark.createDataFrame(rows, "doc_id long, text string, lang string"), "")
+    assert sorted(r.doc_id for r in kept.collect()) == [*range(0, 80, 2), 90]
+
+
 def test_pipeline_stages(spark, tmp_path):
     names = ["amber", "birch", "cedar", "delta", "ember", "fjord", "grove", "heath", "inlet", "jetty"]
     words = lambda seed, n: " ".join(names[(seed * 7 + i * i * (seed + 3) + i // 5) % 10] + str((seed * i) % 97) for i in range(n))
@@ -50,7 +58,7 @@ def test_pipeline_stages(spark, tmp_path):
         docs = corpus_pipeline.written(stage(spark, docs, folder), name)
         assert docs.columns[:5] == ["doc_id", "text", "lang", "source", "n_chars"] and len(docs.columns) == 9
         ids[name] = {r.doc_id: r.text for r in docs.collect()}
-    assert set(ids["known_language"]) == {1, 2, 3, 4, 5, 9, 10, None}
+    assert set(ids["wanted_languages"]) == {1, 2, 3, 4, 5, 9, 10, None}
     assert set(ids["one_of_near_duplicates"]) == {1, 3, 4, 5, 9, 10, None}
     assert all(shared not in t for t in ids["without_repeated_passages"].values())
     assert ids["without_repeated_passages"][3].startswith(words(4, 49)) and ids["without_repeated_passages"][9] == texts[9]

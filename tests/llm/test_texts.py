@@ -156,3 +156,12 @@ def test_language_is_learned(spark):
     assert {(r.lang_pred, r.score) for r in out if r.doc_id >= 200} == {("und", 0.0)}
     assert all(0 <= r.score <= 1 for r in out)
     assert language.with_language(docs.limit(1), language.train(docs.limit(0))).first().lang_pred == "und"
+
+
+def test_languages_may_be_named_like_anything(spark):
+    # An empty code, and one that is also the name of a family of the table.
+    words = {"": "zu vor hinter", "romance": "qax wix yox", "fr": "le chat noir est"}
+    rows = [(i, f"{words[code]} {i % 9} {words[code][::2]}", code) for i, code in enumerate(list(words) * 40)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    out = language.with_language(docs, language.train(docs.where("doc_id % 5 > 0"))).collect()
+    assert all(r.lang_pred == r.lang for r in out)

@@ -41,8 +41,8 @@ _CLASS[128:] = np.arange(128, 256)
 
 
 def family_of(language: str) -> str:
-    """A language outside the table is a family of its own."""
-    return next((f for f, members in FAMILIES.items() if language in members), language)
+    """A language outside the table is a family of its own, whatever its name."""
+    return next((f for f, members in FAMILIES.items() if language in members), f"only {language}")
 
 
 def _trigrams(data: np.ndarray) -> np.ndarray:
@@ -63,8 +63,8 @@ def _frequencies(column: pa.Array) -> np.ndarray:
 
 
 def train(labelled: DataFrame, text: str = "text", language: str = "lang", item: str = "doc_id",
-          rows: int = TRAINING_ROWS) -> dict[str, dict[tuple[str, str], tuple[np.ndarray, float]]]:
-    """Fit the pairwise machines; the key "" holds those between families.
+          rows: int = TRAINING_ROWS) -> dict[str | None, tuple[list[str], dict[tuple[str, str], tuple[np.ndarray, float]]]]:
+    """Fit the pairwise machines; the key None holds those between families.
 
     Of each language, the share of documents that gives about ``rows`` is drawn by the
     hash of their ids.  Rows without language are left out.
@@ -86,7 +86,7 @@ def train(labelled: DataFrame, text: str = "text", language: str = "lang", item:
     families = defaultdict(list)
     for code in sorted(counts):
         families[family_of(code)].append(code)
-    groups = {"": {f: tuple(members) for f, members in families.items()}} | {
+    groups = {None: {f: tuple(members) for f, members in families.items()}} | {
         f: {m: (m,) for m in members} for f, members in families.items()}
     models = {}
     for name, classes in groups.items():
@@ -147,8 +147,8 @@ def with_language(documents: DataFrame, models: dict, text: str = "text", names:
             column = {pair[:2]: margins[:, k] for k, pair in enumerate(pairs)}
             best, score = np.full(n, UNKNOWN, object), np.zeros(n)
             if models:
-                families, fits = models[""]
-                of, sure = _decide(families, {p: column["", p] for p in fits}, n)
+                families, fits = models[None]
+                of, sure = _decide(families, {p: column[None, p] for p in fits}, n)
                 for f, name in enumerate(families):
                     own = np.flatnonzero(of == f)
                     classes, fits = models[name]

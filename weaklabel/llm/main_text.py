@@ -4,13 +4,15 @@ Pages of one host share their layout.  Merging their element trees shows, for ev
 branch, how much it differs from page to page: the entropy of its texts and of its child
 elements.  Menus, notices and footers repeat and have low entropy; articles do not.  Branches
 of low importance are cut from each page, and what their elements are named for counts
-as well, so that hosts with few pages are cleaned too.  A name never cuts what stands around
-the page's article or most of its text.
+as well, so that hosts with few pages are cleaned too.  Neither cuts the page's article or what
+stands around it, even where a host shows the same article on many pages, nor most of the text of
+a page without one.
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -51,14 +53,20 @@ HEADER_WORDS = re.compile(r"(?<![a-z])(header|masthead)(?![a-z])")
 
 
 class _Branch:
-    __slots__ = ("tag", "path", "up", "main", "around", "low", "cut", "running", "styles", "texts")
+    __slots__ = ("tag", "path", "up", "main", "around", "low", "hidden", "cut", "running", "styles", "texts")
 
-    def __init__(self, tag: str, path: int, up: _Branch | None, around: bool = False, low: bool = False):
-        self.tag, self.path, self.up, self.around = tag, path, up, around
+    def __init__(self, tag: str, path: int, up: _Branch | None, around: bool = False, low: bool = False, hidden: bool = False):
+        self.tag, self.path, self.up, self.around, self.low = tag, path, up, around, low
         self.main = tag in MAIN or up is not None and up.main
-        self.low = low or up is not None and up.low  # cut whatever it holds
+        self.hidden = hidden or up is not None and up.hidden  # cut whatever it holds
         self.cut, self.running, self.styles, self.texts = False, 0, [], []
 
+    def above(self) -> Iterator[_Branch]:
+        branch = self.up
+        while branch:
+            yield branch
+            branch = branch.up
+
 
 class _Page(HTMLParser):
     """Reads a page into blocks of text and the branches of its style tree."""
@@ -83,22 +91,37 @@ class _Page(HTMLParser):
         self.parts, self.running = [], 0
 
     def cut(self) -> None:
-        """Mark what is cut.  Surroundings by name stay if they hold most of the running text (the
-        text outside links), or the main element, or an article longer than all that is left."""
+        """Mark what is cut.  Surroundings by name, and branches of low importance, stay if they hold
+        most of the running text (the text outside links), or the main element, or an article
+        longer than all that is left."""
 
         def mark() -> None:
             for branch in self.branches[1:]:
-                branch.cut = branch.low or branch.around or branch.up.cut
-
+                branch.cut = branch.hidden or branch.low or branch.around or branch.up.cut
+
+        def keep(branch: _Branch) -> None:
+            """Of a text that repeats as a whole, every part repeats: importance cuts none of them."""
+            if branch.low:
+                whole = {branch}
+                for other in self.branches:
+                    if other.up in whole:
+                        whole.add(other)
+                for other in whole:
+                    other.low = False
+            branch.around = False
+
+        found = [b for b in self.branches if b.tag in MAIN and b.texts and not b.hidden]
+        around_main = {above for b in found for above in b.above()}
         for branch in self.branches:
-            if branch.tag not in NEVER_WHOLE and 2 * branch.running > self.branches[0].running:
-                branch.around = False
+            if branch.tag not in NEVER_WHOLE and 2 * branch.running > self.branches[0].running and (
+                    not branch.low or not found or branch.main or branch in around_main):
+                keep(branch)
         mark()
-        found = [b for b in self.branches if b.tag in MAIN and b.texts and not b.low]
         branch = max(found, key=lambda b: (b.tag == "main", b.running), default=None)
         if branch and branch.cut and (branch.tag == "main" or len("".join(branch.texts)) > sum(len(t) for t, b in self.blocks if not b.cut)):
-            while branch:
-                branch.around, branch = False, branch.up
+            keep(branch)
+            for branch in branch.above():
+                branch.around = branch.low = False
             mark()
 
     def never_ends(self, tag: str) -> bool:
@@ -132,7 +155,7 @@ class _Page(HTMLParser):
                 or not up.main and (tag == "header" or label and HEADER_WORDS.search(label)))
             path = xxhash.xxh64_intdigest(style, up.path) >> 1
             up.styles.append(style)
-            self.open.append(_Branch(tag, path, up, bool(around), path in self.low or "hidden" in names and tag != "body"))
+            self.open.append(_Branch(tag, path, up, bool(around), path in self.low, "hidden" in names and tag != "body"))
             self.branches.append(self.open[-1])
 
     def handle_endtag(self, tag):
