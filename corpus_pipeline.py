@@ -13,8 +13,13 @@ from weaklabel.llm import decontaminate, language, mixing, repeats, simhash
 from weaklabel.llm.tables import corpus_table, unused, written
 
 
-def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps documents whose language can be told; texts without a letter go.
+# Languages of the training mix.
+LANGUAGES = ("de", "en", "es", "fr")
+
+
+def wanted_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Keeps documents that are found to be in one of ``LANGUAGES``, whatever they are labelled;
+    texts without a letter go.
 
     Where no document has a language to learn from, all other texts stay."""
     models = language.train(docs)
@@ -22,7 +27,7 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
         return docs.where(language.has_letter(F.col("text")))
     names = unused(docs, "lang_pred"), unused(docs, "score")
     judged = language.with_language(docs, models, names=names)
-    return judged.where(F.col(names[0]) != language.UNKNOWN).drop(*names)
+    return judged.where(F.col(names[0]).isin(*LANGUAGES)).drop(*names)
 
 
 def one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -47,7 +52,7 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 STAGES = [
-    ("known_language", known_language),
+    ("wanted_languages", wanted_languages),
     ("one_of_near_duplicates", one_of_near_duplicates),
     ("without_repeated_passages", without_repeated_passages),
     ("without_benchmarks", without_benchmarks),
