@@ -60,6 +60,12 @@ def remove_links(text: Column) -> Column:
     return F.regexp_replace(text, LINK_RE, "")
 
 
+def same_text(text: Column) -> Column:
+    """Text in lower case, trimmed, with each run of Unicode white space as one space: equal for
+    texts that differ in nothing else.  NULL where nothing is left."""
+    return F.nullif(F.trim(F.regexp_replace(F.lower(text), f"[{WS_CLASS}]+", " ")), F.lit(""))
+
+
 def clean_text(text: Column) -> Column:
     """Links removed; all but ASCII letters, digits, '/', apostrophe and space become a
     space; trimmed; space runs collapsed.  Case is kept."""

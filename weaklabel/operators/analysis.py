@@ -12,7 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-
+from weaklabel.functions.text import feature_tokens
+from weaklabel.operators.features import bigrams
 
 def vote_stats(df: DataFrame, votes: str = "votes", cardinality: int = 2) -> DataFrame:
     """Adds ``n_votes`` (non-abstaining votes) and ``n_distinct`` (distinct non-abstaining votes)."""
@@ -106,6 +107,49 @@ def vote_count_distribution(df: DataFrame, n_rules: int, votes: str = "votes") -
     return full.withColumn("share", F.try_divide(F.col("n"), total).cast("double"))
 
 
+def removal_report(df: DataFrame, rule_names: Sequence[str], votes: str = "votes", gold: str = "label") -> DataFrame:
+    """``left_out, n_labeled, n_gold, n_correct, accuracy, n_changed``: what the majority vote of all rules
+    (``left_out`` is 'none') and of all but one says.
+
+    ``n_changed`` counts rows whose class differs from that of the full vote.  The vote without a rule
+    follows from the full count less the rule's own vote, so one pass over the vote patterns serves all."""
+    def sign(v: F.Column) -> F.Column:
+        return F.when(v == 1, 1).when(v == 0, -1).otherwise(0)
+
+    def majority(lead: F.Column) -> F.Column:
+        return F.when(lead > 0, 1).when(lead < 0, 0)
+
+    pats = df.groupBy(F.col(votes).alias("_v"), F.col(gold).alias("_g")).agg(F.count(F.lit(1)).alias("_c"))
+    pats = pats.withColumn("_lead", F.aggregate("_v", F.lit(0), lambda s, v: s + sign(v)))
+    own = {"none": F.lit(0)} | {name: sign(F.col("_v")[j]) for j, name in enumerate(rule_names)}
+    cases = F.array(*[F.struct(F.lit(name).alias("left_out"), majority(F.col("_lead") - vote).alias("_label")) for name, vote in own.items()])
+    rows = pats.select("_g", "_c", majority(F.col("_lead")).alias("_full"), F.inline(cases))
+    labelled, known = F.col("_label").isNotNull(), F.col("_g").isNotNull()
+    sums = {"n_labeled": labelled, "n_gold": labelled & known, "n_correct": F.coalesce(F.col("_label") == F.col("_g"), F.lit(False)),
+            "n_changed": ~F.col("_label").eqNullSafe(F.col("_full"))}
+    counted = rows.groupBy("left_out").agg(*[F.sum(F.when(cond, F.col("_c"))).alias(name) for name, cond in sums.items()])
+    grid = df.sparkSession.createDataFrame([(name,) for name in own], "left_out string")
+    n = {name: F.coalesce(name, F.lit(0)).cast("bigint") for name in sums}
+    return grid.join(counted, "left_out", "left").select(
+        "left_out", *[n[c].alias(c) for c in ("n_labeled", "n_gold", "n_correct")],
+        F.try_divide(n["n_correct"], n["n_gold"]).cast("double").alias("accuracy"), n["n_changed"].alias("n_changed"))
+
+
+def term_report(df: DataFrame, text: str = "text", votes: str = "votes", gold: str = "label") -> DataFrame:
+    """``term, n, n_spam, n_ham, n_new, vote, accuracy`` per token and pair of adjacent tokens.
+
+    A row counts once for each of its terms: in ``n``, under its gold class, and in ``n_new`` if no rule votes on
+    it.  ``vote`` is the class that more of the term's rows have, and ``accuracy`` the share of those with gold."""
+    tokens = df.where(F.col(text).isNotNull()).select(
+        feature_tokens(F.col(text)).alias("_toks"), F.col(gold).alias("_g"), (F.array_max(votes) < 0).alias("_new"))
+    terms = tokens.select(F.explode(F.array_distinct(F.concat("_toks", bigrams(F.col("_toks"))))).alias("term"), "_g", "_new")
+    spam, ham = F.col("n_spam"), F.col("n_ham")
+    return terms.groupBy("term").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col("_g") == 1).alias("n_spam"), F.count_if(F.col("_g") == 0).alias("n_ham"),
+        F.count_if("_new").alias("n_new")).withColumns({
+            "vote": F.when(spam > ham, 1).when(ham > spam, 0), "accuracy": F.try_divide(F.greatest(spam, ham), spam + ham).cast("double")})
+
+
 def indicator_grid(spark: SparkSession, rule_names: Sequence[str], cardinality: int = 2) -> DataFrame:
     """All (rule, vote) indicator pairs: (m*k)^2 rows, derived from the rule list."""
     ind = [(r, c) for r in rule_names for c in range(cardinality)]

@@ -67,6 +67,32 @@ def _as_matrix(series: pd.Series) -> np.ndarray:
     return np.stack([np.asarray(v, dtype=float) for v in series])
 
 
+def group_distances(rows: DataFrame, group: str, gold: str = "gold", counts: str = "counts") -> DataFrame:
+    """``group, n_spam, n_ham, spam_spam, ham_ham, spam_ham``: mean cosine distances over all pairs of
+    different rows of a group, within gold 1, within gold 0 and between them; NULL without a pair.
+
+    The cosines of all pairs add up to the product of the classes' summed unit vectors, so rows are
+    never paired: each group needs one vector for each class."""
+    size = len(ALPHABET)
+    norm = F.sqrt(F.aggregate(counts, F.lit(0.0), lambda s, c: s + c.cast("double") * c))
+    parts = rows.select(group, gold, counts, norm.alias("_norm")).groupBy(group, gold).agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col("_norm") > 0).alias("own"),
+        F.array(*[F.sum(F.when(F.col("_norm") > 0, F.col(counts)[i] / F.col("_norm")).otherwise(0.0)) for i in range(size)]).alias("total"))
+    spam, ham = (F.max(F.when(F.col(gold) == label, F.struct("n", "own", "total"))).alias(name) for label, name in ((1, "spam"), (0, "ham")))
+
+    def shared(a: str, b: str) -> Column:
+        return F.aggregate(F.zip_with(f"{a}.total", f"{b}.total", lambda x, y: x * y), F.lit(0.0), lambda s, x: s + x)
+
+    def within(c: str) -> Column:
+        n = F.col(f"{c}.n")
+        return F.when(n > 1, 1 - (shared(c, c) - F.col(f"{c}.own")) / (n * (n - 1)))
+
+    n = [F.coalesce(F.col(f"{c}.n"), F.lit(0)).cast("bigint").alias(f"n_{c}") for c in ("spam", "ham")]
+    return parts.groupBy(group).agg(spam, ham).select(
+        group, *n, within("spam").alias("spam_spam"), within("ham").alias("ham_ham"),
+        (1 - shared("spam", "ham") / (F.col("spam.n") * F.col("ham.n"))).alias("spam_ham"))
+
+
 def _cosine_sums(test: DataFrame, train: DataFrame, gold: str, counts: str) -> DataFrame:
     """``gold, n, spam, ham``: per test row its summed cosine distances to both classes."""
     norm = F.sqrt(F.aggregate(counts, F.lit(0.0), lambda s, c: s + c.cast("double") * c))

@@ -5,12 +5,13 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from weaklabel.operators.analysis import lf_summary
 from weaklabel.operators.history import group_to_sets, history_overlap, single_valued
 from weaklabel.operators.labeling import REVIEW_RULE_NAMES, REVIEW_RULES, Resources, apply_rules
+from weaklabel.operators.voting import count_of
 from weaklabel.session import run_folder
 from weaklabel.sources.tables import read_table
 
@@ -60,3 +61,21 @@ def review_votes(spark: SparkSession, data_dir: str) -> DataFrame:
 def book_review_lf_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per review rule: polarity, coverage, overlaps, conflicts and accuracy against ratings."""
     return lf_summary(review_votes(spark, data_dir), REVIEW_RULE_NAMES, gold="rating")
+
+
+def book_weak_labels_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the interactions that the review rules label by majority, and a one-row report of how many
+    are left out because the votes are equal; return the labelled ones as written.
+
+    The rows left out are counted while the others are written."""
+    out = out_dir or run_folder(spark, "book_weak_labels")
+    liked, not_liked = (count_of(F.col("votes"), c) for c in (1, 0))
+    label = F.when(liked > not_liked, 1).when(not_liked > liked, 0)
+    undecided = Observation("undecided interactions")
+    rows = review_votes(spark, data_dir).select("user_idx", "book_idx", "votes", label.alias("weak_label"), "rating")
+    path = os.path.join(out, "labels")
+    rows.observe(undecided, F.count_if(F.col("weak_label").isNull()).alias("n_left_out")).where(
+        F.col("weak_label").isNotNull()).write.mode("errorifexists").parquet(path)
+    spark.createDataFrame([(undecided.get["n_left_out"],)], "n_left_out bigint").coalesce(1) \
+        .write.mode("errorifexists").json(os.path.join(out, "left_out"))
+    return spark.read.parquet(path)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from weaklabel.session import checkpointed
 from weaklabel.operators.features import dense_index
-from weaklabel.operators.similarity import MEASURES, char_counts, running_confusion, summed_distance_confusion
+from weaklabel.operators.similarity import MEASURES, char_counts, group_distances, running_confusion, summed_distance_confusion
 from weaklabel.plans.features import cleaned_comment_rows
 
 N_TEST, N_TRAIN = 300, 1200
@@ -25,9 +25,9 @@ def _labelled_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _one_per_id(rows: DataFrame) -> DataFrame:
-    """Each id's row with the smallest posted_at (NULL last), then smallest text, then smallest label."""
-    order = F.struct(F.col("posted_at").isNull().alias("_null_ts"), "posted_at", "text", "label")
-    return rows.groupBy("comment_id").agg(F.min_by(F.struct("text", "label"), order).alias("_r"))
+    """Each id's row with the smallest posted_at (NULL last), then smallest text, label and video."""
+    order = F.struct(F.col("posted_at").isNull().alias("_null_ts"), "posted_at", "text", "label", "video")
+    return rows.groupBy("comment_id").agg(F.min_by(F.struct("text", "label", "video"), order).alias("_r"))
 
 
 def numbered_rows(spark: SparkSession, data_dir: str, n_test: int = N_TEST, n_train: int = N_TRAIN) -> DataFrame:
@@ -63,6 +63,15 @@ def comment_distance_classifier_job(spark: SparkSession, data_dir: str, combine:
     return _zero_filled(spark, summed_distance_confusion(rows.where(~trains), rows.where(trains), combine=combine))
 
 
+def video_distance_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per video, how far apart its labelled comments are in characters: mean cosine distances over
+    all pairs of spam comments, of ham comments, and of one of each."""
+    rows = _one_per_id(_labelled_rows(spark, data_dir)).select(
+        F.col("_r.video").alias("video"), F.col("_r.label").alias("gold"), char_counts(F.col("_r.text")).alias("counts"))
+    means = ["spam_spam", "ham_ham", "spam_ham"]
+    return group_distances(rows, "video").withColumns({c: F.round(c, 6) for c in means})
+
+
 def _zero_filled(spark: SparkSession, tally: DataFrame) -> DataFrame:
     cells = spark.createDataFrame([(m, g, p) for m in MEASURES for g in (0, 1) for p in (0, 1)],
                                   "measure string, gold int, pred int")

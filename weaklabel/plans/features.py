@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weaklabel.functions.text import clean_text
+from weaklabel.functions.text import clean_text, same_text
 from weaklabel.operators import features
 from weaklabel.operators.sampling import assign_splits, sample_n as sample_rows
 from weaklabel.plans.comments import clean_comments, raw_comments
@@ -22,6 +22,21 @@ def load_splits(spark: SparkSession, data_dir: str) -> DataFrame:
         "comment_id", "split", "author", "posted_at", "text", "video", "label")
 
 
+def split_leak_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Held-out comments whose text, but for case and white space, also stands in a training comment,
+    with the number of those.  Writes the held-out splits without them."""
+    out = out_dir or run_folder(spark, "split_leak")
+    rows = load_splits(spark, data_dir).withColumn("_same", F.md5(same_text(F.col("text"))))
+    held = F.col("split") != "train"
+    train = rows.where(~held & F.col("_same").isNotNull()).groupBy("_same").agg(F.count(F.lit(1)).alias("n_train"))
+    path = os.path.join(out, "leaks")
+    rows.where(held).join(train, "_same").select("comment_id", "split", "n_train").write.mode("errorifexists").parquet(path)
+    leaks = spark.read.parquet(path)
+    rows.where(held).drop("_same").join(leaks, "comment_id", "left_anti").write.mode("errorifexists").partitionBy("split").parquet(
+        os.path.join(out, "held_out"))
+    return leaks
+
+
 def sample_n(spark: SparkSession, data_dir: str, n: int = 10, seed: int = 0) -> DataFrame:
     """Exactly ``min(n, count)`` distinct comments at random, the same for the same seed.
 

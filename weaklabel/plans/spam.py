@@ -170,6 +170,17 @@ def score_histogram(spark: SparkSession, data_dir: str, score: str = "polarity",
         "label", "bin", edge_of.alias("lo_edge"), F.coalesce("n", F.lit(0)).cast("bigint").alias("n"))
 
 
+def rule_removal_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each spam rule adds: coverage and accuracy of the majority vote without it."""
+    return analysis.removal_report(comment_votes(spark, data_dir), SPAM_RULE_NAMES)
+
+
+def keyword_rule_candidates_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words and phrases worth a rule: how many comments hold each, how well it predicts the class,
+    and on how many of them no present rule votes."""
+    return analysis.term_report(comment_votes(spark, data_dir))
+
+
 def author_spam_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per author: comments, majority-spam comments, gold spam comments and videos reached.
 
