@@ -1,6 +1,7 @@
 """Raw-file sources: each reader round-trips the tables written out in its format,
 and the row operators keep exact sizes."""
 
+import hashlib
 import json
 import math
 import os
@@ -9,7 +10,9 @@ from pyspark.sql import functions as F
 
 from weaklabel.operators.sampling import drop_abstained, split_by_range, split_fraction
 from weaklabel.plans.features import cleaned_comment_rows
+from weaklabel.operators.annotations import image_inventory
 from weaklabel.sources import files
+from weaklabel.sources.keyed_json import read_keyed_json
 from weaklabel.sources.tables import read_table
 
 
@@ -48,7 +51,7 @@ def test_keyed_json_and_name_list_round_trip(spark, data_root, tmp_path):
         by_file.setdefault(r.source_file, {})[r.image_name] = value
     for name, obj in by_file.items():
         (tmp_path / name).write_text(json.dumps(obj), encoding="utf-8")
-    got = files.read_keyed_json(spark, [str(tmp_path / n) for n in by_file]).collect()
+    got = read_keyed_json(spark, [str(tmp_path / n) for n in by_file]).collect()
     assert {(r.image_name, r.source_file): json.loads(r.annotation_json) for r in got} == \
         {(k, f): v for f, o in by_file.items() for k, v in o.items()}
     names = ["person", "sky", "dog"]
@@ -76,3 +79,52 @@ def test_split_fraction_and_range(spark):
         [(i, i + 1, "test" if i < 10 else "train") for i in range(40)]
     p = spark.createDataFrame([(1, -1), (2, 0), (3, 1)], "id int, pred int")
     assert sorted(x.id for x in drop_abstained(p).collect()) == [2, 3]
+
+
+def test_cutting_and_reordering_files_changes_no_line(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(files, "COPIES", 3)
+    lines = ["one", "", "two ", "one", "\tthree", "one"] + ["common"] * 10
+    (tmp_path / "a").mkdir()
+    (tmp_path / "a" / "mail").write_bytes("\n".join(lines).encode() + b"\n")
+    (tmp_path / "b" / "mail").mkdir(parents=True)
+    (tmp_path / "b" / "mail" / "1").write_bytes("\r\n".join(lines[:4:-1]).encode() + b"\r\n")
+    (tmp_path / "b" / "mail" / "2").write_bytes("\r".join(lines[:5]).encode())
+    whole, cut = (sorted(map(tuple, files.read_labeled_lines(spark, {str(tmp_path / f / "mail"): 1}).collect())) for f in "ab")
+    assert whole == cut and sorted(r[3] for r in whole) == sorted(lines)
+    assert sorted(r[2] for r in whole if r[3] == "common") == list(range(1, 11))
+    assert {r[0] for r in whole if r[3] == "two "} == {hashlib.md5(b"mail:1:two ").hexdigest()}
+
+
+def test_keyed_json_is_cut_between_entries_wherever_a_block_begins(spark, tmp_path):
+    tricky = {
+        'a "quoted\\" name': [], "b": [{"x": "}, \\\"c\": ["}, [1, [2]]], "": {"in": {"ner": ","}}, "back\\\\": "\\\\\\\\", "é,{": None,
+        "long": ["y" * 90, '\\"' * 40], "end": 5,
+    }
+    (tmp_path / "tricky.json").write_text(" " + json.dumps(tricky, ensure_ascii=False, indent=1) + "\n", encoding="utf-8")
+    (tmp_path / "dense.json").write_text(json.dumps(tricky, separators=(",", ":")))
+    (tmp_path / "none.json").write_text(" { } ")
+    want = sorted((k, f, json.dumps(v)) for k, v in tricky.items() for f in ("dense.json", "tricky.json"))
+    for size in (7, 64, 100_000):
+        rows = read_keyed_json(spark, [str(tmp_path / n) for n in ("tricky.json", "dense.json", "none.json")], block_bytes=size).collect()
+        assert sorted((r.image_name, r.source_file, json.dumps(json.loads(r.annotation_json))) for r in rows) == want
+
+
+def test_a_cut_off_file_keeps_its_whole_entries(spark, tmp_path):
+    (tmp_path / "cut.json").write_text('{"a": [1], "b": [2], "c": [3, "d')
+    rows = read_keyed_json(spark, str(tmp_path / "cut.json"), block_bytes=5).collect()
+    assert sorted((r.image_name, r.annotation_json) for r in rows) == [("a", "[1]"), ("b", "[2]"), ("c", '[3, "d')]
+
+
+def test_annotation_lines_and_inventory(spark, tmp_path):
+    # Made-up lines, some deliberately broken.
+    one = '{"predicate":1,"subject":{"category":3,"bbox":[1,2,3,4]},"object":{"category":2,"bbox":[1,2,3,4]}}'
+    line = lambda name, rels: f'{{"image_name": "{name}", "relationships": {rels}}}'
+    good = [line("a.jpg", f"[{one}, {one}]"), line("b.jpg", "[]"), line("C.jpg", f" [{one}] ")]
+    bad = [line("d.jpg", "null"), line("e.jpg", f"[{one}"), line("f.jpg", "[]") + "}", "", "[]", '{"relationships": []}', line("a.jpg", '[{"predicate": 1}]')]
+    (tmp_path / "lines").write_text("\n".join(good + bad) + "\n")
+    images, quarantine = files.read_annotation_lines(spark, {"train": str(tmp_path / "lines")})
+    assert sorted(r.line for r in quarantine.collect()) == sorted(bad)
+    listing = spark.createDataFrame([("a.jpg", 5), ("c.jpg", 0), ("c.JPG", 1), ("d.jpg", 2)], "file_name string, size_bytes long")
+    assert sorted(map(tuple, image_inventory(images, listing, "train", "test").collect())) == [
+        ("C.jpg", 1, None, None, "c.JPG"), ("a.jpg", 2, None, 5, None), ("b.jpg", 0, None, None, None),
+        ("c.JPG", None, None, 1, "C.jpg"), ("c.jpg", None, None, 0, "C.jpg"), ("d.jpg", None, None, 2, None)]

@@ -25,9 +25,14 @@ def hash_key(*parts) -> Column:
     return F.concat_ws(":", *[_as_col(p).cast("string") for p in parts])
 
 
+def hex_int(digest: Column) -> Column:
+    """First 8 digits of a hexadecimal digest as a bigint in [0, 2^32)."""
+    return F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint")
+
+
 def md5_int(s: Column) -> Column:
     """First 8 hex digits of MD5(s) as a bigint in [0, 2^32)."""
-    return F.conv(F.substring(F.md5(s), 1, 8), 16, 10).cast("bigint")
+    return hex_int(F.md5(s))
 
 
 def h(*parts) -> Column:

@@ -9,7 +9,7 @@ are found without a second pass over the text.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -31,6 +31,12 @@ def _element_ok(r: Column) -> Column:
     return r.isNotNull() & r["predicate"].isNotNull() & _entity_ok(r["subject"]) & _entity_ok(r["object"])
 
 
+def fault_of(relationships: Column) -> Column:
+    """Why parsed relationships are faulty, NULL if they are sound; an empty array is."""
+    return F.when(relationships.isNull(), F.lit("annotation is not valid JSON")).when(
+        ~F.forall(relationships, _element_ok), F.lit("a relationship lacks an integer field"))
+
+
 def parse_relationships(df: DataFrame, json_col: str = "annotation_json") -> tuple[DataFrame, DataFrame]:
     """``(relationships, quarantine)``.
 
@@ -46,8 +52,7 @@ def parse_relationships(df: DataFrame, json_col: str = "annotation_json") -> tup
     reason = (
         F.when(raw.isNull(), F.lit("annotation is NULL"))
         .when(~raw.rlike(r"^\s*\["), F.lit("annotation is not a JSON array"))
-        .when(parsed.isNull(), F.lit("annotation is not valid JSON"))
-        .when(~F.forall(parsed, _element_ok), F.lit("a relationship lacks an integer field"))
+        .otherwise(fault_of(parsed))
     )
     checked = df.withColumn("_rels", parsed).withColumn("_reason", reason)
     others = [c for c in df.columns if c != json_col]
@@ -83,3 +88,28 @@ def encode_label(predicate: Column) -> Column:
     for name, cls in PREDICATE_CLASSES.items():
         out = F.when(predicate == name, F.lit(cls)).otherwise(out)
     return out.cast("int")
+
+
+def image_inventory(images: DataFrame, files: DataFrame, train: str, test: str) -> DataFrame:
+    """``image_name, n_train, n_test, size_bytes, near_name``: annotated images matched with the files there are.
+
+    ``images`` has ``image_name, source_file, relationships``, ``files`` has ``file_name, size_bytes``.  ``n_train`` and ``n_test``
+    count relationships in the sources ``train`` and ``test``, and are NULL for an image not annotated there.  ``near_name``
+    helps with a name that lacks file or annotation: the smallest other name that equals it but for case."""
+    n = F.size("relationships").cast("bigint")
+    both = images.select("image_name", *[F.when(F.col("source_file") == source, n).alias(c) for source, c in ((train, "n_train"), (test, "n_test"))]).unionByName(
+        files.select(F.col("file_name").alias("image_name"), F.col("size_bytes")), allowMissingColumns=True)
+    names = both.groupBy("image_name").agg(F.sum("n_train").alias("n_train"), F.sum("n_test").alias("n_test"), F.max("size_bytes").alias("size_bytes"))
+    alike = Window.partitionBy(F.lower("image_name")).orderBy("image_name")
+    first, second = F.first("image_name").over(alike), F.lead("image_name").over(alike)
+    lacks = F.col("size_bytes").isNull() | F.col("n_train").isNull() & F.col("n_test").isNull()
+    return names.withColumn("near_name", F.when(first == F.col("image_name"), second).otherwise(first)).withColumn(
+        "near_name", F.when(lacks, F.col("near_name")))
+
+
+def triple_counts(rels: DataFrame, names: DataFrame, train: str, test: str) -> DataFrame:
+    """``subject_category, predicate, object_category, n_train, n_test``: how often each triple of names with one of the
+    semantic predicates occurs in the sources ``train`` and ``test``.  Ids without a name are NULL."""
+    decoded = decode_ids(rels, names).where(F.col("predicate").isin(SEMANTIC_PREDICATES))
+    return decoded.groupBy("subject_category", "predicate", "object_category").agg(
+        *[F.count_if(F.col("source_file") == source).alias(c) for source, c in ((train, "n_train"), (test, "n_test"))])

@@ -12,10 +12,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from weaklabel.functions.hashing import TWO_32, md5_int
+from weaklabel.functions.hashing import TWO_32, hex_int, md5_int
 from weaklabel.operators.naive_bayes import fit_bernoulli_nb, frequent_vocab, predict_bernoulli_nb
 from weaklabel.operators.segment import clean_word_list, filtered_tokens, joined_tokens, segment_text as seg_text
 from weaklabel.session import checkpointed, run_folder
+from weaklabel.sources.files import read_labeled_lines
 from weaklabel.sources.tables import read_table
 
 HAM_FILE, SPAM_FILE = "ham_mail.utf8", "spam_mail.utf8"
@@ -31,6 +32,14 @@ def mail_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return lines.withColumn("class", cls.cast("int")).withColumn("is_test", test)
 
 
+def labelled_mail(spark: SparkSession, ham: str, spam: str) -> DataFrame:
+    """Every line of the raw mail files with its class and split, under a key that survives any
+    re-cutting of the files."""
+    rows = read_labeled_lines(spark, {ham: 1, spam: 0})
+    split = F.when(hex_int(F.col("doc_key")) < F.lit(TEST_SHARE * TWO_32), "test").otherwise("train")
+    return rows.select("doc_key", "source_file", "copy", F.col("label").alias("class"), split.alias("split"), "text")
+
+
 def _resources(spark: SparkSession, data_dir: str):
     return read_table(spark, data_dir, "segment_dictionary"), read_table(spark, data_dir, "stop_words")
 

@@ -8,9 +8,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weaklabel.operators.annotations import SEMANTIC_PREDICATES, decode_ids, encode_label, parse_relationships
+from weaklabel.operators.annotations import SEMANTIC_PREDICATES, decode_ids, encode_label, parse_relationships, triple_counts
+from weaklabel.operators.annotations import image_inventory as inventory_of
 from weaklabel.operators.sampling import holdout_groups as holdout_of
-from weaklabel.session import run_folder
+from weaklabel.session import checkpointed, run_folder
+from weaklabel.sources.files import read_annotation_lines
+from weaklabel.sources.keyed_json import read_keyed_json
 from weaklabel.sources.tables import read_table
 
 TRAIN_FILE, TEST_FILE = "vrd_train.json", "vrd_test.json"
@@ -76,3 +79,21 @@ def vrd_relationship_load_job(spark: SparkSession, data_dir: str, out_dir: str |
     back = spark.read.parquet(path)
     return back.select("split", "source_img", "subject_category", "object_category", "subject_bbox",
                        "object_bbox", "predicate", "label")
+
+
+def image_inventory(spark: SparkSession, annotations: dict[str, str], files: DataFrame, out_dir: str | None = None) -> DataFrame:
+    """Which images lack a file or annotations: the annotation line files of each source, matched with a
+    listing of the image folder.  Faulty lines are written to a quarantine."""
+    images, quarantine = read_annotation_lines(spark, annotations)
+    out = out_dir or run_folder(spark, "image_inventory")
+    quarantine.write.mode("errorifexists").parquet(os.path.join(out, "quarantine"))
+    return inventory_of(images, files, TRAIN_FILE, TEST_FILE)
+
+
+def relation_triple_counts(spark: SparkSession, annotations: list[str], names: DataFrame, out_dir: str | None = None) -> DataFrame:
+    """How often each subject, predicate and object occur together in training and in test, from annotation
+    files that are one JSON object each.  Faulty entries are written to a quarantine."""
+    rels, quarantine = parse_relationships(checkpointed(read_keyed_json(spark, annotations)))
+    out = out_dir or run_folder(spark, "relation_triple_counts")
+    quarantine.write.mode("errorifexists").parquet(os.path.join(out, "quarantine"))
+    return triple_counts(rels, names, TRAIN_FILE, TEST_FILE)
