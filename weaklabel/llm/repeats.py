@@ -37,6 +37,8 @@ PREFIX = LENGTH - REACH + 1
 # Suffixes sorted into one run, and sampled suffixes per partition to divide them evenly.
 RUN_ROWS = 100_000
 SAMPLES = 32
+# Suffixes merged in one partition, on average at most.
+PART_SUFFIXES = 1_000_000
 # Windows of a group that are hashed and compared at once.
 WINDOWS = 500_000
 
@@ -261,9 +263,11 @@ def repeated_windows(texts: DataFrame) -> DataFrame:
     spark = texts.sparkSession
     anchors = written(_repeated_anchors(texts), "repeated-anchors")
     total = anchors.agg(F.sum(F.size("anchors"))).first()[0] or 0
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    share = min(1.0, SAMPLES * parts / max(total, 1))
-    drawn = written(anchors.where(F.pmod(F.xxhash64("key", F.lit(1)), F.lit(1 << 30)) < int(share * (1 << 30)) + 1), "sampled-anchors")
+    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-total // PART_SUFFIXES))
+    share = int(min(1.0, SAMPLES * parts / max(total, 1)) * (1 << 30)) + 1
+    # Suffixes are drawn, not texts: a long text gives no more than its part.
+    some = F.filter("anchors", lambda a: F.pmod(F.xxhash64("key", a), F.lit(1 << 30)) < share)
+    drawn = written(anchors.withColumn("anchors", some).where(F.size("anchors") > 0), "sampled-anchors")
 
     def sample(batches):
         for batch in batches:
@@ -304,7 +308,7 @@ def repeated_windows(texts: DataFrame) -> DataFrame:
                 yield from _batches(_grouped(merged(runs)))
 
     runs = _packed(texts).join(anchors, "key").select("key", "text", "anchors").mapInArrow(send, "part int, n int, size int, run binary")
-    found = runs.repartition(parts, "part").sortWithinPartitions("part").mapInArrow(merge, "code binary, key bigint, first bigint, windows int, n int")
+    found = runs.repartitionById(parts, "part").sortWithinPartitions("part").mapInArrow(merge, "code binary, key bigint, first bigint, windows int, n int")
     return found.withColumn("n", F.sum("n").over(Window.partitionBy("code"))).where("n > 1").groupBy("key").agg(
         F.collect_list(F.struct("first", "windows")).alias("windows"))
 

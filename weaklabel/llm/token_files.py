@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from weaklabel.llm.files import file_blocks, read_range
+from weaklabel.sources.blocks import file_blocks, read_range
 from weaklabel.llm.tables import written
 
 BLOCK_BYTES = 8 << 20

@@ -19,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weaklabel.llm.files import file_blocks, located
+from weaklabel.sources.blocks import file_blocks, located
 from weaklabel.llm.tables import corpus_table, written
 from weaklabel.session import run_folder
 
