@@ -8,7 +8,7 @@ from collections import Counter
 import regex
 
 from weaklabel.operators import augment
-from weaklabel.plans import augmentation
+from weaklabel.plans import augmentation, text
 from weaklabel.sources.tables import read_table
 
 WORD = regex.compile(r"[^\p{Z}\t\n\x0B\f\r\x1C-\x1F\x85]+")
@@ -76,3 +76,31 @@ def test_policy_keeps_originals_and_changed_copies(spark, data_root):
     assert {r.comment_id for r in copies} <= set(originals)
     assert all(r.copy_idx in (1, 2) for r in copies)
     assert len({(r.comment_id, r.copy_idx) for r in copies}) == len(copies)
+
+
+def test_replacements_put_in_the_primary_synonym_of_one_tagged_token(spark, data_root):
+    d = os.path.join(data_root, "sf0.001")
+    tags = {r.word: r.pos for r in read_table(spark, d, "lexicon").collect()}
+    synonyms = {(r.word, r.pos): r.synonym for r in text.primary_synonym(spark, d).collect() if r.synonym}
+    rows = augmentation.tf_replace_pos(spark, d).collect()
+    changed = [r for r in rows if r.new_text is not None]
+    assert len({r.tf for r in changed}) == 3 and len(rows) == 3 * len({r.comment_id for r in rows})
+    for r in changed:
+        tag = augment.TAG_OF_TF[r.tf]
+        assert r.new_text in {r.text[: m.start()] + synonyms[m[0].lower(), tag] + r.text[m.end() :]
+                              for m in TOKEN.finditer(r.text) if tags.get(m[0].lower()) == tag and (m[0].lower(), tag) in synonyms}
+
+
+def test_previews_show_the_first_changed_comment_of_each_transformation(spark, data_root):
+    d = os.path.join(data_root, "sf0.001")
+    shown = {r.tf: (r.comment_id, r.before, r.after) for r in augmentation.preview_tfs(spark, d).collect()}
+    assert set(shown) == {"change_person", "replace_word", *augment.TAG_OF_TF}
+    for name, query in {"change_person": augmentation.tf_change_person, "swap_adjectives": augmentation.tf_swap_adjectives}.items():
+        assert shown[name] == min((r.comment_id, r.text, r.new_text) for r in query(spark, d).collect() if r.new_text is not None)
+
+
+def test_sizes_count_originals_and_copies(spark, data_root):
+    d = os.path.join(data_root, "sf0.001")
+    sizes = {r.stage: r.n for r in augmentation.dataset_sizes_after_augmentation(spark, d).collect()}
+    assert sizes["original"] == augmentation.training_comments(spark, d).count()
+    assert sizes["original"] < sizes["augmented"] <= 3 * sizes["original"]

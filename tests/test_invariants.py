@@ -4,9 +4,8 @@ import os
 
 from pyspark.sql import functions as F
 
-from weaklabel.operators import models
+from weaklabel.operators import models, sampling
 from weaklabel.operators.labeling import REVIEW_RULES, SPAM_RULE_NAMES, apply_rules
-from weaklabel.operators.sampling import sample_n
 from weaklabel.plans import distance, features, label_model, spam
 from weaklabel.plans.comments import comment_votes
 
@@ -44,8 +43,8 @@ def test_splits_are_disjoint_and_gold_hidden_on_train(spark, data_root):
 
 def test_sample_survives_repartitioning(spark):
     df = spark.range(0, 500).withColumnRenamed("id", "k")
-    a = sorted(r.k for r in sample_n(df, "k", 20, seed=3).collect())
-    b = sorted(r.k for r in sample_n(df.repartition(7), "k", 20, seed=3).collect())
+    a = sorted(r.k for r in sampling.sample_n(df, "k", 20, seed=3).collect())
+    b = sorted(r.k for r in sampling.sample_n(df.repartition(7), "k", 20, seed=3).collect())
     assert a == b and len(a) == 20
 
 
@@ -119,3 +118,14 @@ def test_head_rows_and_union_sources(spark):
     u = union_sources(a, b)
     assert sorted(tuple(r) for r in u.collect()) == [(1, "a"), (1, "a"), (3, "c"), (9, "z")]
     assert [r.k for r in head_rows(u, [F.col("k"), F.col("v")], 3).collect()] == [1, 1, 3]
+
+
+def test_draws_are_exact_for_every_size(spark, monkeypatch):
+    df = spark.range(0, 3000).select((F.col("id") * 7).cast("string").alias("k")).union(spark.sql("SELECT cast(NULL AS string)"))
+    before = set()
+    for buckets, n in ((1 << 16, 0), (1 << 16, 1), (4, 700), (1 << 16, 1500), (4, 3000), (4, 3001), (1 << 16, 10**9)):
+        monkeypatch.setattr(sampling, "BUCKETS", buckets)  # the number of ranges changes no draw
+        rows = {r.k for r in sampling.sample_n(df, "k", n, seed=2).collect()}
+        assert len(rows) == min(n, 3001) and before <= rows
+        before = rows
+    assert sampling.sample_n(df.limit(0), "k", 5).count() == 0

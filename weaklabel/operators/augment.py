@@ -34,7 +34,8 @@ from weaklabel.session import checkpointed
 # Transformations of the spam augmentation, in policy order, and their mean-field probabilities.
 SPAM_TFS = ["change_person", "swap_adjectives", "replace_verb", "replace_noun", "replace_adjective"]
 MEAN_FIELD_P = [0.05, 0.05, 0.3, 0.3, 0.3]
-POS_OF_TF = {"replace_verb": "VERB", "replace_noun": "NOUN", "replace_adjective": "ADJ"}
+# Transformations of tagged tokens, and the tag that each works on.
+TAG_OF_TF = {"swap_adjectives": "ADJ", "replace_verb": "VERB", "replace_noun": "NOUN", "replace_adjective": "ADJ"}
 
 
 @dataclass
@@ -65,37 +66,27 @@ def _with_new(df: DataFrame, keys: list[str], changed: DataFrame) -> DataFrame:
     return df.join(changed.select(*keys, "new_text"), keys, "left")
 
 
-def tf_replace_pos(df: DataFrame, keys: list[str], text: str, res: AugmentResources, pos: str,
-                   salt: str = "") -> DataFrame:
-    """Replace one random token tagged ``pos`` with its primary synonym (first lemma of
-    the first sense); no change when the chosen token has none."""
-    name = f"replace_{pos.lower()}"
-    toks = tagged_tokens(df, keys, text, res.lexicon).where(F.col("pos") == pos)
-    chosen = toks.groupBy(*keys).agg(F.min_by(F.struct("start", "end", "token"),
-                                              _draw(name, keys, salt, F.col("idx"))).alias("c"))
-    syn = primary_synonyms(res.thesaurus).where(F.col("pos") == pos).select(
-        F.col("word").alias("_w"), "synonym")
-    hit = chosen.withColumn("_w", F.lower("c.token")).join(syn, "_w")
-    changed = hit.join(df.select(*keys, text), keys).select(
-        *keys, splice(F.col(text), F.col("c.start"), F.col("c.end"), F.col("synonym")).alias("new_text"))
-    return _with_new(df, keys, changed)
-
-
-def tf_swap_adjectives(df: DataFrame, keys: list[str], text: str, res: AugmentResources, salt: str = "") -> DataFrame:
-    """Swap two distinct random adjectives; needs at least two."""
-    adj = tagged_tokens(df, keys, text, res.lexicon).where(F.col("pos") == "ADJ")
-    ranked = adj.groupBy(*keys).agg(F.array_sort(F.collect_list(F.struct(
-        _draw("swap_adjectives", keys, salt, F.col("idx")).alias("r"), "start", "end", "token"))).alias("_a"))
-    two = ranked.where(F.size("_a") >= 2).select(*keys, F.array_sort(F.transform(
-        F.slice("_a", 1, 2), lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"),
-                                                 s["token"].alias("token")))).alias("_p"))
-    a, b = F.col("_p")[0], F.col("_p")[1]
-    t = F.col(text)
-    new = F.concat(F.substring(t, F.lit(1), a["start"]), b["token"],
-                   F.substring(t, a["end"] + 1, b["start"] - a["end"]), a["token"],
-                   F.substring(t, b["end"] + 1, F.length(t) + 1))
-    changed = two.join(df.select(*keys, text), keys).select(*keys, new.alias("new_text"))
-    return _with_new(df, keys, changed)
+def tagged_edits(df: DataFrame, keys: list[str], text: str, res: AugmentResources, names: Sequence[str] = tuple(TAG_OF_TF),
+                 salt: str = "") -> DataFrame:
+    """``keys..., tf, new_text`` for each of the transformations ``names`` that changes a row, from one
+    tagging of its text.
+
+    A replacement takes one random token of its tag and puts in the primary synonym (first lemma of the first
+    sense); it changes nothing when that token has none.  ``swap_adjectives`` swaps two distinct random adjectives."""
+    by_tag = {tag: [n for n in names if TAG_OF_TF[n] == tag] for tag in {TAG_OF_TF[n] for n in names}}
+    of_tag = F.create_map(*[x for tag, own in by_tag.items() for x in (F.lit(tag), F.array(*map(F.lit, own)))])
+    toks = tagged_tokens(df, keys, text, res.lexicon).where(F.col("pos").isin(*by_tag)).select("*", F.explode(of_tag[F.col("pos")]).alias("tf"))
+    drawn = F.struct(h(F.col("tf"), salt, *[F.col(k) for k in keys], F.col("idx")).alias("r"), "start", "end", "token")
+    two = toks.groupBy(*keys, "tf", "pos").agg(F.slice(F.array_sort(F.collect_list(drawn)), 1, 2).alias("_t"))
+    syn = primary_synonyms(res.thesaurus).select(F.col("word").alias("_w"), "pos", "synonym")
+    found = two.withColumn("_w", F.lower(F.col("_t")[0]["token"])).join(syn, ["_w", "pos"], "left").join(df.select(*keys, text), keys)
+    t, one = F.col(text), F.col("_t")[0]
+    pair = F.array_sort(F.transform("_t", lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["token"].alias("token"))))
+    a, b = pair[0], F.get(pair, F.lit(1))
+    swapped = F.concat(F.substring(t, F.lit(1), a["start"]), b["token"], F.substring(t, a["end"] + 1, b["start"] - a["end"]), a["token"],
+                       F.substring(t, b["end"] + 1, F.length(t) + 1))
+    new = F.when(F.col("tf") == "swap_adjectives", swapped).otherwise(splice(t, one["start"], one["end"], F.col("synonym")))
+    return found.select(*keys, "tf", new.alias("new_text")).where(F.col("new_text").isNotNull())
 
 
 def tf_change_person(df: DataFrame, keys: list[str], text: str, res: AugmentResources, salt: str = "") -> DataFrame:
@@ -129,15 +120,16 @@ def tf_replace_word(df: DataFrame, keys: list[str], text: str, res: AugmentResou
 
 
 def transformations(res: AugmentResources) -> dict[str, Callable[..., DataFrame]]:
-    """Named transformations, each ``(df, keys, text, salt) -> df with new_text``."""
-    out = {
+    """Named transformations, each ``(df, keys, text, salt) -> df with new_text``.
+
+    One function serves all that work on tagged tokens; it reads in column ``tf`` which one a row gets."""
+    def tagged(df: DataFrame, keys: list[str], text: str, salt: str = "") -> DataFrame:
+        return df.join(tagged_edits(df, keys, text, res, salt=salt), [*keys, "tf"], "left")
+
+    return {
         "change_person": lambda df, k, t, s="": tf_change_person(df, k, t, res, s),
-        "swap_adjectives": lambda df, k, t, s="": tf_swap_adjectives(df, k, t, res, s),
         "replace_word": lambda df, k, t, s="": tf_replace_word(df, k, t, res, s),
-    }
-    for name, pos in POS_OF_TF.items():
-        out[name] = (lambda p: lambda df, k, t, s="": tf_replace_pos(df, k, t, res, p, s))(pos)
-    return out
+    } | dict.fromkeys(TAG_OF_TF, tagged)
 
 
 def mean_field_plan(keys: DataFrame, key: str, tfs: Sequence[str] = SPAM_TFS, p: Sequence[float] = MEAN_FIELD_P,
@@ -176,7 +168,8 @@ def apply_one_plan(keys: DataFrame, key: str, tf: str, n_copies: int = 2) -> Dat
 def apply_policy(df: DataFrame, key: str, text: str, plan: DataFrame, tfs: dict[str, Callable[..., DataFrame]],
                  keep_original: bool = True) -> DataFrame:
     """Rows of ``df`` (``copy_idx`` 0 when ``keep_original``) plus the changed copies of
-    the plan, with all other columns carried over (``copy_idx`` from 1)."""
+    the plan, with all other columns carried over (``copy_idx`` from 1).  A function that stands under
+    several names in ``tfs`` runs once a step, on the rows of all of them."""
     keys = [key, "copy_idx"]
     cur = plan.select(key, "copy_idx").distinct().join(df.select(key, text), key)
     steps = [r[0] for r in plan.select("step").distinct().orderBy("step").collect()]
@@ -184,8 +177,8 @@ def apply_policy(df: DataFrame, key: str, text: str, plan: DataFrame, tfs: dict[
         todo = plan.where(F.col("step") == step).select(*keys, "tf")
         staged = cur.join(todo, keys, "left")
         parts = [staged.where(F.col("tf").isNull()).withColumn("new_text", F.lit(None).cast("string"))]
-        for name, fn in tfs.items():
-            sub = staged.where(F.col("tf") == name)
+        for fn in dict.fromkeys(tfs.values()):  # once for all names that it serves
+            sub = staged.where(F.col("tf").isin(*[name for name, own in tfs.items() if own is fn]))
             parts.append(fn(sub, keys, text, f"step{step}"))
         merged = parts[0]
         for p in parts[1:]:

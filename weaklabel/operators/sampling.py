@@ -6,10 +6,13 @@ on partitioning, and re-running gives the same rows.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weaklabel.functions.hashing import h, prefixed_uniform
+from weaklabel.operators.features import dense_index
 
 # Cumulative upper bounds of the comment splits: train, dev, valid, test.
 COMMENT_SPLITS = [("train", 0.64), ("dev", 0.76), ("valid", 0.88), ("test", 1.0)]
@@ -32,84 +35,60 @@ def assign_splits(df: DataFrame, key: str, label: str = "label", hide_train_gold
     return out
 
 
-# Up to this many rows a top-n runs as Spark's take-ordered (each task keeps n rows);
-# beyond it, as a range-partitioned sort with per-partition offsets.
-TAKE_ORDERED_MAX = 100_000
-
+# Draws are found by counting rows in so many ranges of their hash.
+BUCKETS = 1 << 16
 
-def top_n(df: DataFrame, order: list[Column], n: int) -> DataFrame:
-    """The first ``n`` rows of ``df`` by ``order`` (which must be a total order).
 
-    Small ``n`` uses take-ordered.  Large ``n`` never holds n rows in one task:
-    rows are range-partitioned and sorted, tagged with
-    ``monotonically_increasing_id`` and checkpointed; per-partition counts (one
-    row per partition) give each partition's first rank, and a filter keeps
-    ranks below n.
-    """
-    if n <= TAKE_ORDERED_MAX:
-        return df.orderBy(*order).limit(n)
-    from weaklabel.session import checkpoint_root
+def drawn(keys: DataFrame, key: str, n: int, *draw) -> Column:
+    """A condition that holds for exactly ``min(n, count)`` rows of ``keys``, whose ``key`` must be unique:
+    those with the smallest hashes of ``draw`` and the key.
 
-    checkpoint_root(df.sparkSession)
-    tagged = df.repartitionByRange(*order).sortWithinPartitions(*order) \
-        .withColumn("_mid", F.monotonically_increasing_id()).checkpoint()
-    part = F.shiftright(F.col("_mid"), 33)
-    counts = tagged.groupBy(part.alias("_p")).agg(F.count(F.lit(1)).alias("_n")).collect()
-    offsets, run = [], 0
-    for row in sorted(counts, key=lambda r: r["_p"]):
-        offsets.append((int(row["_p"]), run))
-        run += int(row["_n"])
-    off = df.sparkSession.createDataFrame(offsets or [(0, 0)], "_p bigint, _off bigint")
-    rank = F.col("_off") + F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1))
-    return tagged.withColumn("_p", part).join(F.broadcast(off), "_p").where(rank < n).drop("_p", "_off", "_mid")
+    Rows are counted by range of the hash, which takes one small row for each range.  Only the range in
+    which the n-th row falls is then ordered, up to that row.  So the condition is a comparison with one
+    hash and key, for every n and every number of rows."""
+    hashed = keys.select(h(*draw, F.col(key)).alias("h"), F.col(key).alias("k"))
+    width = (1 << 32) // BUCKETS
+    counts = hashed.groupBy(F.floor(F.col("h") / width).cast("int").alias("b")).agg(F.count(F.lit(1)).alias("n")).collect()
+    left = n
+    for bucket, size in sorted(map(tuple, counts)):
+        if size >= left:
+            break
+        left -= size
+    else:
+        return F.lit(True)
+    if left <= 0:
+        return F.lit(False)
+    last = hashed.where(F.floor(F.col("h") / width) == bucket).orderBy("h", "k").limit(left).agg(F.max(F.struct("h", "k")).alias("m")).first().m
+    own = h(*draw, F.col(key))
+    upto = F.coalesce(F.col(key) <= F.lit(last.k).cast(keys.schema[key].dataType), F.col(key).isNull())  # null comes first
+    return (own < last.h) | (own == last.h) & upto
 
 
 def sample_n(df: DataFrame, key: str, n: int, seed: int = 0) -> DataFrame:
     """Exactly ``min(n, count)`` rows drawn without replacement; each row is equally
-    likely and the same seed gives the same rows.  Runs as a distributed top-n."""
-    return top_n(df, [h("sample", seed, F.col(key)), F.col(key)], n)
+    likely and the same seed gives the same rows.  ``key`` identifies rows."""
+    return df.where(drawn(df, key, n, "sample", seed))
 
 
 def holdout_groups(keys: DataFrame, key: str, n: int = 1000, seed: int = 123,
                    held: str = "valid", rest: str = "train") -> DataFrame:
-    """``key, split``: exactly ``min(n, count)`` distinct keys go to ``held`` at random.
-
-    The chosen keys are the ``n`` smallest keyed hashes (ties by key), found by a
-    distributed top-n; at most ``n`` keys are then broadcast back (joined by a
-    shuffle instead when ``n`` is too large to broadcast).
-    """
+    """``key, split``: exactly ``min(n, count)`` distinct keys go to ``held`` at random."""
     distinct = keys.select(key).distinct()
-    chosen = top_n(distinct, [h("holdout", seed, F.col(key)), F.col(key)], n).withColumn("_held", F.lit(True))
-    side = F.broadcast(chosen) if n <= TAKE_ORDERED_MAX else chosen
-    return distinct.join(side, key, "left").select(
-        key, F.when(F.col("_held"), F.lit(held)).otherwise(F.lit(rest)).alias("split")
-    )
+    return distinct.select(key, F.when(drawn(distinct, key, n, "holdout", seed), held).otherwise(rest).alias("split"))
 
 
 def split_fraction(df: DataFrame, key: str, test_share: float = 0.1, seed: int = 0) -> DataFrame:
-    """Adds ``split``: exactly ceil(test_share * count) rows, chosen at random by keyed
+    """Adds ``split``: exactly ceil(test_share * count) distinct keys, chosen at random by keyed
     hash, are ``test``; the rest ``train``."""
-    import math
-
-    n = df.select(key).distinct().count()
-    k = math.ceil(test_share * n)
-    chosen = top_n(df.select(key).distinct(), [h("fraction", seed, F.col(key)), F.col(key)], k) \
-        .withColumn("_t", F.lit(True))
-    side = F.broadcast(chosen) if k <= TAKE_ORDERED_MAX else chosen
-    return df.join(side, key, "left").withColumn(
-        "split", F.when(F.col("_t"), F.lit("test")).otherwise(F.lit("train"))).drop("_t")
+    distinct = df.select(key).distinct()
+    chosen = drawn(distinct, key, math.ceil(test_share * distinct.count()), "fraction", seed)
+    return df.withColumn("split", F.when(chosen, "test").otherwise("train"))
 
 
 def split_by_range(df: DataFrame, key: str, test: tuple[int, int], train: tuple[int, int]) -> DataFrame:
     """Adds ``row_no`` (1-based, in ``key`` order) and ``split`` for rows whose position
-    falls in the inclusive ``test`` or ``train`` range; other rows are dropped.
-    Only rows up to the larger range end are ranked (a distributed top-n)."""
-    last = max(test[1], train[1])
-    ranked = top_n(df, [F.col(key)], last)
-    from weaklabel.operators.features import dense_index
-
-    pos = dense_index(ranked.select(key), key, "_r")
-    numbered = ranked.join(pos, key).withColumn("row_no", (F.col("_r") + 1).cast("bigint")).drop("_r")
+    falls in the inclusive ``test`` or ``train`` range; other rows are dropped."""
+    numbered = df.join(dense_index(df, key, "_r"), key).withColumn("row_no", (F.col("_r") + 1).cast("bigint")).drop("_r")
     split = (F.when(F.col("row_no").between(*test), F.lit("test"))
              .when(F.col("row_no").between(*train), F.lit("train")))
     return numbered.withColumn("split", split).where(F.col("split").isNotNull())

@@ -35,7 +35,8 @@ def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _single_tf(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     tfs = augment.transformations(augment_resources(spark, data_dir))
-    return tfs[name](_texts(spark, data_dir), ["comment_id"], "text").select("comment_id", "text", "new_text")
+    rows = _texts(spark, data_dir).withColumn("tf", F.lit(name))
+    return tfs[name](rows, ["comment_id"], "text").select("comment_id", "text", "new_text")
 
 
 def tf_change_person(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,12 +53,10 @@ def tf_swap_adjectives(spark: SparkSession, data_dir: str) -> DataFrame:
 def tf_replace_pos(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per comment and tag (verb, noun, adjective), the text with one token of that tag
     replaced by its primary synonym (NULL when none applies)."""
-    parts = [_single_tf(spark, data_dir, name).withColumn("tf", F.lit(name))
-             for name in ("replace_verb", "replace_noun", "replace_adjective")]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select("comment_id", "tf", "text", "new_text")
+    names, texts = ("replace_verb", "replace_noun", "replace_adjective"), _texts(spark, data_dir)
+    edits = augment.tagged_edits(texts, ["comment_id"], "text", augment_resources(spark, data_dir), names)
+    rows = texts.withColumn("tf", F.explode(F.array(*map(F.lit, names))))
+    return rows.join(edits, ["comment_id", "tf"], "left").select("comment_id", "tf", "text", "new_text")
 
 
 def tf_replace_word(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,19 +74,12 @@ def mean_field_policy_plan(spark: SparkSession, data_dir: str, seed: int = 0) ->
 def preview_tfs(spark: SparkSession, data_dir: str) -> DataFrame:
     """``tf, comment_id, before, after``: for each transformation, the changed comment
     with the smallest id."""
-    tfs = augment.transformations(augment_resources(spark, data_dir))
-    texts = _texts(spark, data_dir)
-    parts = []
-    for name, fn in tfs.items():
-        changed = fn(texts, ["comment_id"], "text").where(F.col("new_text").isNotNull())
-        parts.append(changed.agg(F.min_by(F.struct("comment_id", "text", "new_text"), "comment_id").alias("p"))
-                     .where(F.col("p").isNotNull())
-                     .select(F.lit(name).alias("tf"), F.col("p.comment_id").alias("comment_id"),
-                             F.col("p.text").alias("before"), F.col("p.new_text").alias("after")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    res, texts, keys = augment_resources(spark, data_dir), _texts(spark, data_dir), ["comment_id"]
+    changed = augment.tagged_edits(texts, keys, "text", res)
+    for name, fn in {"change_person": augment.tf_change_person, "replace_word": augment.tf_replace_word}.items():
+        changed = changed.unionByName(fn(texts, keys, "text", res).where(F.col("new_text").isNotNull()).select(*keys, F.lit(name).alias("tf"), "new_text"))
+    first = changed.groupBy("tf").agg(F.min_by(F.struct("comment_id", "new_text"), "comment_id").alias("p")).select("tf", "p.*")
+    return texts.join(first, "comment_id").select("tf", "comment_id", F.col("text").alias("before"), F.col("new_text").alias("after"))
 
 
 def training_comments(spark: SparkSession, data_dir: str) -> DataFrame:

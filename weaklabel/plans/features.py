@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from weaklabel.functions.text import clean_text, same_text
 from weaklabel.operators import features
-from weaklabel.operators.sampling import assign_splits, sample_n as sample_rows
+from weaklabel.operators.sampling import assign_splits, drawn
 from weaklabel.plans.comments import clean_comments, raw_comments
 from weaklabel.session import run_folder
 from weaklabel.sources.files import read_comments_csv, write_csv
@@ -40,11 +40,11 @@ def split_leak_job(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 def sample_n(spark: SparkSession, data_dir: str, n: int = 10, seed: int = 0) -> DataFrame:
     """Exactly ``min(n, count)`` distinct comments at random, the same for the same seed.
 
-    Ids are drawn first, so a re-scraped comment is not more likely to be drawn than others
-    and only rows of drawn ids move; each keeps its smallest whole row."""
+    Ids are drawn, not rows, so a re-scraped comment is not more likely to be drawn than others;
+    only rows of drawn ids move, and each id keeps its smallest whole row."""
     rows = raw_comments(spark, data_dir).where(F.col("comment_id").isNotNull())
     others = [c for c in rows.columns if c != "comment_id"]
-    chosen = rows.join(sample_rows(rows.select("comment_id").distinct(), "comment_id", n, seed), "comment_id", "left_semi")
+    chosen = rows.where(drawn(rows.select("comment_id").distinct(), "comment_id", n, "sample", seed))
     return chosen.groupBy("comment_id").agg(F.min(F.struct(*others)).alias("_r")).select("comment_id", "_r.*")
 
 
