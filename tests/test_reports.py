@@ -2,12 +2,14 @@
 
 import math
 import os
+import random
 from itertools import combinations, product
 
 from pyspark.sql import functions as F
 
 from weaklabel.operators import analysis
-from weaklabel.operators.similarity import char_counts, group_distances
+from weaklabel.operators.neighbours import nearest_texts
+from weaklabel.operators.similarity import ALPHABET, char_counts, group_distances
 from weaklabel.plans import books, features
 
 
@@ -54,6 +56,19 @@ def test_mean_distances_equal_those_of_all_pairs(spark):
         assert (r.n_spam, r.n_ham) == (sum(g for _, g in own), sum(1 - g for _, g in own))
 
 
+def test_nearest_texts_equal_comparing_all(spark):
+    draw = random.Random(3)
+    # Many texts lie close together, a few stand alone.
+    texts = ["".join(draw.choices("abcdef", k=draw.randint(1, 7))) for _ in range(150)] + ["".join(draw.choices(ALPHABET, k=20)) for _ in range(40)] + ["z"]
+    rows = list(enumerate(texts))
+    found = {}
+    for r in nearest_texts(spark.createDataFrame(rows, "k long, t string"), "k", "t", k=3, block_sets=16).collect():
+        found.setdefault(r.k, []).append((r["rank"], r.distance, r.neighbour_id))
+    for i, text in rows:
+        others = sorted((1 - len({*text} & {*t}) / len({*text} | {*t}), j) for j, t in rows if j != i)[:3]
+        assert sorted(found[i]) == [(rank, d, j) for rank, (d, j) in enumerate(others, 1)]
+
+
 def test_held_out_splits_are_written_without_leaks(spark, data_root, tmp_path):
     d = os.path.join(data_root, "sf0.01")
     leaks = features.split_leak_job(spark, d, str(tmp_path))

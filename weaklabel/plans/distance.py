@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from weaklabel.session import checkpointed
 from weaklabel.operators.features import dense_index
+from weaklabel.operators.neighbours import nearest_texts
 from weaklabel.operators.similarity import MEASURES, char_counts, group_distances, running_confusion, summed_distance_confusion
 from weaklabel.plans.features import cleaned_comment_rows
 
@@ -72,6 +73,13 @@ def video_distance_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return group_distances(rows, "video").withColumns({c: F.round(c, 6) for c in means})
 
 
+def comment_neighbours_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per comment, the five other comments most like it in characters, to spot copied spam and
+    doubtful labels."""
+    texts = cleaned_comment_rows(spark, data_dir).where(F.col("comment_id").isNotNull()).groupBy("comment_id").agg(F.min("text").alias("text"))
+    return nearest_texts(texts, "comment_id", "text")
+
+
 def _zero_filled(spark: SparkSession, tally: DataFrame) -> DataFrame:
     cells = spark.createDataFrame([(m, g, p) for m in MEASURES for g in (0, 1) for p in (0, 1)],
                                   "measure string, gold int, pred int")
