@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from weaklabel.operators.analysis import vote_moments
 from weaklabel.operators.models import soft_label_rows
 from weaklabel.operators.voting import fit_label_model, moments_matrix
-from weaklabel.plans import augmentation, classifiers, label_model
+from weaklabel.operators.similarity import ALPHABET
+from weaklabel.plans import augmentation, classifiers, distance, label_model
 
 
 def test_label_model_recovers_planted_rates():
@@ -81,3 +82,28 @@ def test_classifiers_after_an_observation(spark, planted_comments, query):
     rows = query(spark, planted_comments).collect()
     scores = [r[c] for r in rows for c in ("accuracy", "test_accuracy") if c in r]
     assert rows and min(s for s in scores if s is not None) > 0.9
+
+
+def test_clusters_are_as_tight_as_those_of_ten_plain_runs(spark, data_root):
+    d = os.path.join(data_root, "sf0.01")
+    group = {r.comment_id: r.cluster for r in distance.comment_clusters_job(spark, d, k=6).collect()}
+    texts = {r.comment_id: r.text for r in distance._one_text_per_id(spark, d).collect()}
+    assert set(group) == set(texts) and set(group.values()) == set(range(6))
+    x = np.array([[texts[i].count(c) for c in ALPHABET] for i in sorted(texts)], float)
+    x /= np.linalg.norm(x, axis=1)[:, None]
+
+    def spread(own):
+        means = np.stack([x[own == c].mean(0) if (own == c).any() else np.full(x.shape[1], 9.0) for c in range(6)])
+        apart = ((x[:, None] - means) ** 2).sum(2)
+        return apart, apart[np.arange(len(x)), own].sum()
+
+    draw, costs = np.random.default_rng(0), []
+    for _ in range(10):
+        own, last = ((x[:, None] - x[draw.choice(len(x), 6, replace=False)]) ** 2).sum(2).argmin(1), None
+        while last is None or (own != last).any():
+            last, (apart, cost) = own, spread(own)
+            own = apart.argmin(1)
+        costs.append(cost)
+    own = np.array([group[i] for i in sorted(texts)])
+    apart, cost = spread(own)
+    assert cost <= 1.05 * min(costs) and np.mean(apart.argmin(1) != own) <= 0.01

@@ -5,10 +5,11 @@ import os
 
 from pyspark.sql import functions as F
 
-from weaklabel.plans import spam
+from weaklabel.plans import mail, spam
 from weaklabel.plans.comments import clean_comments, with_majority_counts, comment_votes
 from weaklabel.sources.tables import read_table
 from weaklabel.streaming import comments as stream
+from weaklabel.streaming import mail as mail_stream
 
 
 def _split_source(spark, d, tmp_path, parts=3):
@@ -77,3 +78,18 @@ def test_video_shares_of_conflicts_across_batches(spark):
     second = summaries((1, "a", "x", "x", 3, 0), (3, "b", "w", "w", 4, 0), (4, None, "v", "v", 1, 0))
     got = stream.video_shares(stream.merged_summaries(first.unionByName(second))).collect()
     assert {tuple(r) for r in got} == {("a", 2, 1, 1, 0.5), (None, 1, 1, 0, 1.0)}
+
+
+def test_mail_filter_scores_every_test_line_once(spark, data_root, tmp_path):
+    d = os.path.join(data_root, "sf0.01")
+    lines = read_table(spark, d, "mail_lines")
+    incoming = str(tmp_path / "incoming")
+    model = str(tmp_path / "model")
+    mail_stream.write_filter(spark, d, model)
+    for part in range(2):  # stopped and started again between the two halves
+        lines.where(F.pmod("line_id", F.lit(2)) == part).coalesce(2).write.mode("append").parquet(incoming)
+        scores = mail_stream.stream_mail_scores(spark, incoming, d, model, str(tmp_path / "run"), max_files_per_trigger=1).collect()
+    report = mail.mail_naive_bayes_job(spark, d).first()
+    assert len(scores) == len({r.line_id for r in scores}) == report.n_test
+    assert sum(r.pred == r["class"] for r in scores) == report.n_correct
+    assert all(r.pred == (r.score >= 0) for r in scores)

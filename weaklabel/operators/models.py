@@ -9,8 +9,9 @@ from __future__ import annotations
 
 from pyspark.ml import Estimator, Model
 from pyspark.ml.classification import LinearSVC, LogisticRegression, MultilayerPerceptronClassifier
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import HashingTF, RegexTokenizer
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weaklabel.functions.text import FEATURE_TOKEN_RE
@@ -63,6 +64,18 @@ def perceptron(n_features: int, hidden: int = 16, max_iter: int = 100, seed: int
                                           maxIter=max_iter, seed=seed)
 
 
+def clusters(points: DataFrame, k: int, restarts: int = 4, seed: int = 1) -> DataFrame:
+    """``points`` (with ``features``) and their ``cluster``, 0 to k - 1: the tightest of several k-means runs,
+    each until the means rest."""
+    best = None
+    for n in range(restarts):
+        estimator = KMeans(k=k, seed=seed + n, maxIter=200, tol=1e-4, featuresCol="features", predictionCol="cluster")
+        model = estimator.fit(points)
+        if best is None or model.summary.trainingCost < best.summary.trainingCost:
+            best = model
+    return without_summary(best, points.sparkSession).transform(points)
+
+
 def with_slice_experts(df: DataFrame, slices: list[str], width: int = 2 * FEATURES) -> DataFrame:
     """``features`` with, per slice, an indicator and a copy of the terms that count only
     inside the slice: a linear expert per slice on top of the base model.  They are hashed
@@ -75,15 +88,19 @@ def with_slice_experts(df: DataFrame, slices: list[str], width: int = 2 * FEATUR
     return HashingTF(inputCol="_all_terms", outputCol="features", numFeatures=width).transform(terms).drop("_all_terms")
 
 
-def fitted(estimator: Estimator, train: DataFrame) -> Model:
-    """The model of ``estimator`` without its training summary, by a round trip through the
-    shared folder.  A summary holds the session it was made in, and after any use of
-    ``Observation`` a session can no longer be sent to the tasks that score rows."""
-    path = run_folder(train.sparkSession, "models")
-    model = estimator.fit(train)
+def without_summary(model: Model, spark: SparkSession) -> Model:
+    """``model`` without its training summary, by a round trip through the shared folder.
+    A summary holds the session it was made in, and after any use of ``Observation`` a
+    session can no longer be sent to the tasks that score rows."""
+    path = run_folder(spark, "models")
     model.write().save(path)
     return type(model).load(path)
 
 
+def fitted(estimator: Estimator, train: DataFrame) -> Model:
+    """The model of ``estimator``, fit to score rows in any session."""
+    return without_summary(estimator.fit(train), train.sparkSession)
+
+
 def accuracy_of(pred: DataFrame, gold: str = "label", p: str = "prediction") -> Column:
     return F.try_divide(F.count_if(F.col(gold) == F.col(p)), F.count(F.lit(1))).cast("double")

@@ -54,9 +54,9 @@ def fit_bernoulli_nb(terms: DataFrame, docs: DataFrame, vocab: DataFrame, group:
     return weights, base
 
 
-def predict_bernoulli_nb(test_terms: DataFrame, test_docs: DataFrame, weights: DataFrame, base: DataFrame,
-                         group: Sequence[str], present_from: int = 2) -> DataFrame:
-    """``group..., doc, cls, pred`` for binary classes 0/1; ties go to class 1.
+def score_bernoulli_nb(test_terms: DataFrame, test_docs: DataFrame, weights: DataFrame, base: DataFrame,
+                       group: Sequence[str], present_from: int = 2) -> DataFrame:
+    """``group..., doc, cls, score`` for binary classes 0/1: the logarithm of the posterior odds of class 1.
 
     ``test_docs`` (``group..., doc, cls``) lists each test document once per model
     group; ``test_terms`` is ``doc, term, tf``.  ``group`` must be non-empty (use a
@@ -72,4 +72,11 @@ def predict_bernoulli_nb(test_terms: DataFrame, test_docs: DataFrame, weights: D
     scored = (test_docs.join(F.broadcast(b), group).join(sums, group + ["doc"], "left")
               .withColumn("s1", F.col("b1") + F.coalesce("s1", F.lit(0.0)))
               .withColumn("s0", F.col("b0") + F.coalesce("s0", F.lit(0.0))))
-    return scored.select(*group, "doc", "cls", F.when(F.col("s1") >= F.col("s0"), 1).otherwise(0).alias("pred"))
+    return scored.select(*group, "doc", "cls", (F.col("s1") - F.col("s0")).alias("score"))
+
+
+def predict_bernoulli_nb(test_terms: DataFrame, test_docs: DataFrame, weights: DataFrame, base: DataFrame,
+                         group: Sequence[str], present_from: int = 2) -> DataFrame:
+    """``group..., doc, cls, pred`` for binary classes 0/1, from ``score_bernoulli_nb``; ties go to class 1."""
+    scored = score_bernoulli_nb(test_terms, test_docs, weights, base, group, present_from)
+    return scored.select(*group, "doc", "cls", F.when(F.col("score") >= 0, 1).otherwise(0).alias("pred"))

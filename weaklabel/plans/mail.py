@@ -26,7 +26,11 @@ CURVE_SIZES = [1000, 2000, 4000, 6000, 8000, 9000]
 
 def mail_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines with ``class`` (1 ham, 0 spam) and ``is_test``."""
-    lines = read_table(spark, data_dir, "mail_lines")
+    return with_class(read_table(spark, data_dir, "mail_lines"))
+
+
+def with_class(lines: DataFrame) -> DataFrame:
+    """Adds ``class``, which the file decides, and ``is_test``."""
     cls = F.when(F.col("source_file") == HAM_FILE, 1).when(F.col("source_file") == SPAM_FILE, 0)
     test = md5_int(F.concat(F.lit("split:"), F.col("line_id").cast("string"))) < F.lit(TEST_SHARE * TWO_32)
     return lines.withColumn("class", cls.cast("int")).withColumn("is_test", test)
@@ -72,8 +76,11 @@ def mail_segment_job(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 def line_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """``doc, cls, is_test, term, tf``: kept-token counts per line."""
-    dictionary, stops = _resources(spark, data_dir)
-    lines = mail_lines(spark, data_dir)
+    return terms_of(mail_lines(spark, data_dir), *_resources(spark, data_dir))
+
+
+def terms_of(lines: DataFrame, dictionary: DataFrame, stops: DataFrame) -> DataFrame:
+    """``line_terms`` of any lines with class and ``is_test``."""
     toks = filtered_tokens(lines, "line_id", "text", dictionary, stops)
     tf = toks.groupBy("line_id", F.col("token").alias("term")).agg(F.count(F.lit(1)).cast("int").alias("tf"))
     return tf.join(lines.select("line_id", "class", "is_test"), "line_id").select(
@@ -110,17 +117,24 @@ def top_k_per_group(counts: DataFrame, group: str, k: int, salt_buckets: int = 6
     return ranked.where(F.col("rank") <= k).select(group, "rank", "term", "n")
 
 
+def documents_of(lines: DataFrame) -> DataFrame:
+    """``_g, doc, cls`` of lines: the documents of a single model."""
+    return lines.select(F.lit(0).alias("_g"), F.col("line_id").alias("doc"), F.col("class").alias("cls"))
+
+
+def fit_filter(lines: DataFrame, terms: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Vocabulary, term weights and class bases of the naive Bayes model of the training lines."""
+    train_terms = terms.where(~F.col("is_test")).withColumn("_g", F.lit(0))
+    vocab = frequent_vocab(train_terms, ["_g"])
+    return vocab, *fit_bernoulli_nb(train_terms, documents_of(lines.where(~F.col("is_test"))), vocab, ["_g"])
+
+
 def mail_naive_bayes_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test accuracy of Bernoulli naive Bayes fitted on the training lines."""
     lines = mail_lines(spark, data_dir)
-    terms = checkpointed(line_terms(spark, data_dir)).withColumn("_g", F.lit(0))
-    train_terms = terms.where(~F.col("is_test"))
-    train_docs = lines.where(~F.col("is_test")).select(F.lit(0).alias("_g"), F.col("line_id").alias("doc"),
-                                                        F.col("class").alias("cls"))
-    test_docs = lines.where(F.col("is_test")).select(F.lit(0).alias("_g"), F.col("line_id").alias("doc"),
-                                                     F.col("class").alias("cls"))
-    vocab = frequent_vocab(train_terms, ["_g"])
-    weights, base = fit_bernoulli_nb(train_terms, train_docs, vocab, ["_g"])
+    terms = checkpointed(line_terms(spark, data_dir))
+    train_docs, test_docs = documents_of(lines.where(~F.col("is_test"))), documents_of(lines.where(F.col("is_test")))
+    vocab, weights, base = fit_filter(lines, terms)
     preds = predict_bernoulli_nb(terms.where(F.col("is_test")), test_docs, weights, base, ["_g"])
     acc = preds.agg(F.count(F.lit(1)).alias("n_test"),
                     F.count_if(F.col("pred") == F.col("cls")).alias("n_correct"))
