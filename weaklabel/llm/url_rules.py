@@ -1,8 +1,8 @@
 """URL filters: many pattern rules, of which each URL meets only a few.
 
-Every rule names literal tokens that a matching URL must hold.  The rule is filed under
-the token that fewest URLs have.  A URL's tokens fetch the rules filed under them, and
-only those run their regular expressions.
+A rule's pattern shows which literal tokens every matching URL must hold.  The rule is filed
+under the one that fewest URLs have.  A URL's tokens fetch the rules filed under them, and only those
+run their regular expressions.  Rules come as Python values or as a table.
 """
 
 from __future__ import annotations
@@ -35,6 +35,29 @@ class UrlRule:
     rank: int
 
 
+def needed_tokens(pattern: str) -> tuple[str, ...]:
+    """Tokens that every URL holds which ``pattern`` matches from its start on: runs of letters and digits
+    that are written out, always stand there, and have other literal characters on both sides."""
+    plain = re.sub(r"\\[A-Za-z0-9]|\\(.)|\[\^?\]?(?:\\.|[^\]\\])*\]", lambda m: "/" if m[1] else _ANY, pattern)
+    while (group := re.sub(r"\((\?[:=!<]*)?([^()]*)\)([?*{]?)", lambda m: _ANY + m[3] if m[1] not in (None, "?:") or m[3] or "|" in m[2] else m[2], plain)) != plain:
+        plain = group
+    if "|" in plain:
+        return ()
+    plain = re.sub(r".(?:[?*]|\{[^}]*\})|(?<=.)\+|\.", _ANY, plain).replace("^", "")
+    return tuple(dict.fromkeys(re.findall(rf"(?<![a-z0-9{_ANY}]){TOKEN}(?=[^a-z0-9{_ANY}])", plain.lower())))
+
+
+# Stands for any characters while a pattern is searched for tokens.
+_ANY = "\0"
+
+
+def rules_of(table: DataFrame) -> tuple[UrlRule, ...]:
+    """Rules from a table with ``name, pattern, verdict, rank``.  A pattern is a regular expression that is
+    matched from the start of host and path on; rows without one are left out."""
+    rows = table.where(F.col("pattern").isNotNull()).select("name", "pattern", "verdict", "rank").distinct().collect()
+    return tuple(UrlRule(r.name, r.pattern, needed_tokens(r.pattern), r.verdict, r["rank"]) for r in sorted(rows, key=str))
+
+
 def host_rule(verdict: str, host: str, path: str) -> UrlRule:
     """Fits a host and its subdomains where the path starts with ``path``; longer rules win."""
     whole = re.findall(TOKEN, host.lower()) + re.findall(rf"{TOKEN}(?=[^a-z0-9])", path.lower())
@@ -73,13 +96,14 @@ def _address_tokens(address: Column) -> Column:
 
 
 def filed_rules(address: Column, pages: DataFrame, rules: tuple[UrlRule, ...]) -> dict[str, list[UrlRule]]:
-    """The rules by the token of theirs that occurs in fewest addresses."""
-    wanted = pages.sparkSession.createDataFrame([(t,) for t in sorted({t for r in rules for t in r.tokens})], "token string")
+    """The rules by the token of theirs that occurs in fewest addresses; rules without any by an empty one."""
+    wanted = pages.sparkSession.createDataFrame(
+        [(t,) for t in sorted({t for r in rules for t in r.tokens})], "token string")
     seen = pages.select(F.explode(_address_tokens(address)).alias("token")).groupBy("token").count().join(F.broadcast(wanted), "token")
     count = {r.token: r["count"] for r in seen.collect()}
     filed = defaultdict(list)
     for rule in rules:
-        filed[min(rule.tokens, key=lambda t: (count.get(t, 0), t))].append(rule)
+        filed[min(rule.tokens, key=lambda t: (count.get(t, 0), t), default="")].append(rule)
     return dict(filed)
 
 
@@ -91,7 +115,7 @@ def _best_rule(filed):
         compiled, rows = {}, []
         for text, own in zip(addresses, tokens):
             fit = (-1, None, "allow")
-            for rule in (r for t in own for r in filed.value.get(t, ())):
+            for rule in (r for t in ("", *own) for r in filed.value.get(t, ())):
                 if rule not in compiled:
                     compiled[rule] = re.compile(rule.pattern)
                 if (rule.rank, rule.name or "") > (fit[0], fit[1] or "") and compiled[rule].match(text):

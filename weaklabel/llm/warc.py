@@ -49,7 +49,8 @@ def write_archives(pages: DataFrame, folder: str) -> list[str]:
 
     Of pages with equal payloads of at least ``REVISIT_BYTES`` bytes, the one with the
     largest id is a response and the others are revisits that refer to it.  Null html is
-    an empty payload.  Only files of tasks that succeeded are returned.
+    an empty payload.  Rows that repeat both id and payload are alike, so all of those with the
+    largest id are responses.  Only files of tasks that succeeded are returned.
     """
     size = F.coalesce(F.octet_length("html"), F.lit(0)).cast("long")
     rows = pages.select(F.col("page_id").cast("string").alias("name"), "page_id", "url", F.coalesce("html", F.lit("")).alias("html"),
