@@ -35,12 +35,12 @@ LENGTH = 200
 REACH, GRAM = 120, 16
 PREFIX = LENGTH - REACH + 1
 # Suffixes sorted into one run, and sampled suffixes per partition to divide them evenly.
-RUN_ROWS = 100_000
+RUN_ROWS = 50_000
 SAMPLES = 32
 # Suffixes merged in one partition, on average at most.
 PART_SUFFIXES = 1_000_000
 # Windows of a group that are hashed and compared at once.
-WINDOWS = 500_000
+WINDOWS = 250_000
 
 _HASH, _CHECK = Hasher(), Hasher(1)
 
