@@ -79,8 +79,8 @@ def test_one_hot_soft_labels_equal_hard_labels(spark):
     soft = models.soft_label_rows(df.withColumn("probs", F.array((1 - F.col("y")).cast("double"),
                                                                  F.col("y").cast("double"))))
     tr_h, (tr_s,) = models.featurize(hard, [soft])
-    m_h = models.logistic_regression(n_weight=tr_h.count()).fit(tr_h)
-    m_s = models.logistic_regression(n_weight=tr_s.agg(F.sum("weight")).first()[0], weight="weight").fit(tr_s)
+    m_h = models.fitted(models.logistic_regression(n_weight=tr_h.count()), tr_h)
+    m_s = models.fitted(models.logistic_regression(n_weight=tr_s.agg(F.sum("weight")).first()[0], weight="weight"), tr_s)
     assert max(abs(a - b) for a, b in zip(m_h.coefficients.toArray(), m_s.coefficients.toArray())) < 1e-6
     assert abs(m_h.intercept - m_s.intercept) < 1e-6
 
@@ -99,9 +99,9 @@ def test_slice_experts_win_on_an_inverted_slice(spark):
         "label", F.col("y").cast("double"))
     train, test = df.where(F.col("id") % 3 != 0), df.where(F.col("id") % 3 == 0)
     tr, (te,) = models.featurize(train, [test])
-    base = models.logistic_regression(c=100.0, n_weight=tr.count()).fit(tr).transform(te)
+    base = models.fitted(models.logistic_regression(c=100.0, n_weight=tr.count()), tr).transform(te)
     tr_x, te_x = models.with_slice_experts(tr, ["s"]), models.with_slice_experts(te, ["s"])
-    aware = models.logistic_regression(c=100.0, n_weight=tr_x.count()).fit(tr_x).transform(te_x)
+    aware = models.fitted(models.logistic_regression(c=100.0, n_weight=tr_x.count()), tr_x).transform(te_x)
 
     def acc(pred):
         return pred.where("s").agg(models.accuracy_of(pred, "label")).first()[0]
