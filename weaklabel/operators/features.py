@@ -1,9 +1,7 @@
 """Bag-of-words features as DataFrame operators.
 
-Term counting explodes tokens and aggregates per (row key, term).  When the
-input is already hash-partitioned by the row key (as after de-duplication),
-the aggregate needs no further shuffle, because a partitioning by the key
-alone also clusters every (key, term) group.
+Terms are counted within their row, from its sorted terms.  So counting needs no
+shuffle, and a task holds the terms of one row at a time, however many rows it has.
 """
 
 from __future__ import annotations
@@ -30,12 +28,18 @@ def bigrams(tokens: Column) -> Column:
 
 
 def term_counts(df: DataFrame, key: str, text: str, ngram_max: int = 2) -> DataFrame:
-    """``key, term, tf``: counts of unigrams (and bigrams when ``ngram_max`` is 2)."""
+    """``key, term, tf``: counts of unigrams (and bigrams when ``ngram_max`` is 2).  ``key`` identifies rows."""
     tokenized = df.where(F.col(text).isNotNull()).select(key, feature_tokens(F.col(text)).alias("_toks"))
-    toks = F.col("_toks")
-    terms = F.concat(toks, bigrams(toks)) if ngram_max >= 2 else toks
-    exploded = tokenized.select(key, F.explode(terms).alias("term"))
-    return exploded.groupBy(key, "term").agg(F.count(F.lit(1)).cast("int").alias("tf"))
+    toks, terms = F.col("_toks"), F.col("_terms")
+    ordered = tokenized.select(key, F.sort_array(F.concat(toks, bigrams(toks)) if ngram_max >= 2 else toks).alias("_terms"))
+    # Equal terms stand together, so a term occurs from its first place up to the next term's.
+    # A row without terms is not filtered out: Spark would count its terms anew for that, for each of them.
+    places = F.sequence(F.lit(0), F.greatest(F.size(terms), F.lit(1)) - 1)
+    first = F.filter(places, lambda i: (i < F.size(terms)) & ((i == 0) | (F.get(terms, i) != F.get(terms, i - 1))))
+    placed = ordered.select(key, "_terms", first.alias("_first"))
+    counted = F.transform("_first", lambda i, n: F.struct(
+        F.get(terms, i).alias("term"), (F.coalesce(F.get(F.col("_first"), n + 1), F.size(terms)) - i).alias("tf")))
+    return placed.select(key, F.inline(counted))
 
 
 def dense_index(values: DataFrame, col: str, out: str = "idx") -> DataFrame:
