@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from weaklabel.operators.segment import segment_text
+from weaklabel.operators.segment import _longest_matches, segment_text
 
 WORDS = ["免费", "发票", "免费发票", "会议"]
 
@@ -26,3 +26,10 @@ def test_very_long_run(spark):
     words = spark.createDataFrame([(w,) for w in WORDS], "word string")
     got = segment_text(df, "id", "text", words).groupBy("token").count().collect()
     assert {r["token"]: r["count"] for r in got} == {"免费发票": 30_000, "的": 30_000, "会议": 30_000}
+
+
+def test_runs_reach_the_walk_as_plain_arrays(spark):
+    df = spark.createDataFrame([(1, "免费发票的会议")], "id long, text string")
+    words = spark.createDataFrame([(w,) for w in WORDS], "word string")
+    found = _longest_matches(df.select("id", F.lit(0).alias("cidx"), F.col("text").alias("chunk")), "id", words)
+    assert dict(found.select(F.inline("found")).collect()) == {0: 4, 2: 2, 5: 2}

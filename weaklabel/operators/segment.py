@@ -13,6 +13,7 @@ is linear in the length of a run.
 
 from __future__ import annotations
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,7 +33,7 @@ def chunks(lines: DataFrame, key: str, text: str) -> DataFrame:
 
 
 def _longest_matches(han: DataFrame, key: str, dictionary: DataFrame) -> DataFrame:
-    """``key, cidx, lens``: map from offset to the longest dictionary word length (>= 2) there."""
+    """``key, cidx, found``: offsets ``o`` at which dictionary words start, with the longest length ``l`` (>= 2) there."""
     words = dictionary.select(F.col("word").alias("_sub")).where(F.length("_sub") >= 2).distinct()
     max_len = words.agg(F.coalesce(F.max(F.length("_sub")), F.lit(2))).scalar()
     # The look-ahead gives, for every offset, the characters that a word could take there.
@@ -43,21 +44,24 @@ def _longest_matches(han: DataFrame, key: str, dictionary: DataFrame) -> DataFra
         key, "cidx", "o", "l", F.substring(F.col("_piece"), F.lit(1), F.col("l")).alias("_sub"))
     hits = cands.join(words, "_sub")
     best = hits.groupBy(key, "cidx", "o").agg(F.max("l").alias("l"))
-    return best.groupBy(key, "cidx").agg(F.map_from_entries(F.collect_list(F.struct("o", "l"))).alias("lens"))
+    return best.groupBy(key, "cidx").agg(F.collect_list(F.struct("o", "l")).alias("found"))
 
 
-@F.pandas_udf(T.ArrayType(T.StringType()))
-def _walk(chunk: pd.Series, lens: pd.Series) -> pd.Series:
-    """Tokens of each run: from the left, the longest word at each offset, else one character."""
+@F.pandas_udf(T.StringType())
+def _walk(chunk: pd.Series, offsets: pd.Series, lengths: pd.Series) -> pd.Series:
+    """Tokens of each run, joined by one space: from the left, the longest word at each offset, else one
+    character.  Runs come and go as one string and two arrays of numbers, since a batch of token lists takes
+    many times their memory."""
 
-    def tokens(text: str, longest: dict[int, int] | None) -> list[str]:
-        longest, out, at = dict(longest or {}), [], 0
+    def tokens(text: str, at_offsets: np.ndarray | None, longest: np.ndarray | None) -> str:
+        words = {} if at_offsets is None else dict(zip(at_offsets.tolist(), longest.tolist()))
+        out, at = [], 0
         while at < len(text):
-            out.append(text[at : at + longest.get(at, 1)])
+            out.append(text[at : at + words.get(at, 1)])
             at += len(out[-1])
-        return out
+        return " ".join(out)
 
-    return pd.Series([tokens(t, m) for t, m in zip(chunk, lens)])
+    return pd.Series([tokens(*row) for row in zip(chunk, offsets, lengths)], dtype=object)
 
 
 def segment(lines: DataFrame, key: str, text: str, dictionary: DataFrame) -> DataFrame:
@@ -65,9 +69,9 @@ def segment(lines: DataFrame, key: str, text: str, dictionary: DataFrame) -> Dat
     lines = lines.where(F.col(text).isNotNull()).select(key, text).repartition(key)
     ch = chunks(lines, key, text)
     han = ch.where("is_han")
-    lens = _longest_matches(han, key, dictionary)
-    walked = han.join(lens, [key, "cidx"], "left").select(key, "cidx", _walk("chunk", "lens").alias("toks"))
-    han_toks = walked.select(key, "cidx", F.posexplode("toks").alias("tidx", "token"))
+    found = _longest_matches(han, key, dictionary)
+    walked = han.join(found, [key, "cidx"], "left").select(key, "cidx", _walk("chunk", "found.o", "found.l").alias("toks"))
+    han_toks = walked.select(key, "cidx", F.posexplode(F.split("toks", " ")).alias("tidx", "token"))
     other = ch.where(~F.col("is_han")).select(key, "cidx", F.lit(0).alias("tidx"), F.col("chunk").alias("token"))
     return han_toks.unionByName(other)
 
