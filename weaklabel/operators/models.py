@@ -8,7 +8,7 @@ no term is dropped, however large the vocabulary, and none passes through the dr
 from __future__ import annotations
 
 from pyspark.ml import Estimator, Model
-from pyspark.ml.classification import LinearSVC, LogisticRegression, MultilayerPerceptronClassifier
+from pyspark.ml.classification import LinearSVC, LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import HashingTF, RegexTokenizer
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -59,11 +59,6 @@ def linear_svm(max_iter: int = 100, reg: float = 0.0) -> LinearSVC:
     return LinearSVC(featuresCol="features", labelCol="label", maxIter=max_iter, regParam=reg)
 
 
-def perceptron(n_features: int, hidden: int = 16, max_iter: int = 100, seed: int = 123) -> MultilayerPerceptronClassifier:
-    return MultilayerPerceptronClassifier(featuresCol="features", labelCol="label", layers=[n_features, hidden, 2],
-                                          maxIter=max_iter, seed=seed)
-
-
 def clusters(points: DataFrame, k: int, restarts: int = 4, seed: int = 1) -> DataFrame:
     """``points`` (with ``features``) and their ``cluster``, 0 to k - 1: the tightest of several k-means runs,
     each until the means rest."""

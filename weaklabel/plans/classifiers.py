@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from weaklabel.operators import models
 from weaklabel.operators.lexicon import add_sentiment
 from weaklabel.operators.naive_bayes import frequent_vocab
+from weaklabel.operators.perceptron import fit_perceptron
 from weaklabel.operators.sampling import split_by_hash
 from weaklabel.operators.slicing import SLICE_NAMES, apply_slices
 from weaklabel.plans.comments import comment_resources
@@ -126,9 +127,9 @@ def mlp_classifier(spark: SparkSession, data_dir: str, hidden: int = 16, width:
     majority-vote labels (no slice information), scored on test gold."""
     train, test = _train_test(weak_comments(spark, data_dir))
     tr, (te,) = models.featurize(train, [test], width=width)
-    tr = checkpointed(tr)
-    model = models.fitted(models.perceptron(width, hidden), tr)
-    return _metrics_row(spark, "mlp", tr.count(), model.transform(te))
+    tr = checkpointed(tr.select("label", "features"))
+    model = fit_perceptron(tr, width, hidden)
+    return _metrics_row(spark, "mlp", tr.count(), model.transform(te.select("gold", "features")))
 
 
 def _sliced(spark: SparkSession, data_dir: str) -> DataFrame:
