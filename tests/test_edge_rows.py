@@ -76,3 +76,15 @@ def test_no_term_is_dropped_beyond_the_feature_width(spark):
     docs = spark.createDataFrame([(" ".join(f"term{i}" for i in range(k, k + 100)),) for k in range(0, 1000, 100)], "text string")
     counted, _ = models.featurize(docs, [], width=64)
     assert [sum(r.features.values) for r in counted.collect()] == pytest.approx([100] * 10)
+
+
+def test_tokens_are_drawn_for_the_planned_transformation_only(spark):
+    lexicon = spark.createDataFrame([("big", "ADJ"), ("red", "ADJ"), ("dog", "NOUN"), ("runs", "VERB")], "word string, pos string")
+    thesaurus = spark.createDataFrame([("dog", "NOUN", 1, 1, "hound")], "word string, pos string, sense_rank int, lemma_rank int, lemma string")
+    res = augment.AugmentResources(lexicon, thesaurus, None)
+    rows = spark.createDataFrame([(1, "A big  red dog runs!", "replace_noun"), (2, "A big  red dog runs!", "swap_adjectives"), (3, "Dog", "replace_verb")],
+                                 "id long, text string, tf string")
+    drawn = augment._drawn_tokens(rows, ["id"], "text", res, tuple(augment.TAG_OF_TF), "")
+    assert {(r.id, r.tf, tuple(sorted(r["_t"]))) for r in drawn.collect()} == {(1, "replace_noun", (3,)), (2, "swap_adjectives", (1, 2))}
+    new = augment.transformations(res)["replace_noun"](rows, ["id"], "text")
+    assert {r.id: r.new_text for r in new.collect()} == {1: "A big  red hound runs!", 2: "A red  big dog runs!", 3: None}

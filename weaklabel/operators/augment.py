@@ -26,8 +26,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from weaklabel.functions.hashing import h, uniform
-from weaklabel.functions.text import TAG_TOKEN_RE, WORD_RE
-from weaklabel.operators.lexicon import mention_spans, token_spans
+from weaklabel.functions.text import TAG_TOKEN_RE, WORD_RE, regex_tokens
+from weaklabel.operators.lexicon import mention_spans
 from weaklabel.operators.thesaurus import primary_synonyms, synonym_sets
 from weaklabel.session import checkpointed
 
@@ -56,16 +56,51 @@ def _draw(name: str, keys: Sequence[str], salt: str, *extra) -> Column:
 
 
 def tagged_tokens(df: DataFrame, keys: list[str], text: str, lexicon: DataFrame) -> DataFrame:
-    """``keys..., idx, start, end, token, pos``: word and punctuation tokens with lexicon tags."""
-    spans = token_spans(df.select(*keys, text), keys, text, TAG_TOKEN_RE)
+    """``df`` with a row for each word or punctuation token that has a lexicon tag: its number ``idx``, ``token`` and ``pos``."""
     tags = lexicon.where(F.col("pos").isNotNull()).select(F.col("word").alias("_w"), "pos")
-    return spans.withColumn("_w", F.lower("token")).join(tags, "_w", "left").drop("_w")
+    toks = df.select(*[c for c in df.columns if c != text], F.posexplode(regex_tokens(F.col(text), TAG_TOKEN_RE)).alias("idx", "token"))
+    return toks.withColumn("_w", F.lower("token")).join(tags, "_w").drop("_w")
 
 
 def _with_new(df: DataFrame, keys: list[str], changed: DataFrame) -> DataFrame:
     return df.join(changed.select(*keys, "new_text"), keys, "left")
 
 
+def _drawn_tokens(df: DataFrame, keys: list[str], text: str, res: AugmentResources, names: Sequence[str], salt: str) -> DataFrame:
+    """``keys..., tf, pos, _t``: the numbers of the two tokens that each transformation draws from a row, or of its only one.
+
+    Where ``df`` has a column ``tf``, each row takes part in that transformation only."""
+    by_tag = {tag: [n for n in names if TAG_OF_TF[n] == tag] for tag in {TAG_OF_TF[n] for n in names}}
+    of_tag = F.create_map(*[x for tag, own in by_tag.items() for x in (F.lit(tag), F.array(*map(F.lit, own)))])
+    planned = "tf" in df.columns
+    toks = tagged_tokens(df.select(*keys, text, *["tf"] * planned), keys, text, res.lexicon).where(F.col("pos").isin(*by_tag))
+    toks = toks.where(F.array_contains(of_tag[F.col("pos")], F.col("tf"))) if planned else toks.select("*", F.explode(of_tag[F.col("pos")]).alias("tf"))
+    drawn = F.struct(h(F.col("tf"), salt, *[F.col(k) for k in keys], F.col("idx")).alias("r"), "idx")
+    return toks.groupBy(*keys, "tf", "pos").agg(F.slice(F.array_sort(F.collect_list(drawn)), 1, 2)["idx"].alias("_t"))
+
+
+def _with_edits(rows: DataFrame, text: str, res: AugmentResources) -> DataFrame:
+    """``rows``, which have the columns of ``_drawn_tokens``, with ``new_text`` in their place."""
+    toks, gaps = regex_tokens(F.col(text), TAG_TOKEN_RE), F.split(F.col(text), TAG_TOKEN_RE, -1)
+    length = lambda parts, n: F.aggregate(F.slice(parts, F.lit(1), n), F.lit(0), lambda s, x: s + F.length(x))
+    cut = rows.withColumns({"_toks": F.when(F.col("_t").isNotNull(), toks), "_gaps": F.when(F.col("_t").isNotNull(), gaps)})
+
+    def span(i: Column) -> Column:
+        start = length(F.col("_gaps"), i + 1) + length(F.col("_toks"), i)
+        token = F.get(F.col("_toks"), i)
+        return F.struct(start.alias("start"), (start + F.length(token)).alias("end"), token.alias("token"))
+
+    spans = cut.withColumn("_s", F.transform("_t", span)).drop("_toks", "_gaps")
+    syn = primary_synonyms(res.thesaurus).select(F.col("word").alias("_w"), F.col("pos").alias("_p"), "synonym")
+    one, pair = F.get("_s", F.lit(0)), F.array_sort("_s")
+    found = spans.withColumn("_w1", F.lower(one["token"])).join(syn, (F.col("_w1") == F.col("_w")) & (F.col("pos") == F.col("_p")), "left")
+    t, a, b = F.col(text), F.get(pair, F.lit(0)), F.get(pair, F.lit(1))
+    swapped = F.concat(F.substring(t, F.lit(1), a["start"]), b["token"], F.substring(t, a["end"] + 1, b["start"] - a["end"]), a["token"],
+                       F.substring(t, b["end"] + 1, F.length(t) + 1))
+    new = F.when(F.col("tf") == "swap_adjectives", swapped).otherwise(splice(t, one["start"], one["end"], F.col("synonym")))
+    return found.select(*[c for c in rows.columns if c not in ("pos", "_t")], new.alias("new_text"))
+
+
 def tagged_edits(df: DataFrame, keys: list[str], text: str, res: AugmentResources, names: Sequence[str] = tuple(TAG_OF_TF),
                  salt: str = "") -> DataFrame:
     """``keys..., tf, new_text`` for each of the transformations ``names`` that changes a row, from one
@@ -73,20 +108,9 @@ def tagged_edits(df: DataFrame, keys: list[str], text: str, res: AugmentResource
 
     A replacement takes one random token of its tag and puts in the primary synonym (first lemma of the first
     sense); it changes nothing when that token has none.  ``swap_adjectives`` swaps two distinct random adjectives."""
-    by_tag = {tag: [n for n in names if TAG_OF_TF[n] == tag] for tag in {TAG_OF_TF[n] for n in names}}
-    of_tag = F.create_map(*[x for tag, own in by_tag.items() for x in (F.lit(tag), F.array(*map(F.lit, own)))])
-    toks = tagged_tokens(df, keys, text, res.lexicon).where(F.col("pos").isin(*by_tag)).select("*", F.explode(of_tag[F.col("pos")]).alias("tf"))
-    drawn = F.struct(h(F.col("tf"), salt, *[F.col(k) for k in keys], F.col("idx")).alias("r"), "start", "end", "token")
-    two = toks.groupBy(*keys, "tf", "pos").agg(F.slice(F.array_sort(F.collect_list(drawn)), 1, 2).alias("_t"))
-    syn = primary_synonyms(res.thesaurus).select(F.col("word").alias("_w"), "pos", "synonym")
-    found = two.withColumn("_w", F.lower(F.col("_t")[0]["token"])).join(syn, ["_w", "pos"], "left").join(df.select(*keys, text), keys)
-    t, one = F.col(text), F.col("_t")[0]
-    pair = F.array_sort(F.transform("_t", lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["token"].alias("token"))))
-    a, b = pair[0], F.get(pair, F.lit(1))
-    swapped = F.concat(F.substring(t, F.lit(1), a["start"]), b["token"], F.substring(t, a["end"] + 1, b["start"] - a["end"]), a["token"],
-                       F.substring(t, b["end"] + 1, F.length(t) + 1))
-    new = F.when(F.col("tf") == "swap_adjectives", swapped).otherwise(splice(t, one["start"], one["end"], F.col("synonym")))
-    return found.select(*keys, "tf", new.alias("new_text")).where(F.col("new_text").isNotNull())
+    texts = df.select(*keys, text)
+    edits = _with_edits(texts.join(_drawn_tokens(texts, keys, text, res, names, salt), keys), text, res)
+    return edits.select(*keys, "tf", "new_text").where(F.col("new_text").isNotNull())
 
 
 def tf_change_person(df: DataFrame, keys: list[str], text: str, res: AugmentResources, salt: str = "") -> DataFrame:
@@ -124,7 +148,7 @@ def transformations(res: AugmentResources) -> dict[str, Callable[..., DataFrame]
 
     One function serves all that work on tagged tokens; it reads in column ``tf`` which one a row gets."""
     def tagged(df: DataFrame, keys: list[str], text: str, salt: str = "") -> DataFrame:
-        return df.join(tagged_edits(df, keys, text, res, salt=salt), [*keys, "tf"], "left")
+        return _with_edits(df.join(_drawn_tokens(df, keys, text, res, tuple(TAG_OF_TF), salt), [*keys, "tf"], "left"), text, res)
 
     return {
         "change_person": lambda df, k, t, s="": tf_change_person(df, k, t, res, s),
@@ -171,11 +195,13 @@ def apply_policy(df: DataFrame, key: str, text: str, plan: DataFrame, tfs: dict[
     the plan, with all other columns carried over (``copy_idx`` from 1).  A function that stands under
     several names in ``tfs`` runs once a step, on the rows of all of them."""
     keys = [key, "copy_idx"]
-    cur = plan.select(key, "copy_idx").distinct().join(df.select(key, text), key)
+    # Every copy carries its own steps, so that no step has to look them up.
+    own_steps = plan.groupBy(*keys).agg(F.collect_list(F.struct("step", "tf")).alias("_steps"))
+    cur = checkpointed(own_steps.join(df.select(key, text), key))
     steps = [r[0] for r in plan.select("step").distinct().orderBy("step").collect()]
     for step in steps:
-        todo = plan.where(F.col("step") == step).select(*keys, "tf")
-        staged = cur.join(todo, keys, "left")
+        todo = F.explode_outer(F.filter("_steps", lambda s: s["step"] == step)["tf"])
+        staged = cur.select(*keys, text, "_steps", todo.alias("tf"))
         parts = [staged.where(F.col("tf").isNull()).withColumn("new_text", F.lit(None).cast("string"))]
         for fn in dict.fromkeys(tfs.values()):  # once for all names that it serves
             sub = staged.where(F.col("tf").isin(*[name for name, own in tfs.items() if own is fn]))
@@ -183,9 +209,9 @@ def apply_policy(df: DataFrame, key: str, text: str, plan: DataFrame, tfs: dict[
         merged = parts[0]
         for p in parts[1:]:
             merged = merged.unionByName(p)
-        cur = checkpointed(merged.select(*keys, F.coalesce("new_text", text).alias(text)))
+        cur = checkpointed(merged.select(*keys, "_steps", F.coalesce("new_text", text).alias(text)))
     others = [c for c in df.columns if c not in (key, text)]
-    copies = (cur.join(df.select(key, F.col(text).alias("_original"), *others), key)
+    copies = (cur.drop("_steps").join(df.select(key, F.col(text).alias("_original"), *others), key)
               .where(~F.col(text).eqNullSafe(F.col("_original"))).drop("_original"))
     cols = [key, "copy_idx"] + [c for c in df.columns if c != key]
     if not keep_original:
