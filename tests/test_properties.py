@@ -152,3 +152,22 @@ def test_distances_in_blocks_equal_those_of_all_pairs(spark):
         for cell in zip([measure] * 60, gold[240:].tolist(), pred.astype(int).tolist()):
             want[cell] = want.get(cell, 0) + 1
     assert {(r.measure, r.gold, r.pred): r.n for r in got.collect()} == want
+
+
+def test_few_sets_are_left_between_the_bounds_of_their_summed_distances(spark):
+    import numpy as np
+
+    from weaklabel.operators import similarity
+
+    draw = np.random.default_rng(4)
+    held = [draw.random((n, len(similarity.ALPHABET))) < 0.3 for n in (60, 2000)]
+    held[0][0] = False
+    (test, train) = ([("".join(c for c, h in zip(similarity.ALPHABET, row) if h), int(i % 5 < 3), int(i % 5 > 2)) for i, row in enumerate(side)] for side in held)
+    schema = "chars string, n1 long, n0 long"
+    pairs = similarity._shared_pairs(spark.createDataFrame(train, schema))
+    found = {r.chars: r for r in similarity._bounded_sums(spark.createDataFrame(test, schema), pairs).collect()}
+    sums = similarity.jaccard_distances(*(h.astype(float) for h in held)) @ np.array([r[1:] for r in train])
+    for (chars, *_), (spam, ham) in zip(test, sums):
+        r = found[chars]
+        assert r.low1 - 1e-6 <= spam <= r.high1 + 1e-6 and r.low0 - 1e-6 <= ham <= r.high0 + 1e-6
+        assert r.high1 - r.low1 < 0.03 * 1200 and r.high0 - r.low0 < 0.03 * 800

@@ -2,14 +2,16 @@
 
 Texts are cleaned first, so every character lies in a fixed alphabet (ASCII
 letters, digits, '/', apostrophe and space).  A text becomes its vector of
-character counts over that alphabet, computed in the JVM.  Cosine distance is
+character counts over that alphabet.  Cosine distance is
 1 - a.b / (|a||b|); Jaccard distance is 1 - |A n B| / |A u B| over the sets of
 characters present.
 
 The classifier sums the distances of a test row to all training rows of a class.  For the
 cosine that sum follows from the class's summed unit vectors, so rows are never paired.  For
-Jaccard, only distinct character sets are compared, in blocks of bounded size that are
-spread over the tasks.
+Jaccard, how many characters a test set shares with the training sets of one size, on average
+and squared, follows from how often two characters occur together in them.  That puts both sums
+between bounds that are close, which settles most test sets.  Only the others are compared with
+the distinct training sets, in blocks of bounded size that are spread over the tasks.
 
 The running tally needs every prefix of the training rows.  Their number is a parameter, so
 their vectors are broadcast and test rows are scored in Arrow batches with NumPy.
@@ -22,8 +24,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from weaklabel.session import checkpointed
 
@@ -35,12 +40,37 @@ TIE = 1e-9
 # Character sets on either side of a block, on average, and tasks that share the blocks at most.
 BLOCK_SETS = 4096
 BLOCK_TASKS = 2000
+# Place in the alphabet of each byte; all others share the place behind it.
+PLACES = np.array([ALPHABET.find(chr(byte)) % (len(ALPHABET) + 1) for byte in range(256)])
+# Characters counted at once.
+PIECE = 1 << 20
 
 
-def char_counts(text: Column) -> Column:
+@F.arrow_udf(T.ArrayType(T.IntegerType()))
+def char_counts(text: pa.Array) -> pa.Array:
     """``array<int>`` of occurrence counts of each alphabet character."""
-    n = F.length(text)
-    return F.array(*[(n - F.length(F.replace(text, F.lit(ch), F.lit("")))).cast("int") for ch in ALPHABET])
+    n, width = len(text), len(ALPHABET) + 1
+    lengths = np.array(pc.binary_length(text).fill_null(0), dtype=np.int64)
+    ends, data = np.concatenate([[0], np.cumsum(lengths)]), _bytes(text)
+    counts = np.zeros(n * width, dtype=np.int64)
+    for at in range(0, len(data), PIECE):
+        inside = np.diff(np.clip(ends, at, at + PIECE))
+        counts += np.bincount(np.repeat(np.arange(n) * width, inside) + PLACES[data[at : at + PIECE]], minlength=n * width)
+    flat = counts.reshape(n, width)[:, :-1].astype(np.int32).ravel()
+    return pa.ListArray.from_arrays(np.arange(n + 1, dtype=np.int32) * (width - 1), flat)
+
+
+def _bytes(text: pa.Array) -> np.ndarray:
+    """All bytes of the texts, one after the other."""
+    return np.frombuffer(b"".join(text.cast(pa.binary()).drop_null().to_pylist()), dtype=np.uint8)
+
+
+def presence(sets: pd.Series) -> np.ndarray:
+    """A row of zeros and ones for each string of distinct alphabet characters."""
+    out = np.zeros((len(sets), len(ALPHABET)))
+    data = np.frombuffer("".join(sets).encode(), dtype=np.uint8)
+    out[np.repeat(np.arange(len(sets)), sets.str.len().to_numpy(dtype=int)), PLACES[data]] = 1
+    return out
 
 
 def distances(test: np.ndarray, train: np.ndarray) -> dict[str, np.ndarray]:
@@ -110,23 +140,102 @@ def _cosine_sums(test: DataFrame, train: DataFrame, gold: str, counts: str) -> D
     return test.select(gold, F.lit(1).cast("bigint").alias("n"), distance(1).alias("spam"), distance(0).alias("ham"))
 
 
-def _jaccard_sums(test: DataFrame, train: DataFrame, gold: str, counts: str, block_sets: int) -> DataFrame:
+def _shared_pairs(sets: DataFrame) -> dict[tuple[int, int], np.ndarray]:
+    """By class and size of set: for every two characters, how many rows hold both.  A last character,
+    which every set holds, gives the numbers of rows and of those with one character."""
+    side = len(ALPHABET) + 1
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        found: dict[tuple[int, int], np.ndarray] = {}
+        for b in batches:
+            held = np.hstack([presence(b["chars"]), np.ones((len(b), 1))])
+            size = b["chars"].str.len().to_numpy(dtype=int)
+            for n in np.unique(size):
+                own = held[size == n]
+                for label in (0, 1):
+                    rows = b[f"n{label}"].to_numpy(dtype=float)[size == n]
+                    found[label, n] = found.get((label, n), 0) + own.T @ (own * rows[:, None])
+        yield pd.DataFrame([(*key, pairs.tobytes()) for key, pairs in found.items()], columns=["label", "size", "pairs"])
+
+    def add(parts: pd.DataFrame) -> pd.DataFrame:
+        return parts.head(1).assign(pairs=[sum(map(np.frombuffer, parts["pairs"])).tobytes()])
+
+    schema = "label int, size int, pairs binary"
+    found = sets.mapInPandas(count, schema).groupBy("label", "size").applyInPandas(add, schema).collect()
+    return {(r.label, r["size"]): np.frombuffer(r.pairs).reshape(side, side) for r in found}
+
+
+def _mean_bounds(mean: np.ndarray, square: np.ndarray, size: np.ndarray, other: int) -> tuple[np.ndarray, np.ndarray]:
+    """The least and the greatest mean Jaccard similarity of sets of ``size`` to sets of size ``other`` with which they
+    share ``mean`` characters on average, and ``square`` squared.
+
+    The similarity x / (size + other - x) and its first three derivatives grow with x, so its mean is least when x
+    takes its smallest value and one more, and greatest when it takes its largest value and one more."""
+    both = np.maximum(size + other, 1)
+    low, high = np.maximum(size + other - len(ALPHABET), 0), np.minimum(size, other)
+    mean, spread = np.clip(mean, low, high), np.maximum(square - mean**2, 0)
+
+    def with_end(end: np.ndarray) -> np.ndarray:
+        away = np.where(np.abs(mean - end) > 1e-9, mean - end, np.inf)
+        share = spread / (spread + away**2)
+        rest = np.clip(mean + spread / away, low, high)
+        return share * end / (both - end) + (1 - share) * rest / (both - rest)
+
+    empty = size + other == 0
+    return np.where(empty, 1.0, with_end(low)), np.where(empty, 1.0, with_end(high))
+
+
+def _bounded_sums(sets: DataFrame, pairs: dict[tuple[int, int], np.ndarray]) -> DataFrame:
+    """``sets`` with the least and the greatest that their summed distances to both classes can be: ``low1, high1, low0, high0``."""
+    shared = sets.sparkSession.sparkContext.broadcast(pairs)
+
+    def bound(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for b in batches:
+            held, size = presence(b["chars"]), b["chars"].str.len().to_numpy(dtype=int)
+            sums = {f"{end}{label}": np.zeros(len(b)) for label in (0, 1) for end in ("low", "high")}
+            for (label, other), together in shared.value.items():
+                n = together[-1, -1]
+                if n:
+                    mean, square = held @ together[-1, :-1] / n, ((held @ together[:-1, :-1]) * held).sum(axis=1) / n
+                    least, greatest = _mean_bounds(mean, square, size, other)
+                    sums[f"low{label}"] += n * (1 - greatest)
+                    sums[f"high{label}"] += n * (1 - least)
+            yield b.assign(**sums)
+
+    ends = ", ".join(f"{end}{label} double" for label in (1, 0) for end in ("low", "high"))
+    return sets.mapInPandas(bound, f"chars string, n1 bigint, n0 bigint, {ends}")
+
+
+def _jaccard_sums(test: DataFrame, train: DataFrame, gold: str, counts: str, block_sets: int, size: dict[int, int]) -> DataFrame:
     """``gold, n, spam, ham``: summed Jaccard distances to both classes, with the number of
-    test rows that share a character set and gold."""
+    test rows that share a character set and gold.  Where bounds tell which of the two, divided by the class's
+    ``size``, is smaller, the sums are the middle of their bounds."""
     chars = F.concat_ws("", *[F.when(F.col(counts)[i] > 0, F.lit(ch)) for i, ch in enumerate(ALPHABET)])
     ones, zeros = (F.count(F.when(F.col(gold) == label, 1)) for label in (1, 0))
-    sets = [checkpointed(rows.groupBy(chars.alias("chars")).agg(ones.alias("n1"), zeros.alias("n0"))) for rows in (test, train)]
-    parts = [max(1, -(-side.count() // block_sets)) for side in sets]
+    tests, trains = (checkpointed(rows.groupBy(chars.alias("chars")).agg(ones.alias("n1"), zeros.alias("n0"))) for rows in (test, train))
+    bounded = checkpointed(_bounded_sums(tests, _shared_pairs(trains)))
+    ends = {f"{end}{label}": F.col(f"{end}{label}") / float(size.get(label, 1)) for label in (0, 1) for end in ("low", "high")}
+    gap = F.greatest(ends["low0"] - ends["high1"], ends["low1"] - ends["high0"])
+    # Far more than rounding or a tie could make.
+    settled = gap > 1e-6 * ends["high0"]
+    middle = [((F.col(f"low{label}") + F.col(f"high{label}")) / 2).alias(name) for label, name in ((1, "spam"), (0, "ham"))]
+    summed = bounded.where(settled).select("chars", "n1", "n0", *middle)
+    compared = _compared_sums(bounded.where(~settled).select("chars"), trains, block_sets)
+    summed = summed.unionByName(bounded.select("chars", "n1", "n0").join(compared, "chars"))
+    golds = F.explode(F.array(*[F.struct(F.lit(label).alias(gold), F.col(f"n{label}").alias("n")) for label in (0, 1)]))
+    return summed.select(golds.alias("_g"), "spam", "ham").select(f"_g.{gold}", "_g.n", "spam", "ham")
+
+
+def _compared_sums(test: DataFrame, train: DataFrame, block_sets: int) -> DataFrame:
+    """``chars, spam, ham``: summed Jaccard distances of each test set to both classes, from all pairs of sets."""
+    parts = [max(1, -(-side.count() // block_sets)) for side in (test, train)]
     own = [F.pmod(F.xxhash64("chars"), F.lit(n)).cast("int") for n in parts]
     every = [F.explode(F.sequence(F.lit(0), F.lit(n - 1))) for n in parts]
-    left = sets[0].select("chars", own[0].alias("i"), every[1].alias("j"))
-    right = sets[1].select("chars", "n1", "n0", every[0].alias("i"), own[1].alias("j"))
+    left = test.select("chars", own[0].alias("i"), every[1].alias("j"))
+    right = train.select("chars", "n1", "n0", every[0].alias("i"), own[1].alias("j"))
     # A block is few bytes but much work: a stated number of partitions keeps Spark from merging them.
     left, right = (side.repartition(min(parts[0] * parts[1], BLOCK_TASKS), "i", "j") for side in (left, right))
 
-    def presence(column: pd.Series) -> np.ndarray:
-        return np.array([[ch in s for ch in ALPHABET] for s in column], dtype=float).reshape(-1, len(ALPHABET))
-
     def compare(a: pd.DataFrame, b: pd.DataFrame) -> pd.DataFrame:
         mine, theirs, n = presence(a["chars"]), presence(b["chars"]), b[["n1", "n0"]].to_numpy(dtype=float).reshape(-1, 2)
         sums = [jaccard_distances(mine[k : k + 256], theirs) @ n for k in range(0, len(mine), 256)]
@@ -134,9 +243,7 @@ def _jaccard_sums(test: DataFrame, train: DataFrame, gold: str, counts: str, blo
         return pd.DataFrame({"chars": a["chars"], "spam": spam, "ham": ham})
 
     compared = left.groupBy("i", "j").cogroup(right.groupBy("i", "j")).applyInPandas(compare, "chars string, spam double, ham double")
-    summed = compared.groupBy("chars").agg(F.sum("spam").alias("spam"), F.sum("ham").alias("ham"))
-    golds = F.explode(F.array(*[F.struct(F.lit(label).alias(gold), F.col(f"n{label}").alias("n")) for label in (0, 1)]))
-    return sets[0].join(summed, "chars").select(golds.alias("_g"), "spam", "ham").select(f"_g.{gold}", "_g.n", "spam", "ham")
+    return compared.groupBy("chars").agg(F.sum("spam").alias("spam"), F.sum("ham").alias("ham"))
 
 
 def summed_distance_confusion(test: DataFrame, train: DataFrame, gold: str = "gold", counts: str = "counts",
@@ -150,7 +257,7 @@ def summed_distance_confusion(test: DataFrame, train: DataFrame, gold: str = "go
     spam, ham = (F.col(c) / float(size.get(label, 1)) for c, label in (("spam", 1), ("ham", 0)))
     pred = F.when((spam < ham) & (ham - spam >= TIE * ham), 1).otherwise(0)
     cosine = _cosine_sums(test, train, gold, counts).withColumn("measure", F.lit("cosine"))
-    jaccard = _jaccard_sums(test, train, gold, counts, block_sets).withColumn("measure", F.lit("jaccard"))
+    jaccard = _jaccard_sums(test, train, gold, counts, block_sets, size).withColumn("measure", F.lit("jaccard"))
     return cosine.unionByName(jaccard).groupBy("measure", gold, pred.alias("pred")).agg(F.sum("n").alias("n"))
 
 
