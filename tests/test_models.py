@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
+from weaklabel.operators import kmeans
 from weaklabel.operators.analysis import vote_moments
 from weaklabel.operators.models import soft_label_rows
 from weaklabel.operators.voting import fit_label_model, moments_matrix
@@ -107,3 +108,13 @@ def test_clusters_are_as_tight_as_those_of_ten_plain_runs(spark, data_root):
     own = np.array([group[i] for i in sorted(texts)])
     apart, cost = spread(own)
     assert cost <= 1.05 * min(costs) and np.mean(apart.argmin(1) != own) <= 0.01
+
+
+def test_clusters_of_all_points_rest_though_they_start_from_a_part(spark):
+    draw = np.random.default_rng(5)
+    x = np.abs(draw.normal(size=(3000, 6)) + 3 * np.eye(6)[draw.integers(0, 4, 3000)])
+    x /= np.linalg.norm(x, axis=1)[:, None]
+    points = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "id long, features array<float>")
+    own = np.array([r.cluster for r in kmeans.clusters(points, 4, start_points=300).orderBy("id").collect()])
+    means = np.stack([x[own == c].mean(axis=0) for c in range(4)])
+    assert np.mean(((x[:, None] - means) ** 2).sum(axis=2).argmin(axis=1) != own) < 0.001

@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from pyspark.ml import Estimator, Model
 from pyspark.ml.classification import LinearSVC, LogisticRegression
-from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import HashingTF, RegexTokenizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -59,18 +58,6 @@ def linear_svm(max_iter: int = 100, reg: float = 0.0) -> LinearSVC:
     return LinearSVC(featuresCol="features", labelCol="label", maxIter=max_iter, regParam=reg)
 
 
-def clusters(points: DataFrame, k: int, restarts: int = 4, seed: int = 1) -> DataFrame:
-    """``points`` (with ``features``) and their ``cluster``, 0 to k - 1: the tightest of several k-means runs,
-    each until the means rest."""
-    best = None
-    for n in range(restarts):
-        estimator = KMeans(k=k, seed=seed + n, maxIter=200, tol=1e-4, featuresCol="features", predictionCol="cluster")
-        model = estimator.fit(points)
-        if best is None or model.summary.trainingCost < best.summary.trainingCost:
-            best = model
-    return without_summary(best, points.sparkSession).transform(points)
-
-
 def with_slice_experts(df: DataFrame, slices: list[str], width: int = 2 * FEATURES) -> DataFrame:
     """``features`` with, per slice, an indicator and a copy of the terms that count only
     inside the slice: a linear expert per slice on top of the base model.  They are hashed

@@ -9,13 +9,12 @@ training rows; only those are ever ranked.
 from __future__ import annotations
 
 import numpy as np
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from weaklabel.session import checkpointed
 from weaklabel.operators.features import dense_index
-from weaklabel.operators.models import clusters
+from weaklabel.operators.kmeans import clusters, unit_vectors
 from weaklabel.operators.neighbours import nearest_texts
 from weaklabel.operators.similarity import MEASURES, char_counts, group_distances, running_confusion, summed_distance_confusion
 from weaklabel.plans.features import cleaned_comment_rows
@@ -90,10 +89,7 @@ def comment_neighbours_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def comment_clusters_job(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """``comment_id, cluster``: comments grouped by k-means on their character counts, scaled to length
     one, to see which kinds there are before writing rules.  No label is looked at."""
-    norm = F.sqrt(F.aggregate("counts", F.lit(0.0), lambda s, c: s + c.cast("double") * c))
-    counted = _one_text_per_id(spark, data_dir).select("comment_id", char_counts(F.col("text")).alias("counts"))
-    points = counted.withColumn("norm", norm).select(
-        "comment_id", array_to_vector(F.transform("counts", lambda c: c / F.col("norm"))).alias("features"))
+    points = _one_text_per_id(spark, data_dir).select("comment_id", unit_vectors(char_counts(F.col("text"))).alias("features"))
     return clusters(checkpointed(points), k).select("comment_id", "cluster")
 
 
