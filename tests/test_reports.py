@@ -5,10 +5,11 @@ import os
 import random
 from itertools import combinations, product
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from weaklabel.operators import analysis
-from weaklabel.operators.neighbours import nearest_texts
+from weaklabel.operators.neighbours import _enough, nearest_texts
 from weaklabel.operators.similarity import ALPHABET, char_counts, group_distances
 from weaklabel.plans import books, features
 
@@ -83,3 +84,9 @@ def test_undecided_interactions_are_counted(spark, data_root, tmp_path):
     labelled = books.book_weak_labels_job(spark, d, str(tmp_path)).count()
     left_out = spark.read.json(str(tmp_path / "left_out")).first().n_left_out
     assert labelled > 0 and labelled + left_out == books.distinct_interactions(spark, d).count()
+
+
+def test_few_sets_are_kept_beside_the_nearest():
+    rank = np.random.default_rng(1).permuted(np.tile(np.arange(4096), (50, 1)), axis=1)
+    kept = (rank <= _enough(rank, 6)[:, None]).sum(axis=1)
+    assert kept.min() >= 6 and kept.mean() < 12

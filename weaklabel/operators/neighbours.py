@@ -19,9 +19,12 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from weaklabel.operators.similarity import ALPHABET, BLOCK_SETS, BLOCK_TASKS, jaccard_distances
+from weaklabel.operators.similarity import BLOCK_SETS, BLOCK_TASKS, presence
 from weaklabel.session import checkpointed
 
+# Sets compared with a block at once, few enough for a processor's cache, and groups in which the least distances are looked for.
+ROWS, GROUPS = 8, 128
+
 
 def char_set(text: Column) -> Column:
     """The distinct characters of a text in order, as a string."""
@@ -46,32 +49,59 @@ def _one_apart(sets: DataFrame, k: int) -> DataFrame:
         F.col("a.chars").alias("chars"), (1 - n / (F.length("a.chars") + F.length("b.chars") - n)).alias("distance"), F.explode("b.ids").alias("id"))
 
 
+def _bits(sets: pd.Series) -> np.ndarray:
+    """The sets' characters as bits of whole numbers, 64 to a row.  Counting bits needs no matrix product, whose
+    threads get in each other's way when every core has a task."""
+    packed = np.packbits(presence(sets).astype(bool), axis=1)
+    return np.pad(packed, ((0, 0), (0, -packed.shape[1] % 8))).view(np.uint64).T
+
+
+def _enough(rank: np.ndarray, k: int) -> np.ndarray:
+    """For each row a value that at least ``k`` of its entries, and few more, do not exceed: the ``k``-th of the least
+    entries of many groups.  That reads a row once, which ordering it does not."""
+    groups = rank.shape[1] // GROUPS
+    if not groups or k > GROUPS:
+        return rank.max(axis=1)
+    least = rank[:, : groups * GROUPS].reshape(len(rank), groups, GROUPS).min(axis=1)
+    return np.partition(least, k - 1, axis=1)[:, k - 1]
+
+
 def _in_blocks(alone: DataFrame, sets: DataFrame, k: int, block_sets: int) -> DataFrame:
-    """``chars, distance, id``: for each set of ``alone``, the ``k`` nearest of all texts and some more."""
+    """``chars, distance, id``: for each set of ``alone`` (``chars`` and ``first`` text), the ``k`` nearest of all texts and some more.
+
+    Blocks name a set by its first text, so that only numbers leave them.  Of sets at one distance, the first
+    ``k`` hold the ``k`` smallest keys."""
     parts = [max(1, -(-side.count() // block_sets)) for side in (alone, sets)]
     own = [F.pmod(F.xxhash64("chars"), F.lit(n)).cast("int") for n in parts]
     every = [F.explode(F.sequence(F.lit(0), F.lit(n - 1))) for n in parts]
-    left = alone.select("chars", own[0].alias("i"), every[1].alias("j"))
-    right = sets.select("chars", "ids", every[0].alias("i"), own[1].alias("j"))
+    named = sets.select("chars", "ids", F.col("ids")[0].alias("first"))
+    left = alone.select("chars", "first", own[0].alias("i"), every[1].alias("j"))
+    right = named.select("chars", "first", every[0].alias("i"), own[1].alias("j"))
     left, right = (side.repartition(min(parts[0] * parts[1], BLOCK_TASKS), "i", "j") for side in (left, right))
 
-    def presence(column: pd.Series) -> np.ndarray:
-        return np.array([[ch in s for ch in ALPHABET] for s in column], dtype=float).reshape(-1, len(ALPHABET))
-
     def compare(a: pd.DataFrame, b: pd.DataFrame) -> pd.DataFrame:
-        # In the order of their first texts: of sets at one distance, the first k hold the k smallest keys.
-        b = b.iloc[np.argsort([ids[0] for ids in b["ids"]])]
-        theirs, place, out = presence(b["chars"]), np.arange(len(b)), []
-        for at in range(0, len(a) if len(b) else 0, 256):
-            d = jaccard_distances(presence(a["chars"][at : at + 256]), theirs)
-            rank = (d * (1 << 20)).astype(np.int64) * len(b) + place
-            near = np.argpartition(rank, min(k, len(b)) - 1, axis=1)[:, :k]
-            row = np.repeat(np.arange(len(d)), near.shape[1])
-            out.append(pd.DataFrame({"chars": a["chars"].to_numpy()[at + row], "distance": d[row, near.ravel()], "ids": b["ids"].to_numpy()[near.ravel()]}))
-        return pd.concat(out) if out else pd.DataFrame({"chars": [], "distance": [], "ids": []})
-
-    near = left.groupBy("i", "j").cogroup(right.groupBy("i", "j")).applyInPandas(compare, "chars string, distance double, ids array<bigint>")
-    return near.select("chars", "distance", F.explode("ids").alias("id"))
+        b = b.sort_values("first")
+        theirs, size, out = _bits(b["chars"]), b["chars"].str.len().to_numpy(dtype=np.uint8), []
+        whole = np.int32 if len(b) < 1 << 16 else np.int64
+        for at in range(0, len(a) if len(b) else 0, ROWS):
+            mine = a["chars"][at : at + ROWS]
+            shared = sum(np.bitwise_count(own[:, None] & other) for own, other in zip(_bits(mine), theirs))
+            either = mine.str.len().to_numpy(dtype=np.uint8)[:, None] + size - shared
+            # Two different distances are more than a part in 2^13 apart, since no set has more characters than the alphabet.
+            rank = np.divide(shared, np.maximum(either, 1), dtype=np.float32)
+            rank = ((1 - rank) * np.float32(1 << 14)).astype(whole)
+            rank *= whole(len(b))
+            rank += np.arange(len(b), dtype=whole)
+            row, col = np.divmod(np.flatnonzero(rank <= _enough(rank, k)[:, None]), len(b))
+            distance = 1 - shared[row, col] / np.maximum(either[row, col], 1).astype(float)
+            out.append(pd.DataFrame({"own": a["first"].to_numpy()[at + row], "distance": distance, "first": b["first"].to_numpy()[col]}))
+        return pd.concat(out) if out else pd.DataFrame({"own": [], "distance": [], "first": []})
+
+    near = left.groupBy("i", "j").cogroup(right.groupBy("i", "j")).applyInPandas(compare, "own bigint, distance double, first bigint")
+    order = Window.partitionBy("own").orderBy("distance", "first")
+    best = near.withColumn("_r", F.row_number().over(order)).where(F.col("_r") <= k)
+    texts = best.join(named.select("first", "ids"), "first").select("own", "distance", F.explode("ids").alias("id"))
+    return texts.join(named.select("chars", F.col("first").alias("own")), "own").select("chars", "distance", "id")
 
 
 def nearest_texts(texts: DataFrame, key: str, text: str, k: int = 5, block_sets: int = BLOCK_SETS) -> DataFrame:
@@ -88,7 +118,7 @@ def nearest_texts(texts: DataFrame, key: str, text: str, k: int = 5, block_sets:
     # Any set that was not met has at least two characters more or less.
     farthest = F.coalesce(F.get("found", F.lit(k))["distance"], F.lit(1.0))
     done = (farthest == 0) | (farthest < F.lit(2.0) / (F.length("chars") + 2))
-    rest = _closest(_in_blocks(near.where(~done).select("chars"), sets, k + 1, block_sets), k + 1)
+    rest = _closest(_in_blocks(near.where(~done).select("chars", F.col("found")[0]["id"].alias("first")), sets, k + 1, block_sets), k + 1)
     found = rows.join(near.where(done).unionByName(rest), "chars").select(
         "id", F.posexplode(F.slice(F.filter("found", lambda f: f["id"] != F.col("id")), 1, k)).alias("rank", "n"))
     return found.select(F.col("id").alias(key), (F.col("rank") + 1).alias("rank"), F.col("n.id").alias("neighbour_id"), F.col("n.distance").alias("distance"))
