@@ -13,8 +13,7 @@ is linear in the length of a run.
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -23,6 +22,8 @@ from weaklabel.functions.text import WS_CLASS
 
 CHUNK_RE = r"\p{IsHan}+|[^" + WS_CLASS + r"\p{IsHan}]+"
 LETTERS_ONLY_RE = r"^\p{L}+$"
+# Runs that are Python objects at a time.
+RUNS = 64
 
 
 def chunks(lines: DataFrame, key: str, text: str) -> DataFrame:
@@ -47,21 +48,22 @@ def _longest_matches(han: DataFrame, key: str, dictionary: DataFrame) -> DataFra
     return best.groupBy(key, "cidx").agg(F.collect_list(F.struct("o", "l")).alias("found"))
 
 
-@F.pandas_udf(T.StringType())
-def _walk(chunk: pd.Series, offsets: pd.Series, lengths: pd.Series) -> pd.Series:
+@F.arrow_udf(T.StringType())
+def _walk(chunk: pa.Array, offsets: pa.Array, lengths: pa.Array) -> pa.Array:
     """Tokens of each run, joined by one space: from the left, the longest word at each offset, else one
-    character.  Runs come and go as one string and two arrays of numbers, since a batch of token lists takes
-    many times their memory."""
+    character.  Runs come and go as one string and two arrays of numbers, and few of them are Python objects at
+    a time, since a batch of those takes many times its memory."""
 
-    def tokens(text: str, at_offsets: np.ndarray | None, longest: np.ndarray | None) -> str:
-        words = {} if at_offsets is None else dict(zip(at_offsets.tolist(), longest.tolist()))
+    def tokens(text: str, at_offsets: list[int] | None, longest: list[int] | None) -> str:
+        words = dict(zip(at_offsets or [], longest or []))
         out, at = [], 0
         while at < len(text):
             out.append(text[at : at + words.get(at, 1)])
             at += len(out[-1])
         return " ".join(out)
 
-    return pd.Series([tokens(*row) for row in zip(chunk, offsets, lengths)], dtype=object)
+    pieces = ([column.slice(at, RUNS).to_pylist() for column in (chunk, offsets, lengths)] for at in range(0, len(chunk), RUNS))
+    return pa.concat_arrays([pa.array([], pa.string()), *(pa.array([tokens(*row) for row in zip(*piece)], pa.string()) for piece in pieces)])
 
 
 def segment(lines: DataFrame, key: str, text: str, dictionary: DataFrame) -> DataFrame:
