@@ -115,12 +115,12 @@ def dataset_sizes_after_augmentation(spark: SparkSession, data_dir: str) -> Data
 
 def _fit_and_score(train: DataFrame, test: DataFrame, name: str) -> tuple:
     tr, (te,) = models.featurize(train, [test])
-    tr = checkpointed(tr)
+    tr = checkpointed(tr.select("label", "features"))
     n = tr.count()
     if n == 0 or tr.select("label").distinct().count() < 2:
         return name, n, None
     model = models.fitted(models.logistic_regression(n_weight=n), tr)
-    pred = model.transform(te)
+    pred = model.transform(te.select("gold", "features"))
     return name, n, pred.agg(models.accuracy_of(pred, "gold")).first()[0]
 
 
