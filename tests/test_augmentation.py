@@ -6,6 +6,7 @@ import os
 from collections import Counter
 
 import regex
+from pyspark.sql import functions as F
 
 from weaklabel.operators import augment
 from weaklabel.plans import augmentation, text
@@ -104,3 +105,23 @@ def test_sizes_count_originals_and_copies(spark, data_root):
     sizes = {r.stage: r.n for r in augmentation.dataset_sizes_after_augmentation(spark, d).collect()}
     assert sizes["original"] == augmentation.training_comments(spark, d).count()
     assert sizes["original"] < sizes["augmented"] <= 3 * sizes["original"]
+
+
+def test_rows_stay_in_their_partition_while_their_words_are_replaced(spark, data_root):
+    d = os.path.join(data_root, "sf0.001")
+    res = augmentation.augment_resources(spark, d)
+    comments = read_table(spark, d, "comments").select("comment_id", "text").where("text IS NOT NULL").dropDuplicates(["comment_id"])
+    rows = comments.repartition(5).select("*", F.lit("replace_noun").alias("tf"), F.spark_partition_id().alias("home")).localCheckpoint()
+    for name in ("replace_noun", "replace_word"):
+        out = augment.transformations(res)[name](rows, ["comment_id"], "text").select("*", F.spark_partition_id().alias("now")).collect()
+        assert len(out) == rows.count() and any(r.new_text for r in out)
+        assert all(r.home == r.now for r in out)
+
+
+def test_tokens_are_found_in_every_row_of_a_batch(spark):
+    lexicon = spark.createDataFrame([("dog", "NOUN"), ("dog", "VERB"), ("red", "ADJ")], "word string, pos string")
+    thesaurus = spark.createDataFrame([("dog", "NOUN", 1, 1, "hound")], "word string, pos string, sense_rank int, lemma_rank int, lemma string")
+    texts = ["", "a Dog", None, "red", "dog", "no", "the red, red dog"]
+    rows = spark.createDataFrame([(i, t, "replace_noun") for i, t in enumerate(texts)], "id long, text string, tf string").coalesce(1)
+    new = augment.transformations(augment.AugmentResources(lexicon, thesaurus, None))["replace_noun"](rows, ["id"], "text")
+    assert [r.new_text for r in new.orderBy("id").collect()] == [None, "a hound", None, None, "hound", None, "the red, red hound"]

@@ -6,26 +6,32 @@ synonym for the chosen word; there is no retry).  Every random choice is a
 keyed hash of the row keys, a salt and the candidate, so results do not depend
 on partitioning and a rerun gives the same copies.
 
-Tokens, tags and name spans come from joins to the side tables (lexicon,
-thesaurus, person names), each a fixed-size table broadcast after a size check.
+Synonyms and name spans come from joins to the side tables (thesaurus, person names).
+A row's tagged tokens are found within the row, from the lexicon's words, of which every
+task has a copy; so rows with their texts are not moved for them.
 Changes are spliced into the text by character offsets, so spacing is kept.
 
 A policy plans, per row and copy, a sequence of transformation names.
 ``apply_policy`` runs step after step; each step re-annotates the text the
 previous step produced, steps that do not apply are skipped, and a copy is
-kept when its final text differs from the original.  Each step's result is checkpointed so
-the plan stays small and a lost executor does not recompute earlier steps.
+kept when its final text differs from the original.  What a step leaves to the next is
+checkpointed, so the plan stays small and a lost executor does not recompute earlier steps.
 """
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from weaklabel.functions.hashing import h, uniform
+from weaklabel.functions.binding import bound
+from weaklabel.functions.hashing import h, hash_key, uniform
 from weaklabel.functions.text import TAG_TOKEN_RE, WORD_RE, regex_tokens
 from weaklabel.operators.lexicon import mention_spans
 from weaklabel.operators.thesaurus import primary_synonyms, synonym_sets
@@ -55,35 +61,52 @@ def _draw(name: str, keys: Sequence[str], salt: str, *extra) -> Column:
     return h(name, salt, *[F.col(k) for k in keys], *extra)
 
 
-def tagged_tokens(df: DataFrame, keys: list[str], text: str, lexicon: DataFrame) -> DataFrame:
-    """``df`` with a row for each word or punctuation token that has a lexicon tag: its number ``idx``, ``token`` and ``pos``."""
-    tags = lexicon.where(F.col("pos").isNotNull()).select(F.col("word").alias("_w"), "pos")
-    toks = df.select(*[c for c in df.columns if c != text], F.posexplode(regex_tokens(F.col(text), TAG_TOKEN_RE)).alias("idx", "token"))
-    return toks.withColumn("_w", F.lower("token")).join(tags, "_w").drop("_w")
+def _listed(among: list[str]) -> Callable[[Column], Column]:
+    """A function of an ``array<string>`` column: the numbers of the strings that are in ``among``."""
+    known = pa.array(among, pa.string())
+
+    @F.arrow_udf("array<int>")
+    def places(rows: pa.Array) -> pa.Array:
+        ends = rows.offsets.to_numpy()
+        hits = np.flatnonzero(pc.is_in(rows.values, value_set=known).to_numpy(zero_copy_only=False))
+        bounds = np.searchsorted(hits, ends)
+        inside = hits[bounds[0]:bounds[-1]] - np.repeat(ends[:-1], np.diff(bounds))
+        return pa.ListArray.from_arrays(pa.array(bounds - bounds[0], pa.int32()), pa.array(inside, pa.int32()))
+
+    return places
 
 
 def _with_new(df: DataFrame, keys: list[str], changed: DataFrame) -> DataFrame:
     return df.join(changed.select(*keys, "new_text"), keys, "left")
 
 
+def _with_draws(df: DataFrame, keys: list[str], text: str, res: AugmentResources, salt: str) -> DataFrame:
+    """``df``, which names in ``tf`` the transformation of each row, with ``pos``, ``_toks`` and ``_t``: the tag that the
+    transformation works on, the tokens of the text, and the numbers of the random tokens with that tag that it changes:
+    one, or up to two that are to be swapped."""
+    tagged = res.lexicon.where(F.col("pos").isin(*TAG_OF_TF.values())).select(F.concat_ws(" ", "pos", "word")).distinct()
+    places = _listed([r[0] for r in tagged.collect()])
+    tag_of = F.create_map(*[F.lit(x) for pair in TAG_OF_TF.items() for x in pair])
+    toks = df.withColumns({"pos": tag_of[F.col("tf")], "_toks": regex_tokens(F.col(text), TAG_TOKEN_RE)})
+    found = toks.withColumn("_t", places(F.transform("_toks", lambda t: F.concat_ws(" ", "pos", F.lower(t)))))
+    # Eight hexadecimal digits are in the order of the number that they write.
+    digits = lambda i: F.substring(F.md5(hash_key(F.col("tf"), salt, *[F.col(k) for k in keys], i)), 1, 8)
+    drawn = F.sort_array(F.transform("_t", lambda i: F.struct(digits(i).alias("r"), i.alias("idx"))))
+    return found.withColumn("_t", F.slice(drawn, F.lit(1), F.when(F.col("tf") == "swap_adjectives", 2).otherwise(1))["idx"])
+
+
 def _drawn_tokens(df: DataFrame, keys: list[str], text: str, res: AugmentResources, names: Sequence[str], salt: str) -> DataFrame:
-    """``keys..., tf, pos, _t``: the numbers of the two tokens that each transformation draws from a row, or of its only one.
+    """The rows of ``_with_draws`` that have a token to change, for each of the transformations ``names``.
 
     Where ``df`` has a column ``tf``, each row takes part in that transformation only."""
-    by_tag = {tag: [n for n in names if TAG_OF_TF[n] == tag] for tag in {TAG_OF_TF[n] for n in names}}
-    of_tag = F.create_map(*[x for tag, own in by_tag.items() for x in (F.lit(tag), F.array(*map(F.lit, own)))])
-    planned = "tf" in df.columns
-    toks = tagged_tokens(df.select(*keys, text, *["tf"] * planned), keys, text, res.lexicon).where(F.col("pos").isin(*by_tag))
-    toks = toks.where(F.array_contains(of_tag[F.col("pos")], F.col("tf"))) if planned else toks.select("*", F.explode(of_tag[F.col("pos")]).alias("tf"))
-    drawn = F.struct(h(F.col("tf"), salt, *[F.col(k) for k in keys], F.col("idx")).alias("r"), "idx")
-    return toks.groupBy(*keys, "tf", "pos").agg(F.slice(F.array_sort(F.collect_list(drawn)), 1, 2)["idx"].alias("_t"))
+    planned = df.where(F.col("tf").isin(*names)) if "tf" in df.columns else df.select("*", F.explode(F.array(*map(F.lit, names))).alias("tf"))
+    return _with_draws(planned, keys, text, res, salt).where(F.size("_t") > 0)
 
 
 def _with_edits(rows: DataFrame, text: str, res: AugmentResources) -> DataFrame:
-    """``rows``, which have the columns of ``_drawn_tokens``, with ``new_text`` in their place."""
-    toks, gaps = regex_tokens(F.col(text), TAG_TOKEN_RE), F.split(F.col(text), TAG_TOKEN_RE, -1)
+    """``rows``, which have the columns of ``_with_draws``, with ``new_text`` in the place of ``pos``, ``_toks`` and ``_t``."""
     length = lambda parts, n: F.aggregate(F.slice(parts, F.lit(1), n), F.lit(0), lambda s, x: s + F.length(x))
-    cut = rows.withColumns({"_toks": F.when(F.col("_t").isNotNull(), toks), "_gaps": F.when(F.col("_t").isNotNull(), gaps)})
+    cut = rows.withColumn("_gaps", F.when(F.size("_t") > 0, F.split(F.col(text), TAG_TOKEN_RE, -1)))
 
     def span(i: Column) -> Column:
         start = length(F.col("_gaps"), i + 1) + length(F.col("_toks"), i)
@@ -92,24 +115,22 @@ def _with_edits(rows: DataFrame, text: str, res: AugmentResources) -> DataFrame:
 
     spans = cut.withColumn("_s", F.transform("_t", span)).drop("_toks", "_gaps")
     syn = primary_synonyms(res.thesaurus).select(F.col("word").alias("_w"), F.col("pos").alias("_p"), "synonym")
-    one, pair = F.get("_s", F.lit(0)), F.array_sort("_s")
+    one, pair = F.get("_s", F.lit(0)), F.sort_array("_s")
     found = spans.withColumn("_w1", F.lower(one["token"])).join(syn, (F.col("_w1") == F.col("_w")) & (F.col("pos") == F.col("_p")), "left")
     t, a, b = F.col(text), F.get(pair, F.lit(0)), F.get(pair, F.lit(1))
     swapped = F.concat(F.substring(t, F.lit(1), a["start"]), b["token"], F.substring(t, a["end"] + 1, b["start"] - a["end"]), a["token"],
                        F.substring(t, b["end"] + 1, F.length(t) + 1))
     new = F.when(F.col("tf") == "swap_adjectives", swapped).otherwise(splice(t, one["start"], one["end"], F.col("synonym")))
-    return found.select(*[c for c in rows.columns if c not in ("pos", "_t")], new.alias("new_text"))
+    return found.select(*[c for c in rows.columns if c not in ("pos", "_toks", "_t")], new.alias("new_text"))
 
 
 def tagged_edits(df: DataFrame, keys: list[str], text: str, res: AugmentResources, names: Sequence[str] = tuple(TAG_OF_TF),
                  salt: str = "") -> DataFrame:
-    """``keys..., tf, new_text`` for each of the transformations ``names`` that changes a row, from one
-    tagging of its text.
+    """``keys..., tf, new_text`` for each of the transformations ``names`` that changes a row.
 
     A replacement takes one random token of its tag and puts in the primary synonym (first lemma of the first
     sense); it changes nothing when that token has none.  ``swap_adjectives`` swaps two distinct random adjectives."""
-    texts = df.select(*keys, text)
-    edits = _with_edits(texts.join(_drawn_tokens(texts, keys, text, res, names, salt), keys), text, res)
+    edits = _with_edits(_drawn_tokens(df.select(*keys, text), keys, text, res, names, salt), text, res)
     return edits.select(*keys, "tf", "new_text").where(F.col("new_text").isNotNull())
 
 
@@ -133,14 +154,12 @@ def tf_replace_word(df: DataFrame, keys: list[str], text: str, res: AugmentResou
     """Lower-case the text, split it on white space, pick one random word and put in
     its first (smallest) synonym; words are re-joined with single spaces."""
     words = F.regexp_extract_all(F.lower(F.col(text)), F.lit(WORD_RE), 0)
-    w = df.select(*keys, words.alias("_words")).where(F.size("_words") > 0)
-    i = F.pmod(_draw("replace_word", keys, salt), F.size("_words")).cast("int")
-    chosen = w.withColumn("_i", i).withColumn("_w", F.col("_words")[F.col("_i")])
+    i = F.when(F.size("_words") > 0, F.pmod(_draw("replace_word", keys, salt), F.size("_words")).cast("int"))
+    chosen = df.withColumn("_words", words).withColumn("_i", i).withColumn("_w", F.get("_words", F.col("_i")))
     syn = synonym_sets(res.thesaurus).where(F.size("synonyms") > 0).select(
         F.col("word").alias("_w"), F.col("synonyms")[0].alias("_s"))
-    hit = chosen.join(syn, "_w")
     new = F.array_join(F.transform("_words", lambda x, j: F.when(j == F.col("_i"), F.col("_s")).otherwise(x)), " ")
-    return _with_new(df, keys, hit.select(*keys, new.alias("new_text")))
+    return chosen.join(syn, "_w", "left").select(*df.columns, F.when(F.col("_s").isNotNull(), new).alias("new_text"))
 
 
 def transformations(res: AugmentResources) -> dict[str, Callable[..., DataFrame]]:
@@ -148,7 +167,7 @@ def transformations(res: AugmentResources) -> dict[str, Callable[..., DataFrame]
 
     One function serves all that work on tagged tokens; it reads in column ``tf`` which one a row gets."""
     def tagged(df: DataFrame, keys: list[str], text: str, salt: str = "") -> DataFrame:
-        return _with_edits(df.join(_drawn_tokens(df, keys, text, res, tuple(TAG_OF_TF), salt), [*keys, "tf"], "left"), text, res)
+        return _with_edits(_with_draws(df, keys, text, res, salt), text, res)
 
     return {
         "change_person": lambda df, k, t, s="": tf_change_person(df, k, t, res, s),
@@ -156,25 +175,36 @@ def transformations(res: AugmentResources) -> dict[str, Callable[..., DataFrame]
     } | dict.fromkeys(TAG_OF_TF, tagged)
 
 
-def mean_field_plan(keys: DataFrame, key: str, tfs: Sequence[str] = SPAM_TFS, p: Sequence[float] = MEAN_FIELD_P,
-                    n_copies: int = 2, n_steps: int = 2, seed: int = 0) -> DataFrame:
-    """``key, copy_idx, step, tf``: each step of each copy draws a transformation
-    independently with probabilities ``p`` (copies numbered from 1)."""
+def mean_field_steps(key: Column, tfs: Sequence[str] = SPAM_TFS, p: Sequence[float] = MEAN_FIELD_P,
+                     n_copies: int = 2, n_steps: int = 2, seed: int = 0) -> Column:
+    """The plan of the row ``key`` as an array of ``copy_idx, step, tf``: each step of each copy draws a
+    transformation independently with probabilities ``p`` (copies numbered from 1)."""
     if abs(sum(p) - 1.0) > 1e-9 or len(p) != len(tfs):
         raise ValueError("p must give one probability per transformation, summing to 1")
-    grid = keys.select(key).distinct().select(
-        key, F.explode(F.sequence(F.lit(1), F.lit(n_copies))).alias("copy_idx")).select(
-        key, "copy_idx", F.explode(F.sequence(F.lit(0), F.lit(n_steps - 1))).alias("step"))
-    u = uniform("mean_field", seed, F.col(key), F.col("copy_idx"), F.col("step"))
-    choice = F.lit(tfs[-1])
-    cum = 0.0
-    bounds = []
-    for name, pr in zip(tfs, p):
-        cum += pr
-        bounds.append((name, cum))
-    for name, hi in reversed(bounds[:-1]):
-        choice = F.when(u < hi, F.lit(name)).otherwise(choice)
-    return grid.select(key, F.col("copy_idx").cast("int"), F.col("step").cast("int"), choice.alias("tf"))
+    bounds = list(zip(tfs, itertools.accumulate(p)))
+
+    def choice(u: Column) -> Column:
+        tf = F.lit(tfs[-1])
+        for name, hi in reversed(bounds[:-1]):
+            tf = F.when(u < hi, F.lit(name)).otherwise(tf)
+        return tf
+
+    return _steps({(c, s): bound(uniform("mean_field", seed, key, c, s), choice) for c in range(1, n_copies + 1) for s in range(n_steps)})
+
+
+def _steps(tf_of: dict[tuple[int, int], Column]) -> Column:
+    return F.array(*[F.struct(F.lit(c).alias("copy_idx"), F.lit(s).alias("step"), tf.alias("tf")) for (c, s), tf in tf_of.items()])
+
+
+def one_step(tf: str, n_copies: int = 2) -> Column:
+    """The plan of any row, as in ``mean_field_steps``: each copy applies the single transformation once."""
+    return _steps({(c, 0): F.lit(tf) for c in range(1, n_copies + 1)})
+
+
+def mean_field_plan(keys: DataFrame, key: str, tfs: Sequence[str] = SPAM_TFS, p: Sequence[float] = MEAN_FIELD_P,
+                    n_copies: int = 2, n_steps: int = 2, seed: int = 0) -> DataFrame:
+    """``key, copy_idx, step, tf``: the plans of ``mean_field_steps``, a row for each step."""
+    return keys.select(key).distinct().select(key, F.inline(mean_field_steps(F.col(key), tfs, p, n_copies, n_steps, seed)))
 
 
 def random_plan(keys: DataFrame, key: str, tfs: Sequence[str] = SPAM_TFS, n_copies: int = 2,
@@ -185,35 +215,39 @@ def random_plan(keys: DataFrame, key: str, tfs: Sequence[str] = SPAM_TFS, n_copi
 
 def apply_one_plan(keys: DataFrame, key: str, tf: str, n_copies: int = 2) -> DataFrame:
     """``key, copy_idx, step, tf``: each copy applies the single transformation once."""
-    copies = keys.select(key).distinct().select(key, F.explode(F.sequence(F.lit(1), F.lit(n_copies))).alias("c"))
-    return copies.select(key, F.col("c").cast("int").alias("copy_idx"), F.lit(0).alias("step"), F.lit(tf).alias("tf"))
+    return keys.select(key).distinct().select(key, F.inline(one_step(tf, n_copies)))
 
 
-def apply_policy(df: DataFrame, key: str, text: str, plan: DataFrame, tfs: dict[str, Callable[..., DataFrame]],
+def apply_policy(df: DataFrame, key: str, text: str, plan: DataFrame | Column, tfs: dict[str, Callable[..., DataFrame]],
                  keep_original: bool = True) -> DataFrame:
     """Rows of ``df`` (``copy_idx`` 0 when ``keep_original``) plus the changed copies of
     the plan, with all other columns carried over (``copy_idx`` from 1).  A function that stands under
-    several names in ``tfs`` runs once a step, on the rows of all of them."""
-    keys = [key, "copy_idx"]
-    # Every copy carries its own steps, so that no step has to look them up.
-    own_steps = plan.groupBy(*keys).agg(F.collect_list(F.struct("step", "tf")).alias("_steps"))
-    cur = checkpointed(own_steps.join(df.select(key, text), key))
-    steps = [r[0] for r in plan.select("step").distinct().orderBy("step").collect()]
+    several names in ``tfs`` runs once a step, on the rows of all of them.
+
+    The plan is a table ``key, copy_idx, step, tf`` or, so that no row has to look its steps up, a column of
+    ``df`` that holds them.  ``df`` is read several times."""
+    keys, row = [key, "copy_idx"], F.struct(*df.columns).alias("_row")
+    if isinstance(plan, DataFrame):
+        plans = plan.groupBy(key).agg(F.collect_list(F.struct("copy_idx", "step", "tf")).alias("_plan"))
+        planned = checkpointed(df.select(key, row).join(plans, key))
+    else:
+        planned = df.select(key, row, plan.alias("_plan"))
+    steps = sorted(r[0] for r in planned.select(F.explode("_plan.step")).distinct().collect())
+    # A copy carries its original row and, once it differs, its own text: so it never has to be joined to them.
+    cur = planned.select("*", F.explode(F.array_distinct("_plan.copy_idx")).alias("copy_idx")).withColumn("_new", F.lit(None).cast("string"))
     for step in steps:
-        todo = F.explode_outer(F.filter("_steps", lambda s: s["step"] == step)["tf"])
-        staged = cur.select(*keys, text, "_steps", todo.alias("tf"))
-        parts = [staged.where(F.col("tf").isNull()).withColumn("new_text", F.lit(None).cast("string"))]
+        if step != steps[0]:
+            cur = checkpointed(cur)
+        todo = F.filter("_plan", lambda s: (s["copy_idx"] == F.col("copy_idx")) & (s["step"] == step))
+        staged = cur.select("*", F.coalesce("_new", F.col("_row")[text]).alias(text), F.get(todo, F.lit(0))["tf"].alias("tf"))
+        merged = staged.where(F.col("tf").isNull()).withColumn("new_text", F.lit(None).cast("string")).select(*cur.columns, "new_text")
         for fn in dict.fromkeys(tfs.values()):  # once for all names that it serves
             sub = staged.where(F.col("tf").isin(*[name for name, own in tfs.items() if own is fn]))
-            parts.append(fn(sub, keys, text, f"step{step}"))
-        merged = parts[0]
-        for p in parts[1:]:
-            merged = merged.unionByName(p)
-        cur = checkpointed(merged.select(*keys, "_steps", F.coalesce("new_text", text).alias(text)))
-    others = [c for c in df.columns if c not in (key, text)]
-    copies = (cur.drop("_steps").join(df.select(key, F.col(text).alias("_original"), *others), key)
-              .where(~F.col(text).eqNullSafe(F.col("_original"))).drop("_original"))
+            merged = merged.unionByName(fn(sub, keys, text, f"step{step}").select(*cur.columns, "new_text"))
+        cur = merged.withColumn("_new", F.coalesce("new_text", "_new")).drop("new_text")
     cols = [key, "copy_idx"] + [c for c in df.columns if c != key]
+    changed = cur.where(F.col("_new").isNotNull() & ~F.col("_new").eqNullSafe(F.col("_row")[text]))
+    copies = changed.select(*keys, *[(F.col("_new") if c == text else F.col("_row")[c]).alias(c) for c in df.columns if c != key])
     if not keep_original:
         return copies.select(*cols)
     return df.withColumn("copy_idx", F.lit(0)).select(*cols).unionByName(copies.select(*cols))

@@ -92,7 +92,7 @@ def training_comments(spark: SparkSession, data_dir: str) -> DataFrame:
 def augmented_training_set(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
     """Training comments (``copy_idx`` 0) plus their changed copies under the mean-field policy."""
     train = checkpointed(training_comments(spark, data_dir))
-    plan = augment.mean_field_plan(train, "comment_id", n_copies=N_COPIES, n_steps=2, seed=seed)
+    plan = augment.mean_field_steps(F.col("comment_id"), n_copies=N_COPIES, n_steps=2, seed=seed)
     tfs = augment.transformations(augment_resources(spark, data_dir))
     spam_tfs = {k: v for k, v in tfs.items() if k in augment.SPAM_TFS}
     return augment.apply_policy(train, "comment_id", "text", plan, spam_tfs)
