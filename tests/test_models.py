@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from weaklabel.operators import kmeans
 from weaklabel.operators.analysis import vote_moments
+from weaklabel.operators.labeling import python_rule
 from weaklabel.operators.models import soft_label_rows
 from weaklabel.operators.voting import fit_label_model, moments_matrix
 from weaklabel.operators.similarity import ALPHABET
@@ -85,6 +86,14 @@ def test_classifiers_after_an_observation(spark, planted_comments, query):
     assert rows and min(s for s in scores if s is not None) > 0.9
 
 
+def test_rules_read_each_comment_once_before_training(spark, planted_comments, monkeypatch):
+    seen = spark.sparkContext.accumulator(0)
+    never = python_rule("never", lambda text: seen.add(1), 0)
+    monkeypatch.setattr(augmentation, "QUICKSTART_RULES", [*augmentation.QUICKSTART_RULES, never])
+    assert augmentation.quickstart_label_augment_train_job(spark, planted_comments).first().n_labelled > 0
+    assert seen.value == 600
+
+
 def test_clusters_are_as_tight_as_those_of_ten_plain_runs(spark, data_root):
     d = os.path.join(data_root, "sf0.01")
     group = {r.comment_id: r.cluster for r in distance.comment_clusters_job(spark, d, k=6).collect()}

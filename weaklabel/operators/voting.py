@@ -13,6 +13,9 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from weaklabel.functions.binding import bound
+from weaklabel.functions.hashing import h
+
 TIE_TOLERANCE = 1e-5
 
 
@@ -39,19 +42,18 @@ def probs_to_preds(probs: Column, policy: str = "abstain", tol: float = TIE_TOLE
     """Hard label from probabilities: the argmax, with ties (within ``tol``) resolved by
     ``policy``: ``abstain`` gives -1, ``first`` the lowest class, ``random`` a class
     chosen by a keyed hash of ``seed_key``."""
-    top = F.array_max(probs)
-    tied = F.filter(F.transform(probs, lambda p, i: F.when(top - p <= tol, i)), lambda i: i.isNotNull())
-    n_tied = F.size(tied)
-    if policy == "abstain":
-        tie = F.lit(-1)
-    elif policy == "first":
-        tie = tied[0]
-    elif policy == "random":
-        from weaklabel.functions.hashing import h
-        tie = F.element_at(tied, (h("tie", seed_key) % n_tied + 1).cast("int"))
-    else:
+    if policy not in ("abstain", "first", "random"):
         raise ValueError(policy)
-    return F.when(n_tied == 1, tied[0]).otherwise(tie).cast("int")
+
+    def near_top(ps: Column) -> Column:
+        return F.filter(F.transform(ps, lambda p, i: F.when(F.array_max(ps) - p <= tol, i)), lambda i: i.isNotNull())
+
+    def label(tied: Column) -> Column:
+        tie = F.lit(-1) if policy == "abstain" else tied[0] if policy == "first" else F.element_at(
+            tied, (h("tie", seed_key) % F.size(tied) + 1).cast("int"))
+        return F.when(F.size(tied) == 1, tied[0]).otherwise(tie).cast("int")
+
+    return bound(bound(probs, near_top), label)
 
 
 def preds_to_probs(preds: Column, cardinality: int = 2) -> Column:
@@ -90,11 +92,9 @@ class LabelModel:
                     term = F.when(v == c, F.lit(float(lw[j, c, y]))).otherwise(term)
                 s = s + term
             scores.append(s)
-        arr = F.array(*scores)
-        mx = F.array_max(arr)
-        ex = F.transform(arr, lambda x: F.exp(x - mx))
-        tot = F.aggregate(ex, F.lit(0.0), lambda a, x: a + x)
-        return F.transform(ex, lambda x: x / tot)
+        powers = lambda arr: bound(F.array_max(arr), lambda mx: F.transform(arr, lambda x: F.exp(x - mx)))
+        shares = lambda ex: bound(F.aggregate(ex, F.lit(0.0), lambda a, x: a + x), lambda tot: F.transform(ex, lambda x: x / tot))
+        return bound(bound(F.array(*scores), powers), shares)
 
     def to_rows(self) -> list[tuple]:
         k = self.cardinality

@@ -130,15 +130,16 @@ def quickstart_label_augment_train_job(spark: SparkSession, data_dir: str) -> Da
     counts; test accuracy against gold."""
     clean, _ = clean_comments(spark, data_dir)
     rows = clean.withColumn("split", split_by_hash(F.col("comment_id")))
-    voted = apply_rules(rows, QUICKSTART_RULES, ["comment_id"], "text", comment_resources(spark, data_dir))
+    # Written once: the label model is fitted on these votes, and training and test rows are labelled by them.
+    voted = checkpointed(apply_rules(rows, QUICKSTART_RULES, ["comment_id"], "text", comment_resources(spark, data_dir)).select(
+        "comment_id", "text", "label", "split", "votes"))
     lm = fit_on_votes(voted.select("votes"), [r.name for r in QUICKSTART_RULES])
     labelled = voted.withColumn("weak", probs_to_preds(lm.proba(F.col("votes"))))
     train = checkpointed(labelled.where(
         (F.col("split") == "train") & (F.col("weak") >= 0) & F.col("text").isNotNull()).select(
         "comment_id", "text", F.col("weak").cast("double").alias("label")))
     tfs = augment.transformations(augment_resources(spark, data_dir))
-    plan = augment.apply_one_plan(train, "comment_id", "replace_word", N_COPIES)
-    aug = augment.apply_policy(train, "comment_id", "text", plan, {"replace_word": tfs["replace_word"]})
+    aug = augment.apply_policy(train, "comment_id", "text", augment.one_step("replace_word", N_COPIES), {"replace_word": tfs["replace_word"]})
     test = labelled.where((F.col("split") == "test") & F.col("label").isNotNull()).select(
         "comment_id", "text", F.col("label").alias("gold"))
     name, n, acc = _fit_and_score(aug, test, "logreg_augmented")
