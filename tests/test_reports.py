@@ -9,7 +9,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from weaklabel.operators import analysis
-from weaklabel.operators.neighbours import _enough, nearest_texts
+from weaklabel.operators.neighbours import _by_size, _enough, nearest_texts
 from weaklabel.operators.similarity import ALPHABET, char_counts, group_distances
 from weaklabel.plans import books, features
 
@@ -70,6 +70,21 @@ def test_nearest_texts_equal_comparing_all(spark):
         assert sorted(found[i]) == [(rank, d, j) for rank, (d, j) in enumerate(others, 1)]
 
 
+def test_sets_visit_only_blocks_that_can_hold_a_nearer_one(spark):
+    draw = random.Random(5)
+    chars = sorted({"".join(sorted(draw.sample(ALPHABET, draw.randint(1, 30)))) for _ in range(300)} | {ALPHABET})
+    sets = spark.createDataFrame([(c,) for c in chars], "chars string")
+    block, within = _by_size(sets, 20)
+    rows = sets.select("chars", block.alias("block"), *[within(F.lit(d)).alias(f"to{i}") for i, d in enumerate((0.2, 0.75, 1.0))]).collect()
+    assert {r.block for r in rows} == set(range(-(-len(chars) // 20)))
+    for a in rows:
+        assert set(a.to2) == {r.block for r in rows}
+        for i, d in enumerate((0.2, 0.75)):
+            near = {b.block for b in rows if 1 - min(len(a.chars), len(b.chars)) / max(len(a.chars), len(b.chars)) <= d}
+            assert near <= set(a[f"to{i}"])
+    assert sum(len(r.to0) for r in rows) < len(rows) * len(rows[0].to2) / 2
+
+
 def test_held_out_splits_are_written_without_leaks(spark, data_root, tmp_path):
     d = os.path.join(data_root, "sf0.01")
     leaks = features.split_leak_job(spark, d, str(tmp_path))

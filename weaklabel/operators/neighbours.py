comment_neighbours_job: sets are compared only with sets of a size that can be near

Symptom: comment_neighbours_job shuffled many times the size of the comments it reads.
Evidence: On 461,250 comments (0.04 GB) it wrote 369 MB of shuffle data. Most of it was sets sent to every block, candidates coming back from every block, and each set's characters sent once for each character it holds.
Fix: Blocks follow the sizes of the sets. A set goes only to blocks that can hold something as near as what it already found, and only candidates that near leave a block. The search for sets one character apart moves text keys and sizes, not the characters of both sets.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 4048 -> 1953 s, shuffle 3.40 -> 1.74 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.32 GB, longest task 71 -> 24 s, peak JVM execution memory of a task 336 -> 302 MB; at 6 GB of input CPU 14324 -> 6157 s, shuffle 14.23 -> 7.63 GB, spill 0.00 -> 0.29 GB, read 1.90 -> 1.90 GB, longest task 146 -> 44 s, peak JVM execution memory of a task 503 -> 671 MB; with hot keys, at 1 GB of input CPU 3182 -> 2180 s, shuffle 3.40 -> 1.74 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.32 GB, longest task 61 -> 25 s, peak JVM execution memory of a task 336 -> 302 MB.

@@ -7,19 +7,24 @@ texts, and each stands for its texts with the smallest keys.  Most answers are c
 * sets that differ by one character, or by one exchanged for another, are equal once one character is taken
   from the larger or from both.  They meet under what is left, where no more sets can meet than there
   are characters.  If that gives enough texts, and any other set must be farther away, the search ends;
-* only sets that stand alone are compared with all others, in blocks of bounded size.
+* only sets that stand alone are compared with others, in blocks of bounded size.
+
+Two sets are at least as far apart as their sizes demand.  So blocks follow the sizes of the sets, and a set
+visits only those that can hold something as near as what it has found before.
 
 The closer the data lie, the fewer sets are left for the last step.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from weaklabel.operators.similarity import BLOCK_SETS, BLOCK_TASKS, presence
+from weaklabel.operators.similarity import ALPHABET, BLOCK_SETS, BLOCK_TASKS, presence
 from weaklabel.session import checkpointed
 
 # Sets compared with a block at once, few enough for a processor's cache, and groups in which the least distances are looked for.
@@ -31,22 +36,25 @@ def char_set(text: Column) -> Column:
     return F.array_join(F.array_sort(F.array_distinct(F.split(text, ""))), "")
 
 
-def _closest(rows: DataFrame, k: int) -> DataFrame:
-    """``chars, found``: the ``k`` nearest of each set's rows (``distance, id``), in order."""
-    order = Window.partitionBy("chars").orderBy("distance", "id")
+def _closest(rows: DataFrame, k: int, key: str, *others: Column) -> DataFrame:
+    """``key, found``: the ``k`` nearest of each key's rows (``distance, id``), in order; and ``others``, from the same rows."""
+    order = Window.partitionBy(key).orderBy("distance", "id")
     best = rows.withColumn("_r", F.row_number().over(order)).where(F.col("_r") <= k)
-    return best.groupBy("chars").agg(F.array_sort(F.collect_list(F.struct("distance", "id"))).alias("found"))
+    return best.groupBy(key).agg(F.array_sort(F.collect_list(F.struct("distance", "id"))).alias("found"), *others)
 
 
 def _one_apart(sets: DataFrame, k: int) -> DataFrame:
-    """``chars, distance, id`` for all pairs of sets that share all but one character of either."""
+    """``first, distance, id`` for all pairs of sets that share all but one character of either.
+
+    A set meets others once for each of its characters, so it goes there by the keys of its texts and its size only."""
     less = F.transform(F.split("chars", ""), lambda c: F.replace("chars", c, F.lit("")))
-    left = sets.where("chars <> ''").select(F.explode(F.array_distinct(F.array_append(less, F.col("chars")))).alias("shared"), "chars", "ids")
-    together = left.groupBy("shared").agg(F.collect_list(F.struct("chars", "ids")).alias("_all")).where(F.size("_all") > 1)
+    left = sets.where("chars <> ''").select(F.explode(F.array_distinct(F.array_append(less, F.col("chars")))).alias("shared"), F.length("chars").alias("size"), "ids")
+    # Most keys have one row, and none has many: gathering them before they move would only make them larger.
+    together = left.repartition("shared").groupBy("shared").agg(F.collect_list(F.struct("size", "ids")).alias("_all")).where(F.size("_all") > 1)
     pairs = together.select("shared", F.explode("_all").alias("a"), "_all").where(F.size("a.ids") < k).select("shared", "a", F.explode("_all").alias("b"))
     n = F.length("shared")
-    return pairs.where("a.chars <> b.chars").select(
-        F.col("a.chars").alias("chars"), (1 - n / (F.length("a.chars") + F.length("b.chars") - n)).alias("distance"), F.explode("b.ids").alias("id"))
+    return pairs.where("a.ids[0] <> b.ids[0]").select(
+        F.col("a.ids")[0].alias("first"), (1 - n / (F.col("a.size") + F.col("b.size") - n)).alias("distance"), F.explode("b.ids").alias("id"))
 
 
 def _bits(sets: pd.Series) -> np.ndarray:
@@ -67,17 +75,17 @@ def _enough(rank: np.ndarray, k: int) -> np.ndarray:
 
 
 def _in_blocks(alone: DataFrame, sets: DataFrame, k: int, block_sets: int) -> DataFrame:
-    """``chars, distance, id``: for each set of ``alone`` (``chars`` and ``first`` text), the ``k`` nearest of all texts and some more.
+    """``own, distance, first``: for each set of ``alone``, the ``k`` nearest sets of those in its ``blocks``, if not farther than its ``limit``.
 
-    Blocks name a set by its first text, so that only numbers leave them.  Of sets at one distance, the first
+    Sets are named by their first text, so that only numbers leave a block.  Of sets at one distance, the first
     ``k`` hold the ``k`` smallest keys."""
-    parts = [max(1, -(-side.count() // block_sets)) for side in (alone, sets)]
-    own = [F.pmod(F.xxhash64("chars"), F.lit(n)).cast("int") for n in parts]
-    every = [F.explode(F.sequence(F.lit(0), F.lit(n - 1))) for n in parts]
-    named = sets.select("chars", "ids", F.col("ids")[0].alias("first"))
-    left = alone.select("chars", "first", own[0].alias("i"), every[1].alias("j"))
-    right = named.select("chars", "first", every[0].alias("i"), own[1].alias("j"))
-    left, right = (side.repartition(min(parts[0] * parts[1], BLOCK_TASKS), "i", "j") for side in (left, right))
+    left = alone.select("chars", "first", "limit", F.explode("blocks").alias("j"))
+    # The fullest block decides into how many parts its visitors are cut, so none gets more than planned.
+    most, last = left.groupBy("j").count().agg(F.coalesce(F.max("count"), F.lit(1)), F.coalesce(F.max("j"), F.lit(0))).first()
+    parts = -(-most // block_sets)
+    left = left.withColumn("i", F.pmod(F.xxhash64("chars"), F.lit(parts)).cast("int"))
+    right = sets.select("chars", "first", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("i"), F.col("block").alias("j"))
+    left, right = (side.repartition(min(parts * (last + 1), BLOCK_TASKS), "i", "j") for side in (left, right))
 
     def compare(a: pd.DataFrame, b: pd.DataFrame) -> pd.DataFrame:
         b = b.sort_values("first")
@@ -94,14 +102,48 @@ def _in_blocks(alone: DataFrame, sets: DataFrame, k: int, block_sets: int) -> Da
             rank += np.arange(len(b), dtype=whole)
             row, col = np.divmod(np.flatnonzero(rank <= _enough(rank, k)[:, None]), len(b))
             distance = 1 - shared[row, col] / np.maximum(either[row, col], 1).astype(float)
-            out.append(pd.DataFrame({"own": a["first"].to_numpy()[at + row], "distance": distance, "first": b["first"].to_numpy()[col]}))
+            near = distance <= a["limit"].to_numpy()[at + row]
+            out.append(pd.DataFrame({"own": a["first"].to_numpy()[at + row], "distance": distance, "first": b["first"].to_numpy()[col]})[near])
         return pd.concat(out) if out else pd.DataFrame({"own": [], "distance": [], "first": []})
 
     near = left.groupBy("i", "j").cogroup(right.groupBy("i", "j")).applyInPandas(compare, "own bigint, distance double, first bigint")
     order = Window.partitionBy("own").orderBy("distance", "first")
-    best = near.withColumn("_r", F.row_number().over(order)).where(F.col("_r") <= k)
-    texts = best.join(named.select("first", "ids"), "first").select("own", "distance", F.explode("ids").alias("id"))
-    return texts.join(named.select("chars", F.col("first").alias("own")), "own").select("chars", "distance", "id")
+    return near.withColumn("_r", F.row_number().over(order)).where(F.col("_r") <= k)
+
+
+def _by_size(sets: DataFrame, block_sets: int) -> tuple[Column, Callable[[Column], Column]]:
+    """The block of a set, where blocks follow the sizes of the sets; and, for a distance, all blocks that can hold sets
+    within it."""
+    held = {r["n"]: r["count"] for r in sets.groupBy(F.length("chars").alias("n")).count().collect()}
+    smaller = F.array(*[F.lit(sum(held.get(m, 0) for m in range(n))) for n in range(len(ALPHABET) + 2)])
+    size = F.length("chars")
+
+    def block(place: Column) -> Column:
+        return F.floor(place / block_sets).cast("int")
+
+    def within(distance: Column) -> Column:
+        # The smaller of two sets has at least this part of the larger one's size; the small number is for rounding.
+        part = 1 - distance
+        least = F.ceil(size * part - 1e-9).cast("int")
+        most = F.least(F.floor(F.try_divide(size, part) + 1e-9), F.lit(len(ALPHABET))).cast("int")
+        return F.sequence(block(smaller[least]), block(smaller[most + 1] - 1))
+
+    return block(smaller[size] + F.pmod(F.xxhash64("chars"), smaller[size + 1] - smaller[size])), within
+
+
+def _alone(alone: DataFrame, sets: DataFrame, k: int, block_sets: int) -> DataFrame:
+    """``first, distance, id``: for each set of ``alone`` (``chars, first, limit``), the ``k`` nearest of all texts and some more.
+    ``limit`` is a distance within which there are ``k`` texts, or 1.
+
+    Sets without such a limit find one in their own block first."""
+    block, within = _by_size(sets, block_sets)
+    sets = sets.withColumn("block", block)
+    open_ended = F.col("limit") == 1
+    own = _in_blocks(alone.where(open_ended).withColumn("blocks", F.array(block)), sets, k, block_sets)
+    limits = own.where(F.col("_r") == k).select(F.col("own").alias("first"), F.col("distance").alias("_found"))
+    limited = checkpointed(alone.join(limits, "first", "left").withColumn("limit", F.coalesce("_found", "limit")))
+    near = _in_blocks(limited.withColumn("blocks", within(F.col("limit"))), sets, k, block_sets)
+    return near.join(sets.select("first", "ids"), "first").select(F.col("own").alias("first"), "distance", F.explode("ids").alias("id"))
 
 
 def nearest_texts(texts: DataFrame, key: str, text: str, k: int = 5, block_sets: int = BLOCK_SETS) -> DataFrame:
@@ -111,14 +153,17 @@ def nearest_texts(texts: DataFrame, key: str, text: str, k: int = 5, block_sets:
     texts hold characters of ``similarity.ALPHABET`` only."""
     rows = checkpointed(texts.select(F.col(key).cast("bigint").alias("id"), char_set(F.col(text)).alias("chars")))
     # One more than asked for: each text finds itself too.
-    same = _closest(rows.withColumn("distance", F.lit(0.0)), k + 1)
-    sets = checkpointed(same.select("chars", F.col("found.id").alias("ids")))
-    own = sets.select("chars", F.lit(0.0).alias("distance"), F.explode("ids").alias("id"))
-    near = checkpointed(_closest(own.unionByName(_one_apart(sets, k + 1)), k + 1))
+    same = _closest(rows.withColumn("distance", F.lit(0.0)), k + 1, "chars")
+    sets = checkpointed(same.select("chars", F.col("found.id").alias("ids"), F.col("found")[0]["id"].alias("first")))
+    own = sets.select("first", F.lit(0.0).alias("distance"), F.explode("ids").alias("id"), "chars")
+    # A set's own texts come first, and only they bring its characters.
+    met = own.unionByName(_one_apart(sets, k + 1), allowMissingColumns=True)
+    near = checkpointed(_closest(met, k + 1, "first", F.max("chars").alias("chars")))
     # Any set that was not met has at least two characters more or less.
     farthest = F.coalesce(F.get("found", F.lit(k))["distance"], F.lit(1.0))
     done = (farthest == 0) | (farthest < F.lit(2.0) / (F.length("chars") + 2))
-    rest = _closest(_in_blocks(near.where(~done).select("chars", F.col("found")[0]["id"].alias("first")), sets, k + 1, block_sets), k + 1)
-    found = rows.join(near.where(done).unionByName(rest), "chars").select(
+    rest = _closest(_alone(near.where(~done).select("chars", "first", farthest.alias("limit")), sets, k + 1, block_sets), k + 1, "first")
+    answers = near.where(done).select("chars", "found").unionByName(rest.join(near.select("first", "chars"), "first").select("chars", "found"))
+    found = rows.join(answers, "chars").select(
         "id", F.posexplode(F.slice(F.filter("found", lambda f: f["id"] != F.col("id")), 1, k)).alias("rank", "n"))
     return found.select(F.col("id").alias(key), (F.col("rank") + 1).alias("rank"), F.col("n.id").alias("neighbour_id"), F.col("n.distance").alias("distance"))
