@@ -1,6 +1,7 @@
 """Odd rows that parsers, writers, models and augmentation must get right."""
 
 import os
+import uuid
 
 import pytest
 from pyspark.sql import functions as F
@@ -34,6 +35,31 @@ def test_csv_keeps_padded_empty_and_null_authors(spark, tmp_path):
     assert sorted(map(tuple, back)) == rows
 
 
+def test_csv_rows_are_computed_once(spark, tmp_path, monkeypatch):
+    # Rows that differ each time they are computed can only equal those in the file if that happens once.
+    new = F.udf(lambda: uuid.uuid4().hex).asNondeterministic()
+    rows = spark.range(5).select(F.col("id").alias("comment_id"), new().alias("text"))
+    monkeypatch.setattr(features, "cleaned_comment_rows", lambda *_: rows)
+    assert features.comment_csv_cleaning_job(spark, "", f"{tmp_path}/out").count() == 5
+
+
+def test_csv_that_lacks_rows_is_refused(spark, tmp_path, monkeypatch):
+    rows = [(i, "a", None, f"text {i % 2}", "v", 1) for i in range(4)]
+    spark.createDataFrame(rows, COMMENT).write.parquet(f"{tmp_path}/in/comments.parquet")
+    read = features.read_comments_csv
+    monkeypatch.setattr(features, "read_comments_csv", lambda *a: read(*a).where("comment_id <> 3"))
+    with pytest.raises(RuntimeError, match="differs"):
+        features.comment_csv_cleaning_job(spark, f"{tmp_path}/in", f"{tmp_path}/out")
+
+
+def test_csv_without_rows(spark, tmp_path):
+    rows = [(1, "a", None, None, "v", 1), (2, "a", None, " !? ", "v", 1)]
+    for i, some in enumerate(([], rows)):
+        spark.createDataFrame(some, COMMENT).write.parquet(f"{tmp_path}/{i}/comments.parquet")
+        back = features.comment_csv_cleaning_job(spark, f"{tmp_path}/{i}", f"{tmp_path}/out{i}")
+        assert back.columns == ["comment_id", "author", "posted_at", "text", "video", "label"] and back.count() == 0
+
+
 def test_naive_bayes_never_predicts_a_class_without_training_rows(spark):
     for only in (0, 1):
         terms = spark.createDataFrame([(0, 1, only, "a", 3), (0, 2, only, "b", 2)], "g int, doc long, cls int, term string, tf int")

comment_csv_cleaning_job: comments are read and cleaned once

Symptom: comment_csv_cleaning_job read the comments twice and cleaned every text a second time, only to compare the rows with the file it had written.
Evidence: On 461,250 comments it read 1,838,134 rows. Of about 60 seconds of task time, 26 went into writing the cleaned rows and 28 into cleaning them again for the comparison.
Fix: The count and hash sums of the rows are taken while they are written, with Spark's observed metrics. The file is still read back and compared in full.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1220 -> 353 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 3.10 -> 2.71 GB, longest task 51 -> 20 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 8215 -> 1463 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 18.62 -> 16.29 GB, longest task 138 -> 38 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 1381 -> 387 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 3.10 -> 2.71 GB, longest task 62 -> 23 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from weaklabel.functions.text import clean_text, same_text
@@ -85,22 +85,24 @@ def cleaned_comment_rows(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("text").isNotNull() & (F.col("text") != ""))
 
 
-def _row_checksum(df: DataFrame) -> tuple:
+def _checksum(df: DataFrame) -> list[Column]:
     """Order-independent multiset fingerprint: row count and two sums of row hashes."""
     cols = [F.col(c) for c in df.columns]
-    r = df.agg(F.count(F.lit(1)).alias("n"),
-               F.sum(F.xxhash64(*cols).cast("decimal(38,0)")).alias("h1"),
-               F.sum(F.hash(*cols).cast("decimal(38,0)")).alias("h2")).first()
-    return r["n"], r["h1"], r["h2"]
+    return [F.count(F.lit(1)).alias("n"),
+            F.sum(F.xxhash64(*cols).cast("decimal(38,0)")).alias("h1"),
+            F.sum(F.hash(*cols).cast("decimal(38,0)")).alias("h2")]
 
 
 def comment_csv_cleaning_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write cleaned comments as headered CSV with every field quoted, read the CSV
-    back and check that it holds exactly the rows written; return the rows read."""
+    back and check that it holds exactly the rows written; return the rows read.
+
+    The rows are summed up while they are written, so comments are read and cleaned once."""
     out = os.path.join(out_dir or run_folder(spark, "comment_csv_cleaning"), "comments_csv")
     cleaned = cleaned_comment_rows(spark, data_dir)
-    write_csv(cleaned, out)
+    written = Observation()
+    write_csv(cleaned.observe(written, *_checksum(cleaned)), out)
     back = read_comments_csv(spark, out, cleaned.schema)
-    if _row_checksum(back) != _row_checksum(cleaned):
+    if back.agg(*_checksum(back)).first().asDict() != written.get:
         raise RuntimeError(f"CSV read back from {out} differs from the rows written")
     return back
