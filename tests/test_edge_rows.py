@@ -6,9 +6,11 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
+from weaklabel.functions.text import clean_text
 from weaklabel.operators import augment, models
 from weaklabel.operators.annotations import parse_relationships
 from weaklabel.operators.naive_bayes import fit_bernoulli_nb, predict_bernoulli_nb
+from weaklabel.operators.similarity import ALPHABET
 from weaklabel.plans import features
 from weaklabel.sources.files import read_labeled_lines
 from weaklabel.sources.tables import read_table
@@ -28,6 +30,15 @@ def test_annotations_with_other_fields_and_trailing_text(spark):
     assert {r.image_name for r in bad.collect()} == set(rows) - {"plain", "extra", "none"}
 
 
+def test_cleaned_text_holds_only_characters_of_the_alphabet(spark):
+    points = [n for n in range(0x11000) if not 0xD800 <= n < 0xE000] + [0x1D400, 0x1F600, 0x10FFFF]
+    texts = spark.createDataFrame([(n, f"a{chr(n)}b") for n in points], "n int, text string")
+    for r in texts.select("n", clean_text(F.col("text")).alias("text")).collect():
+        assert r.text == (f"a{chr(r.n)}b" if chr(r.n) in ALPHABET else "a b")
+    odd = spark.createDataFrame([(None,), ("",), (" !\u00e9\n ",)], "text string")
+    assert [r.text for r in odd.select(clean_text(F.col("text")).alias("text")).collect()] == [None, "", ""]
+
+
 def test_csv_keeps_padded_empty_and_null_authors(spark, tmp_path):
     rows = [(i, a, None, f"text {i}", "v", None) for i, a in enumerate([" Bob ", "", None, 'say "hi",\nthen go', "\t"])]
     spark.createDataFrame(rows, COMMENT).write.parquet(f"{tmp_path}/in/comments.parquet")

comment_distance_classifier_job: symbols in comments are found by a cheaper pattern

Symptom: comment_distance_classifier_job spent about half of its task time on cleaning comments, not on distances.
Evidence: On 461,250 comments the stage that cleans them took 26 seconds of task time. Timed alone on 60,000 comments, nearly all of the cleaning went into one pattern, a negated class of three character ranges, though few texts hold a character that it replaces.
Fix: The pattern names ASCII letters and digits by Java's own class for them, which is a table lookup. It matches the same characters; a test goes through them.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1183 -> 665 s, shuffle 1.00 -> 1.00 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.37 GB, longest task 66 -> 21 s, peak JVM execution memory of a task 185 -> 185 MB; at 6 GB of input CPU 5911 -> 2946 s, shuffle 5.91 -> 5.91 GB, spill 0.00 -> 0.00 GB, read 2.19 -> 2.19 GB, longest task 145 -> 42 s, peak JVM execution memory of a task 268 -> 268 MB; with hot keys, at 1 GB of input CPU 1110 -> 708 s, shuffle 0.99 -> 0.99 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.37 GB, longest task 61 -> 21 s, peak JVM execution memory of a task 185 -> 185 MB.

@@ -69,5 +69,6 @@ def same_text(text: Column) -> Column:
 def clean_text(text: Column) -> Column:
     """Links removed; all but ASCII letters, digits, '/', apostrophe and space become a
     space; trimmed; space runs collapsed.  Case is kept."""
-    kept = F.regexp_replace(remove_links(text), r"[^A-Za-z0-9/' ]", " ")
+    # Java looks up \p{Alnum}, which is ASCII only, in a table; three ranges in a negated class cost several times as much.
+    kept = F.regexp_replace(remove_links(text), r"[^\p{Alnum}/' ]", " ")
     return F.regexp_replace(F.trim(kept), " {2,}", " ")
